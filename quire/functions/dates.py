@@ -11,10 +11,15 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def strict_date(text: Column) -> Column:
-    """DATE named by ``text`` in the form Y-M-D above, a real date with year >= 1; else null.
+    """The DATE named by ``text`` in the form above, a real date with year >= 1; else null.
 
-    ``try_to_date(..., 'yyyy-M-d')`` alone also takes three-digit months and
-    year 0, hence the shape and year guards.
+    ``try_to_date(..., 'yyyy-M-d')`` alone also accepts three-digit months
+    and year 0, hence the shape and year guards in front of it.
     """
     shaped = text.rlike(DATE_TEXT_PATTERN) & (F.substring(text, 1, 4) != F.lit("0000"))
     return F.when(shaped, F.try_to_date(text, "yyyy-M-d"))
+
+
+def is_real_date(text: Column) -> Column:
+    """True when ``text`` names a real date as in ``strict_date`` (never null)."""
+    return strict_date(text).isNotNull()

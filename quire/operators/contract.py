@@ -43,60 +43,86 @@ class RecordContract:
     def field_names(self) -> list[str]:
         return [f.name for f in self.fields]
 
-    def _broken_rule(self, spec: FieldSpec, kind: str) -> Column:
-        """Per field: the broken rule's name (kind='rule') or message, else null."""
-        c = F.col(spec.name)
-        pick = (lambda r: F.lit(r.name)) if kind == "rule" else (lambda r: F.lit(f"{spec.name}: {r.message}"))
-        expr = F.when(c.isNull(), F.lit(NULL_RULE) if kind == "rule" else F.lit(f"{spec.name}: {NULL_MESSAGE}"))
-        for rule in spec.rules:
-            expr = expr.when(rule.breaks(c), pick(rule))
-        return expr
+    def rule_codes(self) -> dict[str, Column]:
+        """Per field, the name of its broken rule (``null`` first), else null."""
+        codes = {}
+        for spec in self.fields:
+            c = F.col(spec.name)
+            expr = F.when(c.isNull(), F.lit(NULL_RULE))
+            for rule in spec.rules:
+                expr = expr.when(rule.breaks(c), F.lit(rule.name))
+            codes[code_column(spec.name)] = expr
+        return codes
+
+    def all_pass(self) -> Column:
+        """True when no field broke a rule; reads the code columns of ``with_codes``."""
+        return F.coalesce(*[F.col(code_column(s.name)) for s in self.fields]).isNull()
 
     def failed_fields(self) -> Column:
-        return F.array_compact(F.array(*[
-            F.when(self._broken_rule(s, "rule").isNotNull(), F.lit(s.name)) for s in self.fields
-        ]))
+        return F.concat(*[
+            F.when(F.col(code_column(s.name)).isNotNull(), F.array(F.lit(s.name))).otherwise(_empty())
+            for s in self.fields])
 
     def broken_rules(self) -> Column:
-        return F.array_compact(F.array(*[self._broken_rule(s, "rule") for s in self.fields]))
+        return F.concat(*[
+            F.when(F.col(code_column(s.name)).isNotNull(), F.array(F.col(code_column(s.name)))).otherwise(_empty())
+            for s in self.fields])
 
     def error_text(self) -> Column:
-        return F.concat_ws("; ", *[self._broken_rule(s, "message") for s in self.fields])
+        parts = []
+        for s in self.fields:
+            code = F.col(code_column(s.name))
+            msg = F.when(code == F.lit(NULL_RULE), F.lit(f"{s.name}: {NULL_MESSAGE}"))
+            for rule in s.rules:
+                msg = msg.when(code == F.lit(rule.name), F.lit(f"{s.name}: {rule.message}"))
+            parts.append(msg)
+        return F.concat_ws("; ", *parts)
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
+
+def code_column(field_name: str) -> str:
+    return f"_rule_{field_name}"
+
+
+def with_codes(df: DataFrame, contract: RecordContract) -> DataFrame:
+    """Add one broken-rule code column per field (evaluated once per row, in generated code)."""
+    return df.withColumns(contract.rule_codes())
 
 
 def annotate(df: DataFrame, contract: RecordContract) -> DataFrame:
     """Add ``failed_fields``, ``rules`` and ``error`` (empty when the row is valid)."""
-    return df.withColumns({
+    coded = with_codes(df, contract)
+    return coded.withColumns({
         "failed_fields": contract.failed_fields(),
         "rules": contract.broken_rules(),
         "error": contract.error_text(),
-    })
-
-
-def is_valid(annotated: DataFrame) -> Column:
-    return F.size("failed_fields") == 0
+    }).drop(*contract.rule_codes().keys())
 
 
 def valid_rows(df: DataFrame, contract: RecordContract) -> DataFrame:
     """Rows breaking no rule, with their source columns unchanged."""
-    return annotate(df, contract).where(F.size("failed_fields") == 0).select(*df.columns)
+    return with_codes(df, contract).where(contract.all_pass()).select(*df.columns)
 
 
 def rejected_rows(df: DataFrame, contract: RecordContract) -> DataFrame:
     """Rows breaking a rule, unchanged, plus ``failed_fields`` and ``error``."""
-    return (annotate(df, contract).where(F.size("failed_fields") > 0)
+    return (annotate(with_codes(df, contract).where(~contract.all_pass()).select(*df.columns), contract)
             .select(*df.columns, "failed_fields", "error"))
 
 
 def violations(df: DataFrame, contract: RecordContract, id_cols: Sequence[str]) -> DataFrame:
     """One row per rejected input row: ids, failed fields and the aligned rules."""
-    return (annotate(df, contract).where(F.size("failed_fields") > 0)
+    return (annotate(with_codes(df, contract).where(~contract.all_pass()).select(*df.columns), contract)
             .select(*id_cols, "failed_fields", "rules"))
 
 
 def outcome_counts(df: DataFrame, contract: RecordContract) -> DataFrame:
     """One row: total_rows, valid_rows, rejected_rows (one pass, partial aggregation)."""
-    ok = F.size(contract.failed_fields()) == 0
+    df = with_codes(df, contract)
+    ok = contract.all_pass()
     return df.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(ok).alias("valid_rows"),
@@ -106,7 +132,8 @@ def outcome_counts(df: DataFrame, contract: RecordContract) -> DataFrame:
 
 def rule_breakdown(df: DataFrame, contract: RecordContract) -> DataFrame:
     """Rejected rows per (field_name, rule); a row counts once under each failing field."""
+    coded = with_codes(df, contract).where(~contract.all_pass())
     pairs = F.arrays_zip(contract.failed_fields().alias("field_name"), contract.broken_rules().alias("rule"))
-    return (df.select(F.explode(pairs).alias("p"))
+    return (coded.select(F.explode(pairs).alias("p"))
             .groupBy(F.col("p.field_name").alias("field_name"), F.col("p.rule").alias("rule"))
             .agg(F.count(F.lit(1)).alias("rejected_rows")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.functions.dates import strict_date
+from quire.functions.dates import is_real_date
 from quire.functions.text import has_visible_char
 from quire.operators.contract import FieldSpec, RecordContract, Rule
 
@@ -38,7 +38,7 @@ def book_contract(current_year: int = CURRENT_YEAR) -> RecordContract:
         FieldSpec("publication_year", (Rule("future", "Publication year cannot be in the future.",
                                             lambda c: c > F.lit(current_year)),)),
         FieldSpec("submission_date", (Rule("bad_date", "must be a real date written YYYY-MM-DD",
-                                           lambda c: strict_date(c).isNull()),)),
+                                           lambda c: ~is_real_date(c)),)),
     ))
 
 

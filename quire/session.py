@@ -49,3 +49,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     Larger sides are left to the planner (shuffle join, AQE skew splitting).
     """
     return F.broadcast(df) if small_enough(df, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it arrives in fewer partitions.
+
+    A small file with one row group is read by one task; row-wise work on it
+    (validation, tokenising) would then use one core.  Inputs already split
+    into at least ``defaultParallelism`` partitions, as large tables are,
+    pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quire.session import spread
+
 SUBMISSION_SCHEMA = T.StructType([
     T.StructField("submission_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -28,12 +30,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` from ``base_dir``; an explicit schema skips footer inference."""
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None,
+               spread_rows: bool = False) -> DataFrame:
+    """Read table ``name`` from ``base_dir``; an explicit schema skips footer inference.
+
+    ``spread_rows`` spreads a scan that arrives in fewer partitions than the
+    session has cores (see ``quire.session.spread``), for row-wise heavy work.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def read_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
