@@ -124,3 +124,30 @@ CSV_ROUND_TRIP_SQL = f"SELECT {SUBMISSION_COLUMNS_SQL} FROM book_submissions"
 SOURCE_PRECHECK_SQL = "SELECT count(*) AS row_count, []::VARCHAR[] AS missing_columns, count(*) > 0 AS ok FROM book_submissions"
 INGEST_SUBMISSIONS_SQL = (f"SELECT submission_id, {IS_VALID_SQL} AS is_valid, {FAILED_FIELDS_SQL} AS failed_fields "
                           f"FROM ({CHECKED_SUBMISSIONS_SQL})")
+
+
+def stream_validate_submissions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Validate submissions arriving as files; valid and rejected rows go to separate exactly-once sinks.
+
+    Returns the valid sink's rows once all available input is processed.
+    """
+    from quire.streaming import sinks
+
+    work = work_dir or run_folder(spark, "stream_validate_submissions")
+    valid_sink, rejected_sink = f"{work}/valid", f"{work}/rejected"
+    rules = book_contract()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        annotated = ct.annotate(batch, rules)
+        annotated.persist()
+        try:
+            sinks.write_batch(annotated.where(F.size("failed_fields") == 0).select(*SUBMISSION_COLUMNS),
+                              valid_sink, batch_id)
+            sinks.write_batch(annotated.where(F.size("failed_fields") > 0)
+                              .select(*SUBMISSION_COLUMNS, "failed_fields", "error"), rejected_sink, batch_id)
+        finally:
+            annotated.unpersist()
+
+    stream = sinks.file_stream(spark, tables_dir, SUBMISSION_SCHEMA, name_glob=f"{SUBMISSIONS}.parquet")
+    sinks.run_until_caught_up(stream, handle, f"{work}/_checkpoint")
+    return sinks.read_sink(spark, valid_sink, SUBMISSION_SCHEMA)
