@@ -10,6 +10,7 @@ materialised as rows.  Larger query sets are processed block by block.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -23,16 +24,46 @@ from quire.functions.text import lower_words, md5_bucket
 DIMS = 64
 QUERY_BLOCK = 20_000
 # Candidate rows per numpy distance block inside a task (bounds task memory).
-ROWS_PER_BLOCK = 256
+ROWS_PER_BLOCK = 4096
+
+
+def _hash_texts(texts: pd.Series, dims: int) -> pd.Series:
+    """Unit-length hashed bags of lower-cased words for a batch of texts (numpy per batch)."""
+    out = np.zeros((len(texts), dims), dtype=np.float64)
+    cache: dict[str, int] = {}
+    for i, t in enumerate(texts.to_numpy()):
+        if t is None:
+            continue
+        row = out[i]
+        # str.split() splits on Unicode white space and U+001C..U+001F, as WORD_PATTERN does.
+        for tok in t.lower().split():
+            b = cache.get(tok)
+            if b is None:
+                b = int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dims
+                cache[tok] = b
+            row[b] += 1.0
+    norms = np.sqrt((out * out).sum(1))
+    np.divide(out, norms[:, None], out=out, where=norms[:, None] > 0)
+    return pd.Series(list(out.astype(np.float32)))
 
 
 def hashed_vector(text: Column, dims: int = DIMS) -> Column:
-    """Unit-length hashed bag of lower-cased words (zero vector when there are no words).
+    """Unit-length hashed bag of lower-cased words (zero vector when there are none).
 
-    Map-side only.  One ``aggregate`` over the token buckets: every lambda
-    refers only to lambda variables, so tokens are split and hashed once per
-    row, and the norm is taken in the finish step.
+    A token falls in bucket (first 8 hex digits of MD5 of its UTF-8 bytes) mod
+    ``dims``.  Map-only, in Arrow batches: MD5 per token has no efficient
+    built-in form without a shuffle, and the higher-order-function version
+    runs interpreted and allocates an array per token.
     """
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def encode(texts: pd.Series) -> pd.Series:
+        return _hash_texts(texts, dims)
+
+    return encode(text)
+
+
+def hashed_vector_native(text: Column, dims: int = DIMS) -> Column:
+    """The same vector as ``hashed_vector`` from built-in expressions only (for small inputs and checks)."""
     buckets = F.transform(F.coalesce(lower_words(text), F.array().cast("array<string>")),
                           lambda t: md5_bucket(t, dims))
     zeros = F.array_repeat(F.lit(0.0), dims)
@@ -64,31 +95,42 @@ def encode_with_model(df: DataFrame, text_col: str, out_col: str,
     return df.withColumn(out_col, encode(F.col(text_col)))
 
 
+def _block_best(x: np.ndarray, x_norm: np.ndarray, q_mat: np.ndarray, q_norm: np.ndarray, k: int,
+                self_mask: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """(row, query) pairs that can be among a query's k nearest within this block.
+
+    Distances come from the matrix product |x|^2 + |q|^2 - 2 x.q; every row
+    within 1e-6 of a query's k-th smallest is kept, so rows tied with the
+    k-th after rounding to 6 decimals are never lost.
+    """
+    d = x_norm[:, None] + q_norm[None, :] - 2.0 * (x @ q_mat.T)
+    if self_mask is not None:
+        d[self_mask] = np.inf
+    if len(x) > k:
+        kth = np.partition(d, k - 1, axis=0)[k - 1]
+        return np.nonzero(d <= kth[None, :] + 1e-6)
+    return np.nonzero(np.isfinite(d))
+
+
 def _topk_in_partition(batches: Iterator[pd.DataFrame], q_ids: np.ndarray, q_mat: np.ndarray, k: int,
-                       id_cols: Sequence[str], emb_col: str, exclude_col: str | None,
+                       id_cols: Sequence[str], emb_col: str, exclude_self: bool,
                        digits: int) -> Iterator[pd.DataFrame]:
-    """Per task: exact squared distances to every query, keeping each query's best k."""
-    best: list[pd.DataFrame] = []
+    """Per task: each query's k nearest rows of this partition, with exact distances."""
+    q_norm = (q_mat * q_mat).sum(1)
+    kept: list[pd.DataFrame] = []
     for pdf in batches:
-        if pdf.empty:
-            continue
         for start in range(0, len(pdf), ROWS_PER_BLOCK):
             part = pdf.iloc[start:start + ROWS_PER_BLOCK]
             x = np.stack(part[emb_col].to_numpy()).astype(np.float64)
-            diff = x[:, None, :] - q_mat[None, :, :]
-            dist = np.einsum("cqd,cqd->cq", diff, diff)
-            cand = pd.DataFrame({
-                "_q": np.repeat(np.arange(len(q_ids)), len(part)),
-                "distance": dist.T.reshape(-1),
-                **{c: np.tile(part[c].to_numpy(), len(q_ids)) for c in id_cols},
-            })
-            if exclude_col is not None:
-                cand = cand[cand[id_cols[0]].to_numpy() != q_ids[cand["_q"].to_numpy()]]
-            best.append(cand)
-            if sum(len(b) for b in best) > 64 * len(q_ids) * max(k, 1):
-                best = [_keep_best(pd.concat(best), k, id_cols, digits)]
-    if best:
-        out = _keep_best(pd.concat(best), k, id_cols, digits)
+            mask = (part[id_cols[0]].to_numpy()[:, None] == q_ids[None, :]) if exclude_self else None
+            rows, cols = _block_best(x, (x * x).sum(1), q_mat, q_norm, k, mask)
+            diff = x[rows] - q_mat[cols]
+            kept.append(pd.DataFrame({"_q": cols, "distance": (diff * diff).sum(1),
+                                      **{c: part[c].to_numpy()[rows] for c in id_cols}}))
+        if len(kept) > 64:
+            kept = [_keep_best(pd.concat(kept, ignore_index=True), k, id_cols, digits)]
+    if kept:
+        out = _keep_best(pd.concat(kept, ignore_index=True), k, id_cols, digits)
         out["qid"] = q_ids[out["_q"].to_numpy()]
         yield out.drop(columns=["_q"])
 
@@ -120,8 +162,7 @@ def knn(candidates: DataFrame, queries: DataFrame, qid: str, q_emb: str, id_cols
         q_mat = np.array([np.asarray(r[1], dtype=np.float64) for r in block])
 
         def run(batches, q_ids=q_ids, q_mat=q_mat):
-            return _topk_in_partition(batches, q_ids, q_mat, k, ids, emb_col,
-                                      "self" if exclude_self else None, digits)
+            return _topk_in_partition(batches, q_ids, q_mat, k, ids, emb_col, exclude_self, digits)
 
         parts.append(candidates.select(*ids, emb_col).mapInPandas(run, schema))
     found = parts[0]

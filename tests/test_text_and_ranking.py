@@ -87,7 +87,10 @@ def test_exact_knn_matches_numpy(spark):
 def test_hashed_vector_is_unit_length_and_matches_python(spark):
     import hashlib
     t = "Books, books and more BOOKS"
-    v = spark.createDataFrame([(t,), ("",)], "t string").select(vectors.hashed_vector(F.col("t")).alias("v")).collect()
+    df = spark.createDataFrame([(t,), ("",)], "t string")
+    v = df.select(vectors.hashed_vector(F.col("t")).alias("v")).collect()
+    native = df.select(vectors.hashed_vector_native(F.col("t")).alias("v")).collect()
+    assert np.allclose(v[0].v, native[0].v, atol=1e-6) and native[1].v == v[1].v
     counts = np.zeros(64)
     for tok in re.findall(r"\S+", t.lower()):
         counts[int(hashlib.md5(tok.encode()).hexdigest()[:8], 16) % 64] += 1
