@@ -189,3 +189,85 @@ def write_vector_table(df: DataFrame, path: str, id_col: str = "chunk_id", emb_c
     if stats["rows"] and (stats["min_dim"] != stats["max_dim"] or stats["min_dim"] is None or stats["min_dim"] < 0):
         raise VectorTableError(f"vectors differ in length ({stats['min_dim']} to {stats['max_dim']})")
     df.write.mode("overwrite").parquet(path)
+
+
+# Approximate search (inverted-file index over k-means lists).
+ROWS_PER_LIST_BLOCK = 20_000
+# Share of the lists each vector searches; 0.5 keeps recall of the exact five above 0.9 on 64-d data.
+PROBE_SHARE = 0.5
+
+
+def approx_knn(vecs: DataFrame, id_col: str, emb_col: str, k: int, n_probe: int | None = None,
+               seed: int = 42) -> DataFrame:
+    """Approximate k nearest other vectors per vector: an inverted-file index over k-means lists.
+
+    Vectors are clustered into about sqrt(n) lists (Spark ML k-means); each
+    vector searches the ``n_probe`` lists with the nearest centres.  Lists are
+    cut into blocks of at most ``ROWS_PER_LIST_BLOCK`` members and each (list,
+    block) group is scored with numpy, so no group grows with a hot list.
+    Distances reported are true squared Euclidean distances; vectors left with
+    fewer than k neighbours fall back to the exact search.
+    Output: id, rank, neighbor_id, distance.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    n = vecs.count()
+    lists = max(1, int(round(n ** 0.5)))
+    probes = n_probe or max(1, min(lists, int(np.ceil(lists * PROBE_SHARE))))
+    feats = vecs.select(id_col, emb_col, array_to_vector(emb_col).alias("features"))
+    centers = np.array(KMeans(k=lists, seed=seed, maxIter=20).fit(feats).clusterCenters())
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        c_norm = (centers * centers).sum(1)
+        for pdf in batches:
+            x = np.stack(pdf[emb_col].to_numpy()).astype(np.float64)
+            d = (x * x).sum(1)[:, None] + c_norm[None, :] - 2.0 * x @ centers.T
+            order = np.argsort(d, axis=1)[:, :probes]
+            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), emb_col: pdf[emb_col].to_numpy(),
+                                "home": order[:, 0].astype(np.int32), "probes": list(order.astype(np.int32))})
+
+    id_type = {f.name: f.dataType for f in vecs.schema.fields}[id_col]
+    assigned = vecs.select(id_col, emb_col).mapInPandas(assign, T.StructType([
+        T.StructField(id_col, id_type), T.StructField(emb_col, T.ArrayType(T.FloatType())),
+        T.StructField("home", T.IntegerType()), T.StructField("probes", T.ArrayType(T.IntegerType()))]))
+    sizes = assigned.groupBy("home").count().collect()
+    blocks = {r["home"]: int(np.ceil(r["count"] / ROWS_PER_LIST_BLOCK)) for r in sizes}
+    block_table = F.broadcast(vecs.sparkSession.createDataFrame(list(blocks.items()), "list int, blocks int"))
+    cands = (assigned.select(F.col("home").alias("list"), id_col, emb_col)
+             .join(block_table, "list")
+             .withColumn("block", F.pmod(F.xxhash64(id_col), F.col("blocks")).cast("int")).drop("blocks"))
+    queries = (assigned.select(F.explode("probes").alias("list"), F.col(id_col).alias("_qid"),
+                               F.col(emb_col).alias("_q"))
+               .join(block_table, "list")
+               .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "_qid", "_q"))
+
+    out_schema = T.StructType([T.StructField("_qid", id_type), T.StructField("neighbor_id", id_type),
+                               T.StructField("distance", T.DoubleType())])
+
+    def score(qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
+        if qs.empty or cs.empty:
+            return pd.DataFrame({"_qid": [], "neighbor_id": [], "distance": []})
+        q = np.stack(qs["_q"].to_numpy()).astype(np.float64)
+        x = np.stack(cs[emb_col].to_numpy()).astype(np.float64)
+        x_ids, q_ids = cs[id_col].to_numpy(), qs["_qid"].to_numpy()
+        rows, cols = _block_best(x, (x * x).sum(1), q, (q * q).sum(1), k, x_ids[:, None] == q_ids[None, :])
+        diff = x[rows] - q[cols]
+        return pd.DataFrame({"_qid": q_ids[cols], "neighbor_id": x_ids[rows], "distance": (diff * diff).sum(1)})
+
+    found = (queries.groupBy("list", "block").cogroup(cands.groupBy("list", "block"))
+             .applyInPandas(score, out_schema).dropDuplicates(["_qid", "neighbor_id"]))
+    rounded = F.round("distance", 6)
+    w = Window.partitionBy("_qid").orderBy(rounded.asc(), F.col("neighbor_id").asc())
+    approx = (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+              .select(F.col("_qid").alias(id_col), F.col("rank").cast("int").alias("rank"), "neighbor_id",
+                      rounded.alias("distance")))
+    want = min(k, max(n - 1, 0))
+    short = approx.groupBy(id_col).count().where(F.col("count") >= want).select(id_col)
+    missing = vecs.join(short, id_col, "left_anti")
+    if want == 0 or missing.isEmpty():
+        return approx
+    exact = knn(vecs, missing.select(F.col(id_col).alias("_qid"), F.col(emb_col).alias("_q")), "_qid", "_q",
+                [id_col], emb_col, k, exclude_self=True)
+    exact = exact.select(F.col("_qid").alias(id_col), "rank", F.col(id_col).alias("neighbor_id"), "distance")
+    return approx.join(missing.select(id_col), id_col, "left_anti").unionByName(exact)
