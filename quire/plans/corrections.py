@@ -88,7 +88,7 @@ def replay_update_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.read_layer(spark, f"{work}/silver_replayed")
 
 
-# Reference SQL (DuckDB): Gold after merging each book's latest correction into Silver.
+# Expected-result SQL (DuckDB): Gold after merging each book's latest correction into Silver.
 MERGED_GOLD_SQL = f"""
 WITH silver AS ({SILVER_SQL}),
 src AS (

@@ -105,7 +105,7 @@ def ingest_submissions(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return annotated.select("submission_id", (F.size("failed_fields") == 0).alias("is_valid"), "failed_fields")
 
 
-# Reference SQL (DuckDB) for the intake results, over the input tables as views.
+# Expected-result SQL (DuckDB) for the intake results, over the input tables as views.
 
 CONTRACT_RULE_VIOLATIONS_SQL = (f"SELECT submission_id, {FAILED_FIELDS_SQL} AS failed_fields, {BROKEN_RULES_SQL} AS rules "
                                 f"FROM ({CHECKED_SUBMISSIONS_SQL}) WHERE NOT ({IS_VALID_SQL})")

@@ -190,7 +190,7 @@ def append_bronze_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.read_layer(spark, path).select(*SUBMISSION_COLUMNS, "ingestion_time")
 
 
-# Reference SQL (DuckDB) for the lakehouse results, over the input tables as views.
+# Expected-result SQL (DuckDB) for the lakehouse results, over the input tables as views.
 DISTINCT_SUBMISSIONS_SQL = "SELECT DISTINCT * FROM book_submissions"
 ISBN_SURVIVORS_SQL = (f"SELECT * FROM ({VALID_SUBMISSIONS_SQL}) "
                       "QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY book_id, received_at, submission_id) = 1")

@@ -20,7 +20,7 @@ def stage_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.run_status(read_table(spark, tables_dir, "lineage_events"), STAGES, "ingestion")
 
 
-# Reference SQL (DuckDB) over lineage_events.
+# Expected-result SQL (DuckDB) over lineage_events.
 _EVENTS_SQL = "SELECT DISTINCT run_id, job_name, event_type, CAST(event_time AS TIMESTAMPTZ) AS ts, row_count FROM lineage_events"
 STAGE_DURATIONS_SQL = f"""
 WITH ev AS ({_EVENTS_SQL}),

@@ -142,7 +142,7 @@ def stream_gold_counts(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return sinks.read_sink(spark, result, GOLD_SCHEMA)
 
 
-# Reference SQL (DuckDB): first delivery of each (msg_key, payload).
+# Expected-result SQL (DuckDB): first delivery of each (msg_key, payload).
 FIRST_DELIVERIES_SQL = """
 SELECT arg_min(message_id, (published_at, message_id)) AS message_id,
        arg_min(topic_partition, (published_at, message_id)) AS topic_partition,

@@ -110,7 +110,7 @@ def result_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.read_verdict(spark, verdict_path)
 
 
-# Reference SQL (DuckDB) for the checks.
+# Expected-result SQL (DuckDB) for the checks.
 _COLS = ["submission_id", "received_at", "source_file", "book_id", "isbn", "title", "author", "publisher_name",
          "publisher_city", "category", "language", "publication_year", "submission_date"]
 NULL_COUNTS_SQL = " UNION ALL ".join(
