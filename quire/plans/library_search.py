@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.operators import bm25, fusion, text, vectors
-from quire.plans.books import ANSWER_TEMPLATE, CITATION_TEMPLATE, LONG_TEMPLATE, SHORT_TEMPLATE
+from quire.plans.books import (
+    ANSWER_TEMPLATE, CITATION_TEMPLATE, GOLD_SQL, LONG_TEMPLATE, SHORT_TEMPLATE, VISIBLE_CHAR_SQL,
+)
 from quire.plans.lakehouse import gold_table
 from quire.session import cut_lineage, run_folder
 from quire.sources import layers
@@ -190,3 +192,27 @@ def build_retrieval_index(spark: SparkSession, tables_dir: str, work_dir: str |
     spark.createDataFrame([(index.total_chunks, index.mean_length)], "total_chunks bigint, mean_length double") \
         .write.mode("overwrite").parquet(f"{work}/corpus_stats")
     return stored
+
+
+def _template_sql(template: str) -> str:
+    """The template as a DuckDB string expression over category, language and number_of_books."""
+    body = "'" + template.replace("'", "''") + "'"
+    for key, col in (("c", "category"), ("l", "language"), ("n", "CAST(number_of_books AS VARCHAR)")):
+        body = body.replace("{" + key + "}", f"' || {col} || '")
+    return body
+
+
+# Expected-result SQL (DuckDB): Gold documents and their 15-word chunks overlapping by 5.
+GOLD_DOCUMENTS_SQL = f"""
+SELECT 'doc_' || CAST(row_number() OVER (ORDER BY category, language) - 1 AS VARCHAR) AS doc_id,
+       {_template_sql(LONG_TEMPLATE)} AS text, category, language, number_of_books
+FROM ({GOLD_SQL})
+"""
+GOLD_CHUNKS_SQL = f"""
+WITH d AS ({GOLD_DOCUMENTS_SQL}),
+w AS (SELECT *, regexp_extract_all(text, '{VISIBLE_CHAR_SQL}+') AS ws FROM d),
+c AS (SELECT *, unnest(range(0, 1 + CAST(ceil(greatest(len(ws) - 15, 0) / 10.0) AS BIGINT))) AS j FROM w WHERE len(ws) > 0)
+SELECT doc_id || '_chunk_' || CAST(j AS VARCHAR) AS chunk_id, doc_id, CAST(j AS INTEGER) AS chunk_index,
+       array_to_string(list_slice(ws, j * 10 + 1, j * 10 + 15), ' ') AS text, category, language, number_of_books
+FROM c
+"""
