@@ -74,6 +74,11 @@ class StageRecorder:
                 .where(F.col("run_id") == self.run_id))
 
 
+def _count_preference() -> list[Column]:
+    """Among events equal in time and type, prefer a stated row count, then the largest."""
+    return [F.col("row_count").isNull().alias("_no_count"), (-F.col("row_count")).alias("_neg_count")]
+
+
 def stage_durations(events: DataFrame) -> DataFrame:
     """Per (run, stage) with a START: start, first ending not before it, outcome, seconds, rows."""
     ev = events.select("run_id", "job_name", "event_type", event_instant(F.col("event_time")).alias("ts"),
@@ -83,7 +88,7 @@ def stage_durations(events: DataFrame) -> DataFrame:
     ends = (ev.where(F.col("event_type").isin(*ENDINGS)).join(starts, keys)
             .where(F.col("ts") >= F.col("started_at"))
             .groupBy(*keys).agg(F.min_by(F.struct("ts", "event_type", "row_count"),
-                                         F.struct("ts", "event_type")).alias("end")))
+                                         F.struct("ts", "event_type", *_count_preference())).alias("end")))
     return (starts.join(ends, keys, "left").select(
         *keys, "started_at", F.col("end.ts").alias("ended_at"),
         F.coalesce(F.col("end.event_type"), F.lit("OPEN")).alias("outcome"),
@@ -105,7 +110,8 @@ def run_status(events: DataFrame, stages: tuple[str, ...], first_stage: str) ->
         F.min_by(F.when(fail, F.col("job_name")), F.when(fail, F.col("ts"))).alias("failed_stage"),
         F.count_distinct(F.when(done, F.col("job_name"))).cast("int").alias("completed_stages"),
         F.count_distinct(F.when(done & F.col("job_name").isin(*stages), F.col("job_name"))).alias("_core"),
-        F.min_by(F.when(first_done, F.col("row_count")), F.when(first_done, F.col("ts"))).alias("rows_ingested"),
+        F.min_by(F.when(first_done, F.col("row_count")),
+                 F.when(first_done, F.struct("ts", *_count_preference()))).alias("rows_ingested"),
     )
     status = (F.when(F.col("_fails") > 0, F.lit("FAILED"))
               .when(F.col("_core") == len(stages), F.lit("COMPLETED")).otherwise(F.lit("INCOMPLETE")))

@@ -28,7 +28,8 @@ starts AS (SELECT run_id, job_name, min(ts) AS started_at FROM ev WHERE event_ty
 ends AS (
   SELECT e.run_id, e.job_name, e.ts, e.event_type, e.row_count FROM ev e JOIN starts s USING (run_id, job_name)
   WHERE e.event_type IN ('COMPLETE', 'FAIL') AND e.ts >= s.started_at
-  QUALIFY row_number() OVER (PARTITION BY e.run_id, e.job_name ORDER BY e.ts, e.event_type) = 1)
+  QUALIFY row_number() OVER (PARTITION BY e.run_id, e.job_name
+                             ORDER BY e.ts, e.event_type, e.row_count IS NULL, e.row_count DESC) = 1)
 SELECT s.run_id, s.job_name, s.started_at, e.ts AS ended_at, coalesce(e.event_type, 'OPEN') AS outcome,
        (epoch_us(e.ts) - epoch_us(s.started_at)) / 1000000.0 AS seconds,
        CASE WHEN e.event_type = 'COMPLETE' THEN e.row_count END AS row_count
@@ -43,6 +44,7 @@ SELECT run_id, min(ts) AS started_at, max(ts) AS last_event_at,
        ELSE 'INCOMPLETE' END AS status,
   arg_min(job_name, ts) FILTER (WHERE event_type = 'FAIL') AS failed_stage,
   CAST(count(DISTINCT job_name) FILTER (WHERE event_type = 'COMPLETE') AS INTEGER) AS completed_stages,
-  arg_min(row_count, ts) FILTER (WHERE event_type = 'COMPLETE' AND job_name = 'ingestion') AS rows_ingested
+  arg_min(row_count, (ts, row_count IS NULL, -row_count))
+    FILTER (WHERE event_type = 'COMPLETE' AND job_name = 'ingestion') AS rows_ingested
 FROM ev GROUP BY run_id
 """
