@@ -55,7 +55,10 @@ def build_index(chunks: DataFrame, id_cols: Sequence[str], text_col: str = "text
     n_chunks, mean_length = int(stats["n"]), float(stats["mean"] or 0.0)
     postings = cut_lineage(toks.select(*ids, F.size("_t").alias("length"), F.explode("_t").alias("term"))
                            .groupBy(*ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("length").alias("length")))
-    df = cut_lineage(postings.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("length") / F.lit(mean_length or 1.0))
+    impact = F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)
+    df = cut_lineage(postings.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"),
+                                                  F.max(impact).alias("max_impact")))
     raw = (F.log(F.lit(n_chunks) - F.col("doc_freq") + F.lit(0.5)) - F.log(F.col("doc_freq") + F.lit(0.5)))
     with_raw = df.withColumn("raw_idf", raw)
     mean_raw = with_raw.agg(F.avg("raw_idf")).first()[0] or 0.0
@@ -120,3 +123,62 @@ def top_k(scored: DataFrame, all_queries: DataFrame, chunks: DataFrame, qid: str
                                         *[F.col(c).asc() for c in order_cols])
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(qid, F.col("rank").cast("int").alias("rank"), *ids, rounded.alias(value)))
+
+
+# The first pass scores chunks of each query's rarest terms until they hold this many postings.
+SEED_POSTINGS = 200
+# Margin that keeps pruned chunks strictly below the k-th score after rounding to 6 decimals.
+PRUNE_MARGIN = 2e-6
+
+
+def _query_terms(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, k1: float) -> DataFrame:
+    """(qid, term, qtf, idf, bound): bound is the largest contribution any chunk gets from that term."""
+    return (queries.select(qid, F.explode(tokens(F.col(text_col))).alias("term"))
+            .groupBy(qid, "term").agg(F.count(F.lit(1)).alias("qtf"))
+            .join(index.terms.select("term", "idf", "doc_freq", "max_impact"), "term")
+            .withColumn("bound", F.col("qtf") * F.col("idf") * F.col("max_impact")))
+
+
+def _full_scores(index: Bm25Index, pairs: DataFrame, qterms: DataFrame, qid: str, k1: float, b: float) -> DataFrame:
+    """Exact BM25 of given (qid, chunk) pairs: each chunk's own postings joined to its query's terms."""
+    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("length") / F.lit(index.mean_length or 1.0))
+    part = F.col("qtf") * F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm)
+    ids = list(index.id_cols)
+    return (pairs.join(index.postings, ids).join(qterms.select(qid, "term", "qtf", "idf"), [qid, "term"])
+            .groupBy(qid, *ids).agg(F.sum(part).alias("score")))
+
+
+def search(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, chunks: DataFrame,
+           order_cols: Sequence[str], k: int, k1: float = K1, b: float = B) -> DataFrame:
+    """Exact top-k BM25 per query, skipping postings that cannot reach the top k.
+
+    With every idf non-negative a term's contribution to any chunk is at most
+    qtf * idf * max_impact (max_impact stored per term at index time).  A first pass scores fully the chunks holding each
+    query's rarest terms; its k-th best score is a lower bound on the final
+    k-th score.  Query terms whose bounds sum below that (the common ones)
+    cannot lift a chunk into the top k alone, so only chunks holding one of
+    the other terms are scored, fully.  Queries without such a bound, or
+    corpora with a negative idf, are scored exhaustively.  The result equals
+    ``top_k(score(...))``.
+    """
+    ids = list(index.id_cols)
+    if index.terms.where(F.col("idf") < 0).limit(1).count():
+        return top_k(score(index, queries, qid, text_col, k1, b), queries, chunks, qid, ids, order_cols, k)
+    qterms = cut_lineage(_query_terms(index, queries, qid, text_col, k1))
+    small_q = broadcast_if_small(qterms, BROADCAST_QUERY_TERMS)
+    before = F.sum("doc_freq").over(Window.partitionBy(qid).orderBy(F.col("idf").desc(), F.col("term"))
+                                    .rowsBetween(Window.unboundedPreceding, -1))
+    seeds = small_q.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < SEED_POSTINGS)
+    first = index.postings.join(seeds.select(qid, "term"), "term").select(qid, *ids).distinct()
+    first_scores = _full_scores(index, first, qterms, qid, k1, b)
+    kth = (first_scores.withColumn("_r", F.row_number().over(
+        Window.partitionBy(qid).orderBy(F.col("score").desc()))).where(F.col("_r") == k)
+        .select(qid, F.col("score").alias("_floor")))
+    cumulative = F.sum("bound").over(Window.partitionBy(qid).orderBy(F.col("bound"), F.col("term"))
+                                     .rowsBetween(Window.unboundedPreceding, 0))
+    essential = (small_q.join(F.broadcast(kth), qid, "left").withColumn("_cum", cumulative)
+                 .where(F.col("_floor").isNull() | (F.col("_floor") <= 0)
+                        | (F.col("_cum") > F.col("_floor") - F.lit(PRUNE_MARGIN)))
+                 .select(qid, "term"))
+    pairs = index.postings.join(broadcast_if_small(essential, BROADCAST_QUERY_TERMS), "term").select(qid, *ids).distinct()
+    return top_k(_full_scores(index, pairs, qterms, qid, k1, b), queries, chunks, qid, ids, order_cols, k)

@@ -96,3 +96,19 @@ def test_hashed_vector_is_unit_length_and_matches_python(spark):
         counts[int(hashlib.md5(tok.encode()).hexdigest()[:8], 16) % 64] += 1
     assert np.allclose(v[0].v, counts / np.linalg.norm(counts), atol=1e-6)
     assert v[1].v == [0.0] * 64
+
+
+def test_pruned_search_equals_exhaustive(spark):
+    import random
+    rnd = random.Random(3)
+    vocab = [f"w{i}" for i in range(60)]
+    weights = [1 / (i + 1) for i in range(60)]  # Zipf-like: a few very common words
+    docs = {i: " ".join(rnd.choices(vocab, weights, k=rnd.randint(3, 25))) for i in range(400)}
+    queries = {q: " ".join(rnd.choices(vocab, weights, k=rnd.randint(1, 12))) for q in range(30)}
+    queries[99] = "absent words only"
+    cdf = spark.createDataFrame(list(docs.items()), "id int, text string")
+    qdf = spark.createDataFrame(list(queries.items()), "q int, text string")
+    index = bm25.build_index(cdf, ["id"])
+    pruned = bm25.search(index, qdf, "q", "text", cdf, ["id"], 5).orderBy("q", "rank").collect()
+    for q, qt in queries.items():
+        assert [r.id for r in pruned if r.q == q] == brute_bm25(docs, qt), q
