@@ -20,6 +20,7 @@ from quire.plans.books import (
     ANSWER_TEMPLATE, CITATION_TEMPLATE, GOLD_SQL, LONG_TEMPLATE, SHORT_TEMPLATE, VISIBLE_CHAR_SQL,
 )
 from quire.plans.lakehouse import gold_table
+from quire.plans.ranking_sql import bm25_ranking_sql, hashed_vectors_sql, rrf_sql, sq_distance_sql
 from quire.session import cut_lineage, run_folder
 from quire.sources import layers
 from quire.sources.tables import read_table
@@ -218,36 +219,10 @@ FROM c
 """
 
 
-def _bm25_ranking_sql(chunks_sql: str, chunk_key: str, queries_sql: str, order_sql: str, k: int) -> str:
-    """DuckDB: BM25 of every (query, chunk) pair, top k per query (brute force, for checking)."""
-    word = VISIBLE_CHAR_SQL + "+"
-    return f"""
-WITH ch AS ({chunks_sql}),
-tok AS (SELECT {chunk_key}, regexp_extract_all(lower(text), '{word}') AS t FROM ch),
-stats AS (SELECT count(*) AS n, avg(len(t)) AS mean FROM tok),
-post AS (SELECT {chunk_key}, term, count(*) AS tf, any_value(length) AS length
-         FROM (SELECT {chunk_key}, unnest(t) AS term, len(t) AS length FROM tok) GROUP BY ALL),
-df AS (SELECT term, count(*) AS doc_freq FROM post GROUP BY term),
-raw AS (SELECT term, ln(stats.n - doc_freq + 0.5) - ln(doc_freq + 0.5) AS raw_idf FROM df, stats),
-idf AS (SELECT term, CASE WHEN raw_idf >= 0 THEN raw_idf ELSE 0.25 * (SELECT avg(raw_idf) FROM raw) END AS idf FROM raw),
-q AS ({queries_sql}),
-qtf AS (SELECT qid, term, count(*) AS qtf
-        FROM (SELECT qid, unnest(regexp_extract_all(lower(qtext), '{word}')) AS term FROM q) GROUP BY ALL),
-contrib AS (
-  SELECT qid, {chunk_key}, sum(qtf * idf * tf * 2.5 / (tf + 1.5 * (0.25 + 0.75 * length / stats.mean))) AS score
-  FROM qtf JOIN post USING (term) JOIN idf USING (term), stats GROUP BY ALL),
-pairs AS (SELECT q.qid, ch.{chunk_key}, coalesce(c.score, 0.0) AS score
-          FROM q CROSS JOIN (SELECT DISTINCT {chunk_key} FROM ch) ch LEFT JOIN contrib c USING (qid, {chunk_key}))
-SELECT qid, CAST(row_number() OVER (PARTITION BY qid ORDER BY round(score, 6) DESC, {order_sql}) AS INTEGER) AS rank,
-       {chunk_key}, round(score, 6) AS score
-FROM pairs QUALIFY rank <= {k}
-"""
-
-
 # Expected-result SQL (DuckDB): keyword hits and top-1 answers over the Gold chunks.
 QUESTIONS_SQL = "SELECT question_id AS qid, coalesce(question, '') AS qtext FROM search_questions"
 KEYWORD_HITS_SQL = f"""
-WITH r AS ({_bm25_ranking_sql(GOLD_CHUNKS_SQL, "chunk_id", QUESTIONS_SQL, "chunk_id", K)}),
+WITH r AS ({bm25_ranking_sql(GOLD_CHUNKS_SQL, "chunk_id", QUESTIONS_SQL, "chunk_id", K)}),
 c AS ({GOLD_CHUNKS_SQL})
 SELECT r.qid AS question_id, r.rank, r.chunk_id, r.score, c.doc_id, c.category, c.language, c.number_of_books
 FROM r JOIN c USING (chunk_id)
@@ -261,3 +236,29 @@ SELECT s.question_id, s.question,
        c.text AS retrieved_passage
 FROM search_questions s LEFT JOIN h ON h.question_id = s.question_id AND h.rank = 1 LEFT JOIN c ON c.chunk_id = h.chunk_id
 """
+
+
+def _hybrid_answers_sql() -> str:
+    dense = f"""
+WITH cv AS ({hashed_vectors_sql(f"SELECT chunk_id, text FROM ({GOLD_CHUNKS_SQL})", "chunk_id")}),
+qv AS ({hashed_vectors_sql("SELECT question_id, coalesce(question, '') AS text FROM search_questions", "question_id")}),
+p AS (SELECT qv.question_id, cv.chunk_id, {sq_distance_sql("cv.embedding", "qv.embedding")} AS d FROM qv CROSS JOIN cv)
+SELECT question_id, CAST(row_number() OVER (PARTITION BY question_id ORDER BY round(d, 6), chunk_id) AS INTEGER) AS rank,
+       chunk_id
+FROM p QUALIFY rank <= {K}
+"""
+    fused = rrf_sql(dense, KEYWORD_HITS_SQL, "question_id", "chunk_id")
+    return f"""
+WITH f AS ({fused}), c AS ({GOLD_CHUNKS_SQL})
+SELECT s.question_id, s.question,
+       'Based on the retrieved passage, the library holds ' || CAST(c.number_of_books AS VARCHAR) || ' books in the '
+         || c.category || ' category, mostly in ' || c.language || '.' AS answer,
+       '[Source: ' || c.doc_id || ' | Category=' || c.category || ', Language=' || c.language || ']' AS citation,
+       c.text AS retrieved_passage
+FROM search_questions s LEFT JOIN f ON f.question_id = s.question_id AND f.fused_rank = 1
+LEFT JOIN c ON c.chunk_id = f.chunk_id
+"""
+
+
+# Expected-result SQL (DuckDB): hybrid top-1 answers over the Gold chunks (dense and keyword, fused).
+HYBRID_ANSWERS_SQL = _hybrid_answers_sql()
