@@ -262,3 +262,32 @@ LEFT JOIN c ON c.chunk_id = f.chunk_id
 
 # Expected-result SQL (DuckDB): hybrid top-1 answers over the Gold chunks (dense and keyword, fused).
 HYBRID_ANSWERS_SQL = _hybrid_answers_sql()
+
+
+def _short_chunks_sql() -> str:
+    docs = GOLD_DOCUMENTS_SQL.replace(_template_sql(LONG_TEMPLATE), _template_sql(SHORT_TEMPLATE))
+    return f"""
+WITH d AS ({docs}),
+w AS (SELECT *, regexp_extract_all(text, '{VISIBLE_CHAR_SQL}+') AS ws FROM d),
+c AS (SELECT *, unnest(range(0, 1 + CAST(ceil(greatest(len(ws) - 20, 0) / 15.0) AS BIGINT))) AS j FROM w WHERE len(ws) > 0)
+SELECT doc_id || '_chunk_' || CAST(j AS VARCHAR) AS chunk_id, doc_id, CAST(j AS INTEGER) AS chunk_index,
+       array_to_string(list_slice(ws, j * 15 + 1, j * 15 + 20), ' ') AS text, category, language, number_of_books
+FROM c
+"""
+
+
+# Expected-result SQL (DuckDB): three-chunk extractive answers in the short-template variant.
+SHORT_CHUNKS_SQL = _short_chunks_sql()
+TOP3_ANSWERS_SQL = f"""
+WITH c AS ({SHORT_CHUNKS_SQL}),
+r AS ({bm25_ranking_sql(SHORT_CHUNKS_SQL, "chunk_id", QUESTIONS_SQL, "chunk_id", 3)}),
+h AS (SELECT r.qid, r.rank, c.* FROM r JOIN c USING (chunk_id)),
+a AS (SELECT qid,
+             string_agg(text, ' ' ORDER BY rank) AS answer,
+             list({{'document': text, 'source': {{'doc_id': doc_id, 'category': category, 'language': language,
+                   'number_of_books': number_of_books}}}} ORDER BY rank) AS citations
+      FROM h GROUP BY qid)
+SELECT s.question_id, s.question AS query, a.answer, a.citations,
+       CAST((SELECT count(*) FROM c) AS INTEGER) AS chunks_indexed
+FROM search_questions s LEFT JOIN a ON a.qid = s.question_id
+"""
