@@ -21,9 +21,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.functions.text import lower_words
-from quire.session import broadcast_if_small, cut_lineage
+from quire.session import broadcast_if_small, cut_lineage, small_enough
 
 K1 = 1.5
 B = 0.75
@@ -182,3 +183,53 @@ def search(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, chunks
                  .select(qid, "term"))
     pairs = index.postings.join(broadcast_if_small(essential, BROADCAST_QUERY_TERMS), "term").select(qid, *ids).distinct()
     return top_k(_full_scores(index, pairs, qterms, qid, k1, b), queries, chunks, qid, ids, order_cols, k)
+
+
+# Query-term tables up to this many rows travel to the tasks of ``search_local``.
+LOCAL_QUERY_TERMS = 2_000_000
+
+
+def search_local(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, chunks: DataFrame,
+                 order_cols: Sequence[str], k: int, k1: float = K1, b: float = B) -> DataFrame:
+    """Exact top-k BM25 per query, scored where each chunk's postings live.
+
+    Postings are co-located by chunk; each task scores its chunks against all
+    queries with pandas and keeps each query's k best, so per-(query, chunk)
+    contributions are never shuffled.  With every idf non-negative, any query
+    short of k positive scores keeps all of them, so ``top_k`` padding stays
+    exact; otherwise, or with a query-term table too large to ship, scoring
+    is exhaustive.
+    """
+    import pandas as pd
+
+    ids = list(index.id_cols)
+    qterms_df = (queries.select(qid, F.explode(tokens(F.col(text_col))).alias("term"))
+                 .groupBy(qid, "term").agg(F.count(F.lit(1)).alias("qtf"))
+                 .join(index.terms.select("term", "idf"), "term"))
+    if (index.terms.where(F.col("idf") < 0).limit(1).count()
+            or not small_enough(qterms_df, LOCAL_QUERY_TERMS)):
+        return top_k(score(index, queries, qid, text_col, k1, b), queries, chunks, qid, ids, order_cols, k)
+    qt = qterms_df.select(qid, "term", (F.col("qtf") * F.col("idf")).alias("w")).toPandas()
+    mean_length = index.mean_length or 1.0
+    q_type = {f.name: f.dataType for f in queries.schema.fields}[qid]
+    id_types = {f.name: f.dataType for f in index.postings.schema.fields}
+    schema = T.StructType([T.StructField(qid, q_type)] + [T.StructField(c, id_types[c]) for c in ids]
+                          + [T.StructField("score", T.DoubleType())])
+
+    def run(batches):
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        post = pd.concat(frames, ignore_index=True)
+        m = post.merge(qt, on="term")
+        if m.empty:
+            return
+        m["score"] = m["w"] * m["tf"] * (k1 + 1) / (m["tf"] + k1 * (1 - b + b * m["length"] / mean_length))
+        s = m.groupby([qid, *ids], sort=False)["score"].sum().reset_index()
+        s["_r"] = -s["score"].round(6)
+        s = s.sort_values([qid, "_r", *order_cols], kind="mergesort").groupby(qid, sort=False).head(k)
+        yield s.drop(columns=["_r"])
+
+    local = (index.postings.select(*ids, "term", "tf", "length").repartition(*[F.col(c) for c in ids])
+             .mapInPandas(run, schema))
+    return top_k(local, queries, chunks, qid, ids, order_cols, k)

@@ -70,8 +70,7 @@ def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_hits(chunks: DataFrame, qs: DataFrame, k: int = K) -> DataFrame:
     """Top-k chunks per question by BM25 (ties by chunk_id) with their document's metadata."""
     index = bm25.build_index(chunks, ["chunk_id"])
-    scored = bm25.score(index, qs, "question_id", "question")
-    top = bm25.top_k(scored, qs, chunks, "question_id", ["chunk_id"], ["chunk_id"], k)
+    top = bm25.search_local(index, qs, "question_id", "question", chunks, ["chunk_id"], k)
     return top.join(chunks.select("chunk_id", *META), "chunk_id").select(
         "question_id", "rank", "chunk_id", "score", *META)
 

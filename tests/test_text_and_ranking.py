@@ -110,5 +110,7 @@ def test_pruned_search_equals_exhaustive(spark):
     qdf = spark.createDataFrame(list(queries.items()), "q int, text string")
     index = bm25.build_index(cdf, ["id"])
     pruned = bm25.search(index, qdf, "q", "text", cdf, ["id"], 5).orderBy("q", "rank").collect()
+    local = bm25.search_local(index, qdf, "q", "text", cdf, ["id"], 5).orderBy("q", "rank").collect()
     for q, qt in queries.items():
         assert [r.id for r in pruned if r.q == q] == brute_bm25(docs, qt), q
+        assert [r.id for r in local if r.q == q] == brute_bm25(docs, qt), q
