@@ -76,3 +76,25 @@ def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach a row counter that is filled in while ``df`` is written, without a re-scan."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def ordinals(df: DataFrame, order: Sequence[str], name: str = "ordinal") -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order`` without gathering them in one task.
+
+    A range-partitioned sort puts lower keys in lower partitions; rows are
+    numbered within their partition, and each partition's offset comes from
+    one count per partition (a list the size of the partition count, the only
+    thing that reaches the driver).  ``order`` must identify a row.
+    """
+    from pyspark.sql import Window
+
+    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    sizes = sorted(tuple(r) for r in sorted_df.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, n in sizes:
+        offsets.append((part, total))
+        total += n
+    offset_table = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return (sorted_df.withColumn("_local", local).join(F.broadcast(offset_table), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local"))

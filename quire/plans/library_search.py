@@ -3,22 +3,23 @@
 Gold rows become templated documents ``doc_0``, ``doc_1``, ... in binary
 order of (category, language), are cut into overlapping word chunks, and
 questions are answered from the best chunks with a citation of the chunk's
-own document (looked up by chunk id, never by text).  Gold is an aggregate
-(one row per category and language), so numbering it with a global window
-touches only that small table.
+own document (looked up by chunk id, never by text).  Categories are free
+text, so Gold can be large; documents are numbered by a distributed sort,
+never by a single-task window.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import bm25, fusion, text, vectors
 from quire.plans.books import (
     ANSWER_TEMPLATE, CITATION_TEMPLATE, GOLD_SQL, LONG_TEMPLATE, SHORT_TEMPLATE, VISIBLE_CHAR_SQL,
 )
+from quire.operators.lakehouse import ordinals
 from quire.plans.lakehouse import gold_table
 from quire.plans.ranking_sql import bm25_ranking_sql, hashed_vectors_sql, rrf_sql, sq_distance_sql
 from quire.session import cut_lineage, run_folder
@@ -37,8 +38,7 @@ class EmptyGoldError(ValueError):
 
 def render_documents(gold: DataFrame, template: str = LONG_TEMPLATE) -> DataFrame:
     """One document per Gold row: doc_id, text, category, language, number_of_books."""
-    order = [F.col("category").asc(), F.col("language").asc()]
-    numbered = gold.withColumn("_n", F.row_number().over(Window.orderBy(*order)) - 1)
+    numbered = ordinals(gold, ["category", "language"], "_n")
     body = fusion.render(template, {"c": F.col("category"), "l": F.col("language"), "n": F.col("number_of_books")})
     return numbered.select(F.concat(F.lit("doc_"), F.col("_n").cast("string")).alias("doc_id"),
                            body.alias("text"), "category", "language", "number_of_books")

@@ -114,3 +114,12 @@ def test_pruned_search_equals_exhaustive(spark):
     for q, qt in queries.items():
         assert [r.id for r in pruned if r.q == q] == brute_bm25(docs, qt), q
         assert [r.id for r in local if r.q == q] == brute_bm25(docs, qt), q
+
+
+def test_ordinals_number_rows_in_order_across_partitions(spark):
+    from quire.operators.lakehouse import ordinals
+    rows = [(f"c{i % 37:02d}", f"l{i % 3}") for i in range(300)]
+    df = spark.createDataFrame(list(set(rows)), "category string, language string").repartition(7)
+    got = ordinals(df, ["category", "language"]).collect()
+    want = sorted(set(rows))
+    assert sorted((r.ordinal, r.category, r.language) for r in got) == [(i, c, l) for i, (c, l) in enumerate(want)]
