@@ -67,3 +67,35 @@ def test_stream_validation_restart_adds_nothing(spark, data_dir, tmp_path):
     n = first.count()
     again = intake.stream_validate_submissions(spark, f"{data_dir}/sf0.001", work)
     assert again.count() == n == intake.valid_submissions(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_gate_fails_five_of_six_on_a_null_bronze_id(spark):
+    from quire.plans.quality import layer_checks
+    bronze = spark.createDataFrame([(None, "978"), (2, "979")], "book_id long, isbn string")
+    silver = spark.createDataFrame([(2, "Arabic", 2020)], "book_id long, language string, publication_year int")
+    gold = spark.createDataFrame([("History", "Arabic", 1)], "category string, language string, number_of_books long")
+    results = q.run_suite({"bronze": bronze, "silver": silver, "gold": gold}, layer_checks())
+    v = q.verdict(results).first()
+    assert (v.all_passed, v.checks_passed, v.total_checks) == (False, 5, 6)
+    failed = [(r.layer, r.check_name) for r in results.where(~F.col("success")).collect()]
+    assert failed == [("bronze", "book_id_not_null")]
+
+
+def test_topic_consumer_quarantines_and_restarts_without_new_rows(spark, tmp_path):
+    import datetime as dt
+
+    from quire.plans import messages
+    from quire.streaming.topic import MESSAGE_SCHEMA, stored_messages
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up topic records: one valid, one truncated, one breaking the contract.
+    rows = [(1, "t", 0, 0, at, None, json.dumps(FULL).encode()),
+            (2, "t", 0, 1, at, None, b'{"book_id": 4'),
+            (3, "t", 1, 0, at, "7", json.dumps(dict(FULL, language="French")).encode())]
+    topic_dir = str(tmp_path / "topic")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(topic_dir)
+    work = str(tmp_path / "consumer")
+    bronze, quarantine = messages.consume(spark, stored_messages(spark, topic_dir), work)
+    got = {r.message_id: (r.status, r.book_id) for r in messages.consumed_outcomes(spark, bronze, quarantine).collect()}
+    assert got == {1: ("valid", 46), 2: ("malformed", None), 3: ("rejected", None)}
+    messages.consume(spark, stored_messages(spark, topic_dir), work)
+    assert messages.consumed_outcomes(spark, bronze, quarantine).count() == 3
