@@ -153,3 +153,34 @@ FROM submission_messages GROUP BY msg_key, payload
 TOPIC_RECORD_COUNT_SQL = """
 SELECT count(*) AS expected, count(*) AS consumed, true AS complete FROM submission_messages
 """
+
+
+def _coerced_field_sql(name: str, kind: str) -> str:
+    """DuckDB: one contract field typed from the JSON text ``s`` (null when missing or wrongly typed)."""
+    path = f"'$.{name}'"
+    if kind == "string":
+        return f"CASE WHEN json_type(s, {path}) = 'VARCHAR' THEN json_extract_string(s, {path}) END"
+    target = "BIGINT" if kind == "bigint" else "INTEGER"
+    num = f"TRY_CAST(json_extract(s, {path}) AS DOUBLE)"
+    text = f"json_extract_string(s, {path})"
+    return (f"TRY_CAST(CASE WHEN json_type(s, {path}) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(s, {path}) AS BIGINT)"
+            f" WHEN json_type(s, {path}) = 'DOUBLE' AND {num} = floor({num}) AND abs({num}) < 9.2e18"
+            f" THEN CAST({num} AS BIGINT)"
+            f" WHEN json_type(s, {path}) = 'VARCHAR' AND regexp_full_match({text}, '-?[0-9]+')"
+            f" THEN TRY_CAST({text} AS BIGINT) END AS {target})")
+
+
+# Expected-result SQL (DuckDB): payloads decoded and coerced to the contract types.
+TYPED_PAYLOADS_SQL = f"""
+WITH m AS (SELECT message_id, try(decode(payload)) AS s FROM submission_messages),
+v AS (SELECT message_id, CASE WHEN coalesce(json_valid(s), false) THEN s END AS s FROM m),
+j AS (SELECT message_id, CASE WHEN json_type(s) = 'OBJECT' THEN s END AS s,
+             coalesce(json_type(s) = 'OBJECT', false) AS decodable FROM v),
+t AS (SELECT message_id, decodable,
+             {", ".join(f"CASE WHEN decodable THEN {_coerced_field_sql(f.name, f.kind)} END AS {f.name}" for f in FIELD_TYPES)}
+      FROM j)
+SELECT message_id, decodable, {", ".join(f.name for f in FIELD_TYPES)},
+       CASE WHEN decodable THEN list_filter([{", ".join(f"CASE WHEN {f.name} IS NULL THEN '{f.name}' END" for f in FIELD_TYPES)}],
+                                            lambda x: x IS NOT NULL) END AS type_errors
+FROM t
+"""
