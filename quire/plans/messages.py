@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from quire.operators import contract as ct
 from quire.operators import payloads
 from quire.operators.lakehouse import run_instant
-from quire.plans.books import CONTRACT_FIELDS, book_contract
+from quire.plans.books import CHECKED_SUBMISSIONS_SQL, CONTRACT_FIELDS, IS_VALID_SQL, book_contract
 from quire.session import run_folder
 from quire.sources.tables import read_table
 from quire.streaming import sinks
@@ -184,3 +184,20 @@ SELECT message_id, decodable, {", ".join(f.name for f in FIELD_TYPES)},
                                             lambda x: x IS NOT NULL) END AS type_errors
 FROM t
 """
+
+# Expected-result SQL (DuckDB): each record's outcome, and Gold counts of distinct valid deliveries.
+_CHECKED_RECORDS_SQL = CHECKED_SUBMISSIONS_SQL.replace(
+    "FROM book_submissions",
+    f"FROM (SELECT t.*, m.msg_key, m.payload FROM ({TYPED_PAYLOADS_SQL}) t JOIN submission_messages m USING (message_id))")
+RECORD_OUTCOMES_SQL = f"""
+SELECT message_id,
+       CASE WHEN NOT decodable THEN 'malformed' WHEN NOT ({IS_VALID_SQL}) THEN 'rejected' ELSE 'valid' END AS status,
+       CASE WHEN decodable AND {IS_VALID_SQL} THEN book_id END AS book_id
+FROM ({_CHECKED_RECORDS_SQL})
+"""
+DISTINCT_DELIVERY_GOLD_SQL = f"""
+SELECT category, language, count(*) AS number_of_books
+FROM (SELECT DISTINCT msg_key, payload, category, language FROM ({_CHECKED_RECORDS_SQL})
+      WHERE decodable AND {IS_VALID_SQL})
+GROUP BY ALL
+"""
