@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quire.operators import audit
 from quire.operators import quality as q
 from quire.plans import intake, library_search, quality
+from quire.plans.books import SILVER_SQL, VALID_SUBMISSIONS_SQL
 from quire.plans.lakehouse import refresh_layers
 from quire.session import run_folder
 from quire.sources import layers
@@ -91,3 +92,15 @@ def record_stage_events(spark: SparkSession, tables_dir: str, audit_path: str |
     _, run_id = run_pipeline(spark, tables_dir, work, path)
     return (spark.read.schema(audit.EVENT_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
             .select("run_id", "job_name", "event_type", "event_time", "row_count"))
+
+
+# Expected-result SQL (DuckDB): each stage's status and row count, following this run's verdict.
+STAGE_OUTCOMES_SQL = f"""
+WITH v AS ({quality.VERDICT_SQL})
+SELECT 'ingestion' AS stage, 'COMPLETE' AS status, (SELECT count(*) FROM ({VALID_SUBMISSIONS_SQL})) AS row_count
+UNION ALL SELECT 'lakehouse', 'COMPLETE', (SELECT count(*) FROM ({SILVER_SQL}))
+UNION ALL SELECT 'quality_gate', CASE WHEN all_passed THEN 'COMPLETE' ELSE 'FAIL' END,
+                 CASE WHEN all_passed THEN CAST(checks_passed AS BIGINT) END FROM v
+UNION ALL SELECT 'retrieval', CASE WHEN all_passed THEN 'COMPLETE' ELSE 'SKIPPED' END,
+                 CASE WHEN all_passed THEN (SELECT count(*) FROM search_questions) END FROM v
+"""
