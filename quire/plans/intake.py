@@ -126,15 +126,14 @@ INGEST_SUBMISSIONS_SQL = (f"SELECT submission_id, {IS_VALID_SQL} AS is_valid, {F
                           f"FROM ({CHECKED_SUBMISSIONS_SQL})")
 
 
-def stream_validate_submissions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Validate submissions arriving as files; valid and rejected rows go to separate exactly-once sinks.
+def validate_stream(spark: SparkSession, stream: DataFrame, work_dir: str) -> tuple[str, str]:
+    """Route a stream of submission rows to valid and rejected sinks under ``work_dir``, exactly once.
 
-    Returns the valid sink's rows once all available input is processed.
+    Returns the (valid, rejected) sink paths; progress is kept in ``work_dir/_checkpoint``.
     """
     from quire.streaming import sinks
 
-    work = work_dir or run_folder(spark, "stream_validate_submissions")
-    valid_sink, rejected_sink = f"{work}/valid", f"{work}/rejected"
+    valid_sink, rejected_sink = f"{work_dir}/valid", f"{work_dir}/rejected"
     rules = book_contract()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -148,6 +147,18 @@ def stream_validate_submissions(spark: SparkSession, tables_dir: str, work_dir:
         finally:
             annotated.unpersist()
 
+    sinks.run_until_caught_up(stream, handle, f"{work_dir}/_checkpoint")
+    return valid_sink, rejected_sink
+
+
+def stream_validate_submissions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Validate submissions arriving as files; valid and rejected rows go to separate exactly-once sinks.
+
+    Returns the valid sink's rows once all available input is processed.
+    """
+    from quire.streaming import sinks
+
+    work = work_dir or run_folder(spark, "stream_validate_submissions")
     stream = sinks.file_stream(spark, tables_dir, SUBMISSION_SCHEMA, name_glob=f"{SUBMISSIONS}.parquet")
-    sinks.run_until_caught_up(stream, handle, f"{work}/_checkpoint")
+    valid_sink, _ = validate_stream(spark, stream, work)
     return sinks.read_sink(spark, valid_sink, SUBMISSION_SCHEMA)

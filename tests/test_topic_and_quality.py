@@ -99,3 +99,32 @@ def test_topic_consumer_quarantines_and_restarts_without_new_rows(spark, tmp_pat
     assert got == {1: ("valid", 46), 2: ("malformed", None), 3: ("rejected", None)}
     messages.consume(spark, stored_messages(spark, topic_dir), work)
     assert messages.consumed_outcomes(spark, bronze, quarantine).count() == 3
+
+
+def test_stream_restart_after_partial_input_neither_loses_nor_repeats(spark, data_dir, tmp_path):
+    from quire.plans import intake
+    from quire.sources.tables import SUBMISSION_SCHEMA
+    from quire.streaming import sinks
+    subs = spark.read.schema(SUBMISSION_SCHEMA).parquet(f"{data_dir}/odd/book_submissions.parquet")
+    parts = subs.randomSplit([1.0, 1.0, 1.0], seed=5)
+    inbox, work = str(tmp_path / "inbox"), str(tmp_path / "work")
+    parts[0].write.mode("append").parquet(inbox)
+    intake.validate_stream(spark, sinks.file_stream(spark, inbox, SUBMISSION_SCHEMA), work)
+    for p in parts[1:]:
+        p.write.mode("append").parquet(inbox)
+    valid, rejected = intake.validate_stream(spark, sinks.file_stream(spark, inbox, SUBMISSION_SCHEMA), work)
+    got_valid = sinks.read_sink(spark, valid, SUBMISSION_SCHEMA)
+    got_rejected = spark.read.parquet(rejected)
+    assert got_valid.count() == intake.valid_submissions(spark, f"{data_dir}/odd").count()
+    assert got_rejected.count() == intake.rejected_submissions(spark, f"{data_dir}/odd").count()
+    assert got_valid.exceptAll(intake.valid_submissions(spark, f"{data_dir}/odd")).count() == 0
+
+
+def test_replayed_micro_batch_replaces_its_own_output(spark, tmp_path):
+    from quire.streaming import sinks
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    sink = str(tmp_path / "sink")
+    sinks.write_batch(df, sink, 0)
+    sinks.write_batch(df, sink, 0)
+    sinks.write_batch(df.limit(1), sink, 1)
+    assert spark.read.parquet(sink).count() == 3
