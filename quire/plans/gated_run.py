@@ -20,6 +20,7 @@ from quire.plans.books import SILVER_SQL, VALID_SUBMISSIONS_SQL
 from quire.plans.lakehouse import refresh_layers
 from quire.session import run_folder
 from quire.sources import layers
+from quire.sources.tables import SUBMISSION_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +35,12 @@ def run_pipeline(spark: SparkSession, tables_dir: str, work_dir: str, audit_path
     state: dict = {}
 
     def ingestion(out: dict) -> None:
-        outcome = intake.ingest_submissions(spark, tables_dir, f"{work_dir}/ingest")
-        out["row_count"] = layers.read_layer(spark, f"{work_dir}/ingest/valid").count()
-        state["valid_path"] = f"{work_dir}/ingest/valid"
-        del outcome
+        intake.ingest_submissions(spark, tables_dir, f"{work_dir}/ingest")
+        state["valid"] = intake.routed_rows(spark, f"{work_dir}/ingest", "valid").select(*SUBMISSION_COLUMNS)
+        out["row_count"] = state["valid"].count()
 
     def lakehouse(out: dict) -> None:
-        built = refresh_layers(spark, layers.read_layer(spark, state["valid_path"]), f"{work_dir}/layers")
+        built = refresh_layers(spark, state["valid"], f"{work_dir}/layers")
         state["layers"] = built
         out["row_count"] = built.silver_rows
 

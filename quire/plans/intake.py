@@ -88,22 +88,29 @@ def ingest_submissions(spark: SparkSession, tables_dir: str, work_dir: str | Non
                        publish_fmt: str = "text") -> DataFrame:
     """Check the source, write valid and rejected tables, publish valid rows, report each row.
 
-    Outputs go under ``work_dir`` (a fresh shared folder by default):
-    ``valid/``, ``rejected/`` and ``messages/``.
+    The source is read and validated once: annotated rows are written to one
+    table partitioned by ``route``, whose ``route=valid`` and
+    ``route=rejected`` folders are the valid and rejected tables (see
+    ``routed_rows``).  Publishing and the per-row report
+    read the stored table, not the source.  Outputs go under ``work_dir``
+    (a fresh shared folder by default): ``routed/`` and ``messages/``.
     """
     work = work_dir or run_folder(spark, "ingest_submissions")
     source = require_source(spark, table_path(tables_dir, SUBMISSIONS), CONTRACT_FIELDS)
     source = source.select(*[F.col(f.name).cast(f.dataType) for f in SUBMISSION_SCHEMA.fields])
-    rules = book_contract()
-    annotated = ct.annotate(source, rules)
-    valid = annotated.where(F.size("failed_fields") == 0).select(*SUBMISSION_COLUMNS)
-    valid.write.mode("overwrite").parquet(f"{work}/valid")
-    (annotated.where(F.size("failed_fields") > 0).select(*SUBMISSION_COLUMNS, "failed_fields", "error")
-     .write.mode("overwrite").parquet(f"{work}/rejected"))
-    stored_valid = spark.read.parquet(f"{work}/valid")
+    annotated = ct.annotate(source, book_contract())
+    route = F.when(F.size("failed_fields") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+    (annotated.select(*SUBMISSION_COLUMNS, "failed_fields", "error", route.alias("route"))
+     .write.mode("overwrite").partitionBy("route").parquet(f"{work}/routed"))
+    stored_valid = routed_rows(spark, work, "valid").select(*SUBMISSION_COLUMNS)
     publish_valid_rows(spark, stored_valid, f"{work}/messages", publish_fmt)
-    return annotated.select("submission_id", (F.size("failed_fields") == 0).alias("is_valid"), "failed_fields")
+    routed = spark.read.parquet(f"{work}/routed")
+    return routed.select("submission_id", (F.col("route") == "valid").alias("is_valid"), "failed_fields")
+
 
+def routed_rows(spark: SparkSession, work_dir: str, route: str) -> DataFrame:
+    """Rows ``ingest_submissions`` routed to ``route`` ('valid' or 'rejected'); the filter prunes to one folder."""
+    return spark.read.parquet(f"{work_dir}/routed").where(F.col("route") == route).drop("route")
 
 # Expected-result SQL (DuckDB) for the intake results, over the input tables as views.
 
