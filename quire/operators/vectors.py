@@ -155,6 +155,11 @@ def knn(candidates: DataFrame, queries: DataFrame, qid: str, q_emb: str, id_cols
     schema = T.StructType([T.StructField(c, id_types[c]) for c in ids]
                           + [T.StructField("distance", T.DoubleType()), T.StructField("qid", q_type)])
     total = queries.count()
+    out_schema = T.StructType([T.StructField(qid, q_type), T.StructField("rank", T.IntegerType())]
+                              + [T.StructField(c, id_types[c]) for c in ids]
+                              + [T.StructField("distance", T.DoubleType())])
+    if total == 0:
+        return candidates.sparkSession.createDataFrame([], out_schema)
     parts = []
     for start in range(0, total, QUERY_BLOCK):
         block = (queries.select(qid, q_emb).orderBy(qid).offset(start).limit(QUERY_BLOCK).collect())
@@ -213,6 +218,11 @@ def approx_knn(vecs: DataFrame, id_col: str, emb_col: str, k: int, n_probe: int
     from pyspark.ml.functions import array_to_vector
 
     n = vecs.count()
+    if n < 2:
+        id_type = {f.name: f.dataType for f in vecs.schema.fields}[id_col]
+        return vecs.sparkSession.createDataFrame([], T.StructType([
+            T.StructField(id_col, id_type), T.StructField("rank", T.IntegerType()),
+            T.StructField("neighbor_id", id_type), T.StructField("distance", T.DoubleType())]))
     lists = max(1, int(round(n ** 0.5)))
     probes = n_probe or max(1, min(lists, int(np.ceil(lists * PROBE_SHARE))))
     feats = vecs.select(id_col, emb_col, array_to_vector(emb_col).alias("features"))

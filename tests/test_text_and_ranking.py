@@ -123,3 +123,10 @@ def test_ordinals_number_rows_in_order_across_partitions(spark):
     got = ordinals(df, ["category", "language"]).collect()
     want = sorted(set(rows))
     assert sorted((r.ordinal, r.category, r.language) for r in got) == [(i, c, l) for i, (c, l) in enumerate(want)]
+
+
+def test_knn_with_no_queries_or_single_vector_is_empty(spark):
+    cdf = spark.createDataFrame([(1, [0.0, 1.0])], "id long, emb array<float>")
+    qdf = spark.createDataFrame([], "q long, qe array<float>")
+    assert vectors.knn(cdf, qdf, "q", "qe", ["id"], "emb", 3).count() == 0
+    assert vectors.approx_knn(cdf, "id", "emb", 3).count() == 0
