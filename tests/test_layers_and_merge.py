@@ -77,3 +77,28 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     marker = csv_files.write_csv(df, str(tmp_path / "csv"))
     back = csv_files.read_csv(spark, str(tmp_path / "csv"), df.schema, marker)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_merging_twice_equals_merging_once(spark):
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (None, "n", "z")], "book_id long, title string, lang string")
+    source = spark.createDataFrame([(2, "B", None), (3, "C", "w"), (None, "m", "v")], "book_id long, title string, lang string")
+    once = merge.upsert(target, source, "book_id")
+    once = spark.createDataFrame(once.collect(), once.schema)
+    twice = merge.upsert(once, source.where(F.col("book_id").isNotNull()), "book_id")
+    key = lambda r: str(r)
+    assert sorted(map(tuple, twice.collect()), key=key) == sorted(map(tuple, once.collect()), key=key)
+
+
+def test_gold_does_not_depend_on_partitioning(spark, data_dir):
+    from quire.plans import lakehouse
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            subs = lakehouse.valid_rows(spark, f"{data_dir}/odd").repartition(int(n) + 2)
+            gold = lakehouse.gold_from_silver(lakehouse.silver_from_bronze(lakehouse.bronze_from_valid(subs)))
+            results.append(sorted(map(tuple, gold.collect()), key=str))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
