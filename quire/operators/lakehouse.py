@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +60,6 @@ def sorted_head(df: DataFrame, order: Sequence[str], n: int, rank_col: str = "ra
     """First ``n`` rows in ``order`` with a 1-based rank (a bounded top-n, not a global sort)."""
     top = df.orderBy(*order).limit(n)
     # The window runs over at most n rows that the limit already gathered.
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank_col), *df.columns)
 
 
@@ -86,8 +85,6 @@ def ordinals(df: DataFrame, order: Sequence[str], name: str = "ordinal") -> Data
     one count per partition (a list the size of the partition count, the only
     thing that reaches the driver).  ``order`` must identify a row.
     """
-    from pyspark.sql import Window
-
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     sizes = sorted(tuple(r) for r in sorted_df.groupBy("_part").count().collect())
     offsets, total = [], 0

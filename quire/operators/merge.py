@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.session import broadcast_if_small
-from quire.sources.layers import _lossless
+from quire.sources.layers import lossless
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def conform(batch: DataFrame, schema: T.StructType, stamp_column: str | None = N
             cols.append(F.lit(at).cast(f.dataType).alias(f.name))
         elif f.name not in types:
             raise ConformError(f"batch lacks column {f.name}")
-        elif not _lossless(types[f.name], f.dataType):
+        elif not lossless(types[f.name], f.dataType):
             raise ConformError(f"column {f.name}: {types[f.name].simpleString()} cannot become "
                                f"{f.dataType.simpleString()} without loss")
         else:

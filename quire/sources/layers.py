@@ -39,7 +39,8 @@ _LOSSLESS = {
 }
 
 
-def _lossless(src: T.DataType, dst: T.DataType) -> bool:
+def lossless(src: T.DataType, dst: T.DataType) -> bool:
+    """True when every value of type ``src`` can be stored as ``dst`` unchanged."""
     return src == dst or (src.simpleString(), dst.simpleString()) in _LOSSLESS or isinstance(src, T.NullType)
 
 
@@ -58,7 +59,7 @@ def fit_to_table(batch: DataFrame, table_schema: T.StructType) -> DataFrame:
     lossy = [
         f"{f.name} ({batch_types[f.name].simpleString()} -> {f.dataType.simpleString()})"
         for f in table_schema.fields
-        if f.name in batch_types and not _lossless(batch_types[f.name], f.dataType)
+        if f.name in batch_types and not lossless(batch_types[f.name], f.dataType)
     ]
     if lossy:
         raise SchemaMismatchError(f"batch types cannot be stored without loss: {', '.join(lossy)}")

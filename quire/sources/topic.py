@@ -37,4 +37,4 @@ def publish(messages: DataFrame, target: str, fmt: str = "text", kafka_options:
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """Messages written offline, one ``value`` string each."""
-    return spark.read.text(target).withColumnRenamed("value", "value")
+    return spark.read.text(target)
