@@ -28,6 +28,7 @@ JOBS = {
     "bronze_ingestion_stamp": intake.bronze_ingestion_stamp,
     "publish_valid_submissions": intake.publish_valid_submissions,
     "ingest_submissions": intake.ingest_submissions,
+    "publisher_rejection_rates": intake.publisher_rejection_rates,
     "stream_validate_submissions": intake.stream_validate_submissions,
     # lakehouse
     "refresh_lakehouse_layers": lakehouse.refresh_lakehouse_layers,

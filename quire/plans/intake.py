@@ -166,3 +166,24 @@ def stream_validate_submissions(spark: SparkSession, tables_dir: str, work_dir:
     stream = sinks.file_stream(spark, tables_dir, SUBMISSION_SCHEMA, name_glob=f"{SUBMISSIONS}.parquet")
     valid_sink, _ = validate_stream(spark, stream, work)
     return sinks.read_sink(spark, valid_sink, SUBMISSION_SCHEMA)
+
+
+def publisher_rejection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publisher (exact name; null is its own group): total, valid and rejected rows and the rejection rate.
+
+    One hash aggregation with map-side partial counts, so a publisher sending
+    a large share of all rows is pre-combined in every task.
+    """
+    rules = book_contract()
+    coded = ct.with_codes(read_submissions(spark, tables_dir), rules)
+    ok = rules.all_pass()
+    return (coded.groupBy("publisher_name").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_if(ok).alias("valid_rows"), F.count_if(~ok).alias("rejected_rows"))
+        .withColumn("rejection_rate", F.col("rejected_rows") / F.col("total_rows")))
+
+
+# Expected-result SQL (DuckDB): rejection rates per publisher.
+PUBLISHER_REJECTION_RATES_SQL = (
+    f"SELECT publisher_name, count(*) AS total_rows, count_if({IS_VALID_SQL}) AS valid_rows, "
+    f"count_if(NOT ({IS_VALID_SQL})) AS rejected_rows, count_if(NOT ({IS_VALID_SQL})) / count(*) AS rejection_rate "
+    f"FROM ({CHECKED_SUBMISSIONS_SQL}) GROUP BY publisher_name")
