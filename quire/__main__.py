@@ -37,6 +37,7 @@ JOBS = {
     "dedup_identical_rows": lakehouse.dedup_identical_rows,
     "dedup_by_isbn": lakehouse.dedup_by_isbn,
     "isbn_conflicts": lakehouse.isbn_conflicts,
+    "isbn_shape_profile": lakehouse.isbn_shape_profile,
     "sorted_gold_report": lakehouse.sorted_gold_report,
     "book_lookup": lakehouse.book_lookup,
     "overwrite_layer": lakehouse.overwrite_layer,

@@ -14,7 +14,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.dates import strict_date
@@ -214,3 +214,41 @@ SELECT (SELECT count(*) FROM ({VALID_SUBMISSIONS_SQL})) AS bronze_rows,
        (SELECT count(*) FROM ({GOLD_SQL})) AS gold_rows,
        true AS consistent
 """
+
+
+# ISBN shapes, checked in this order: white space only, surrounding white space, hyphenated,
+# 13 digits, 10 characters (9 digits then a digit or X), anything else.  \z anchors at the very end.
+ISBN_SHAPES = [
+    ("blank", r"^\s+\z"),
+    ("padded", r"^\s|\s\z"),
+    ("hyphenated", r"-"),
+    ("isbn13", r"^[0-9]{13}\z"),
+    ("isbn10", r"^[0-9]{9}[0-9Xx]\z"),
+]
+
+
+def isbn_shape(isbn: Column) -> Column:
+    shape = F.when(F.lit(False), F.lit(None))
+    for name, pattern in ISBN_SHAPES:
+        shape = shape.when(isbn.rlike(pattern), F.lit(name))
+    return shape.otherwise(F.lit("other"))
+
+
+def isbn_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid submissions per ISBN shape: the contract accepts any non-empty ISBN, and ISBN
+    deduplication compares exact text, so padded, hyphenated and 10-digit forms of one book stay apart."""
+    return (valid_rows(spark, tables_dir).groupBy(isbn_shape(F.col("isbn")).alias("shape"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("isbn").alias("distinct_isbns")))
+
+
+# Expected-result SQL (DuckDB): ISBN shapes of the valid submissions.
+ISBN_SHAPES_SQL = f"""
+SELECT CASE WHEN regexp_matches(isbn, '^\\s+$') THEN 'blank'
+            WHEN regexp_matches(isbn, '^\\s|\\s$') THEN 'padded'
+            WHEN regexp_matches(isbn, '-') THEN 'hyphenated'
+            WHEN regexp_matches(isbn, '^[0-9]{{13}}$') THEN 'isbn13'
+            WHEN regexp_matches(isbn, '^[0-9]{{9}}[0-9Xx]$') THEN 'isbn10'
+            ELSE 'other' END AS shape,
+       count(*) AS rows, count(DISTINCT isbn) AS distinct_isbns
+FROM ({VALID_SUBMISSIONS_SQL}) GROUP BY 1
+"""
