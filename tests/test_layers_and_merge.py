@@ -102,3 +102,14 @@ def test_gold_does_not_depend_on_partitioning(spark, data_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_refresh_fails_before_publishing_gold_when_bronze_is_empty(spark, data_dir, tmp_path):
+    import os
+
+    from quire.operators.lakehouse import LayerCountError
+    from quire.plans import lakehouse
+    empty = lakehouse.valid_rows(spark, f"{data_dir}/sf0.001").where(F.lit(False))
+    with pytest.raises(LayerCountError):
+        lakehouse.refresh_layers(spark, empty, str(tmp_path / "layers"))
+    assert not os.path.exists(tmp_path / "layers" / "gold")
