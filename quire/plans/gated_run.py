@@ -58,7 +58,8 @@ def run_pipeline(spark: SparkSession, tables_dir: str, work_dir: str, audit_path
 
     def retrieval(out: dict) -> None:
         q.require_passed(spark, f"{work_dir}/verdict")
-        answers = library_search.answer_library_questions(spark, tables_dir)
+        answers = library_search.answers_from_gold(layers.read_layer(spark, state["layers"].gold_path),
+                                                   library_search.questions(spark, tables_dir))
         answers.write.mode("overwrite").json(f"{work_dir}/answers")
         out["row_count"] = spark.read.json(f"{work_dir}/answers").count()
 

@@ -59,7 +59,12 @@ def chunk_documents(docs: DataFrame, size: int = 15, overlap: int = 5) -> DataFr
 
 def gold_chunks(spark: SparkSession, tables_dir: str, template: str = LONG_TEMPLATE, size: int = 15,
                 overlap: int = 5) -> DataFrame:
-    docs = require_rows(cut_lineage(render_documents(gold_table(spark, tables_dir), template)))
+    return chunks_of_gold(gold_table(spark, tables_dir), template, size, overlap)
+
+
+def chunks_of_gold(gold: DataFrame, template: str = LONG_TEMPLATE, size: int = 15, overlap: int = 5) -> DataFrame:
+    """Documents and chunks of a given Gold table (fails when it is empty)."""
+    docs = require_rows(cut_lineage(render_documents(gold, template)))
     return cut_lineage(chunk_documents(docs, size, overlap))
 
 
@@ -169,7 +174,12 @@ def rerank_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def answer_library_questions(spark: SparkSession, tables_dir: str, scorer_factory=None) -> DataFrame:
     """Hybrid retrieval with reranking; the reranked best chunk gives a cited templated answer."""
-    chunks, qs = gold_chunks(spark, tables_dir), questions(spark, tables_dir)
+    return answers_from_gold(gold_table(spark, tables_dir), questions(spark, tables_dir), scorer_factory)
+
+
+def answers_from_gold(gold: DataFrame, qs: DataFrame, scorer_factory=None) -> DataFrame:
+    """Cited answers to the questions in ``qs`` from a given Gold table (e.g. the one a run just built)."""
+    chunks = chunks_of_gold(gold)
     best = reranked_candidates(chunks, qs, scorer_factory).where(F.col("rerank_rank") == 1)
     return top1_answers(best, qs, chunks)
 
