@@ -247,7 +247,8 @@ FROM search_questions s LEFT JOIN h ON h.question_id = s.question_id AND h.rank
 """
 
 
-def _hybrid_answers_sql() -> str:
+def _fused_hits_sql() -> str:
+    """DuckDB: dense and keyword top five per question over the Gold chunks, fused by reciprocal rank."""
     dense = f"""
 WITH cv AS ({hashed_vectors_sql(f"SELECT chunk_id, text FROM ({GOLD_CHUNKS_SQL})", "chunk_id")}),
 qv AS ({hashed_vectors_sql("SELECT question_id, coalesce(question, '') AS text FROM search_questions", "question_id")}),
@@ -256,21 +257,45 @@ SELECT question_id, CAST(row_number() OVER (PARTITION BY question_id ORDER BY ro
        chunk_id
 FROM p QUALIFY rank <= {K}
 """
-    fused = rrf_sql(dense, KEYWORD_HITS_SQL, "question_id", "chunk_id")
+    return rrf_sql(dense, KEYWORD_HITS_SQL, "question_id", "chunk_id")
+
+
+def _answers_sql(best_sql: str) -> str:
+    """DuckDB: templated answers from ``best_sql(question_id, chunk_id)``, one row per question."""
     return f"""
-WITH f AS ({fused}), c AS ({GOLD_CHUNKS_SQL})
+WITH f AS ({best_sql}), c AS ({GOLD_CHUNKS_SQL})
 SELECT s.question_id, s.question,
        'Based on the retrieved passage, the library holds ' || CAST(c.number_of_books AS VARCHAR) || ' books in the '
          || c.category || ' category, mostly in ' || c.language || '.' AS answer,
        '[Source: ' || c.doc_id || ' | Category=' || c.category || ', Language=' || c.language || ']' AS citation,
        c.text AS retrieved_passage
-FROM search_questions s LEFT JOIN f ON f.question_id = s.question_id AND f.fused_rank = 1
+FROM search_questions s LEFT JOIN f ON f.question_id = s.question_id
 LEFT JOIN c ON c.chunk_id = f.chunk_id
 """
 
 
-# Expected-result SQL (DuckDB): hybrid top-1 answers over the Gold chunks (dense and keyword, fused).
-HYBRID_ANSWERS_SQL = _hybrid_answers_sql()
+def _reranked_sql() -> str:
+    word = VISIBLE_CHAR_SQL + "+"
+    return f"""
+WITH f AS ({_fused_hits_sql()}), c AS ({GOLD_CHUNKS_SQL}),
+q AS (SELECT question_id, coalesce(question, '') AS qt FROM search_questions),
+s AS (SELECT f.question_id, f.fused_rank, f.chunk_id, f.score AS fused_score,
+             list_distinct(regexp_extract_all(lower(q.qt), '{word}')) AS qw,
+             list_distinct(regexp_extract_all(lower(c.text), '{word}')) AS dw
+      FROM f JOIN c USING (chunk_id) JOIN q USING (question_id)),
+r AS (SELECT *, CASE WHEN len(qw) * len(dw) > 0 THEN len(list_intersect(qw, dw)) / sqrt(len(qw) * len(dw))
+                     ELSE 0.0 END AS rerank_score FROM s)
+SELECT question_id,
+       CAST(row_number() OVER (PARTITION BY question_id ORDER BY round(rerank_score, 9) DESC, fused_rank) AS INTEGER)
+         AS rerank_rank, fused_rank, chunk_id, fused_score, rerank_score
+FROM r
+"""
+
+
+# Expected-result SQL (DuckDB): hybrid answers over the Gold chunks, without and with reranking.
+HYBRID_ANSWERS_SQL = _answers_sql(f"SELECT question_id, chunk_id FROM ({_fused_hits_sql()}) WHERE fused_rank = 1")
+RERANKED_SQL = _reranked_sql()
+RERANKED_ANSWERS_SQL = _answers_sql(f"SELECT question_id, chunk_id FROM ({RERANKED_SQL}) WHERE rerank_rank = 1")
 
 
 def _short_chunks_sql() -> str:
