@@ -27,7 +27,7 @@ QUERY_BLOCK = 20_000
 ROWS_PER_BLOCK = 4096
 
 
-def _hash_texts(texts: pd.Series, dims: int) -> pd.Series:
+def hash_texts(texts: pd.Series, dims: int) -> pd.Series:
     """Unit-length hashed bags of lower-cased words for a batch of texts (numpy per batch)."""
     out = np.zeros((len(texts), dims), dtype=np.float64)
     cache: dict[str, int] = {}
@@ -57,7 +57,7 @@ def hashed_vector(text: Column, dims: int = DIMS) -> Column:
     """
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(texts: pd.Series) -> pd.Series:
-        return _hash_texts(texts, dims)
+        return hash_texts(texts, dims)
 
     return encode(text)
 
