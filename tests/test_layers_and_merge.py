@@ -113,3 +113,36 @@ def test_refresh_fails_before_publishing_gold_when_bronze_is_empty(spark, data_d
     with pytest.raises(LayerCountError):
         lakehouse.refresh_layers(spark, empty, str(tmp_path / "layers"))
     assert not os.path.exists(tmp_path / "layers" / "gold")
+
+
+def test_replay_on_real_tables_equals_pandas_day_by_day(spark, data_dir):
+    import pandas as pd
+
+    from quire.plans import corrections, lakehouse
+    from quire.plans.books import SILVER_COLUMNS
+    d = f"{data_dir}/sf0.001"
+    got = corrections.replay_update_batches(spark, d).drop("ingestion_time").toPandas()
+    silver = lakehouse.silver_from_bronze(lakehouse.bronze_from_valid(lakehouse.valid_rows(spark, d))) \
+        .drop("ingestion_time").toPandas()
+    ups = corrections.read_updates(spark, d).toPandas()
+    ups["day"] = pd.to_datetime(ups["changed_at"], utc=True).dt.date
+    cols = [c for c in SILVER_COLUMNS if c != "ingestion_time"]
+    cur = silver[cols].copy()
+    for day in sorted(ups["day"].unique()):
+        batch = ups[ups["day"] == day][cols]
+        keyed = batch[batch["book_id"].notna()]
+        counts = keyed["book_id"].value_counts()
+        if any(k in set(cur["book_id"].dropna()) for k in counts[counts >= 2].index):
+            continue
+        rows = []
+        src = {k: g.iloc[0] for k, g in keyed.groupby("book_id")}
+        for _, r in cur.iterrows():
+            rows.append(src[r["book_id"]] if pd.notna(r["book_id"]) and r["book_id"] in src else r)
+        present = set(cur["book_id"].dropna())
+        rows += [r for _, r in batch.iterrows() if pd.isna(r["book_id"]) or r["book_id"] not in present]
+        cur = pd.DataFrame(rows, columns=cols).reset_index(drop=True)
+
+    def canon(df):
+        return sorted(tuple(None if pd.isna(v) else (str(v) if not isinstance(v, (int, float)) else float(v))
+                            for v in row) for row in df[cols].itertuples(index=False))
+    assert canon(got) == canon(cur)
