@@ -146,3 +146,29 @@ def test_replay_on_real_tables_equals_pandas_day_by_day(spark, data_dir):
         return sorted(tuple(None if pd.isna(v) else (str(v) if not isinstance(v, (int, float)) else float(v))
                             for v in row) for row in df[cols].itertuples(index=False))
     assert canon(got) == canon(cur)
+
+
+def test_upsert_on_real_tables_equals_pandas_merge(spark, data_dir):
+    import pandas as pd
+
+    from quire.plans import corrections, lakehouse
+    from quire.plans.books import SILVER_COLUMNS
+    d = f"{data_dir}/sf0.001"
+    cols = [c for c in SILVER_COLUMNS if c != "ingestion_time"]
+    got = corrections.upsert_book_changes(spark, d).select(*cols).toPandas()
+    silver = lakehouse.silver_from_bronze(lakehouse.bronze_from_valid(lakehouse.valid_rows(spark, d))) \
+        .select(*cols).toPandas()
+    ups = corrections.read_updates(spark, d).toPandas()
+    keyed = ups[ups["book_id"].notna()].sort_values(["changed_at", "change_id"]).groupby("book_id").tail(1)
+    src = {r["book_id"]: r for _, r in keyed.iterrows()}
+    rows = [src[r["book_id"]][cols] if pd.notna(r["book_id"]) and r["book_id"] in src else r
+            for _, r in silver.iterrows()]
+    present = set(silver["book_id"].dropna())
+    rows += [r[cols] for _, r in keyed.iterrows() if r["book_id"] not in present]
+    rows += [r[cols] for _, r in ups[ups["book_id"].isna()].iterrows()]
+    want = pd.DataFrame(rows, columns=cols)
+
+    def canon(df):
+        return sorted(tuple(None if pd.isna(v) else (str(v) if not isinstance(v, (int, float)) else float(v))
+                            for v in row) for row in df[cols].itertuples(index=False))
+    assert canon(got) == canon(want)
