@@ -172,3 +172,19 @@ def test_upsert_on_real_tables_equals_pandas_merge(spark, data_dir):
         return sorted(tuple(None if pd.isna(v) else (str(v) if not isinstance(v, (int, float)) else float(v))
                             for v in row) for row in df[cols].itertuples(index=False))
     assert canon(got) == canon(want)
+
+
+def test_stamped_layers_hold_the_valid_rows_with_one_instant(spark, data_dir):
+    import datetime as dt
+
+    from quire.plans import intake, lakehouse
+    from quire.sources.tables import SUBMISSION_COLUMNS
+    d = f"{data_dir}/odd"
+    start = dt.datetime.now(dt.timezone.utc)
+    valid = intake.valid_submissions(spark, d)
+    for job in (intake.bronze_ingestion_stamp, lakehouse.append_bronze_checked):
+        out = job(spark, d)
+        assert out.select(*SUBMISSION_COLUMNS).exceptAll(valid).count() == 0
+        assert valid.exceptAll(out.select(*SUBMISSION_COLUMNS)).count() == 0
+        stamps = out.select("ingestion_time").distinct().collect()
+        assert len(stamps) == 1 and stamps[0][0] >= start.replace(tzinfo=None) - dt.timedelta(seconds=1)
