@@ -128,3 +128,23 @@ def test_replayed_micro_batch_replaces_its_own_output(spark, tmp_path):
     sinks.write_batch(df, sink, 0)
     sinks.write_batch(df.limit(1), sink, 1)
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_published_messages_parse_back_to_the_valid_rows(spark, data_dir):
+    from quire.plans import corrections, intake
+    from quire.plans.books import CONTRACT_FIELDS, SILVER_COLUMNS
+    d = f"{data_dir}/odd"
+    msgs = intake.publish_valid_submissions(spark, d)
+    schema = ", ".join(f"{c} {'bigint' if c == 'book_id' else 'int' if c == 'publication_year' else 'string'}"
+                       for c in CONTRACT_FIELDS)
+    parsed = msgs.select(F.from_json("value", schema).alias("m")).select("m.*")
+    valid = intake.valid_submissions(spark, d).select(*CONTRACT_FIELDS)
+    assert parsed.count() == valid.count()
+    assert parsed.exceptAll(valid).count() == 0 and valid.exceptAll(parsed).count() == 0
+    # Every object carries all ten fields, none omitted.
+    keys = msgs.select(F.json_object_keys("value").alias("k")).collect()
+    assert all(sorted(r.k) == sorted(CONTRACT_FIELDS) for r in keys)
+    conformed = corrections.conform_update_batch(spark, d)
+    raw = corrections.read_updates(spark, d).select(*[c for c in SILVER_COLUMNS if c != "ingestion_time"])
+    assert conformed.drop("ingestion_time").exceptAll(raw).count() == 0
+    assert conformed.select("ingestion_time").distinct().count() == 1
