@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quire.llm import sequence_packing, source_mixing, stratified_shards
+from quire.llm import (
+    exact_dedup, language_id, license_scan, multi_index, sequence_packing, source_mixing, stratified_shards, warc_archive,
+)
 from quire.sources.tables import read_table
 
 
+def deduplicate_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which row of ``documents`` stays for every text."""
+    return exact_dedup.find_copies(read_table(spark, tables_dir, "documents")).drop("raw_hash")
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all ``documents``."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight shards of ``documents`` with equal row counts and the same mixture of sources."""
     return stratified_shards.assign_shards(read_table(spark, tables_dir, "documents"))
 
 
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the WARC archives written from ``pages`` hold."""
+    return warc_archive.archive_pages(read_table(spark, tables_dir, "pages"))
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mixture takes from each row of ``documents``."""
     return source_mixing.plan_mixture(read_table(spark, tables_dir, "documents")).drop("tie")
@@ -21,3 +39,13 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens packed from all ``documents``."""
     return sequence_packing.pack_sequences(read_table(spark, tables_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every row of ``documents``, learned from three quarters of them."""
+    return language_id.label_languages(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest ``embeddings`` of every twentieth vector."""
+    return multi_index.search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
