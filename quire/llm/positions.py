@@ -1,8 +1,8 @@
 """Ranks and running totals over large groups, without passing a group through one task.
 
-Rows are ordered by a hash-random 64-bit key.  The key's leading bits name a cell; cells hold a few thousand rows
+Rows are ordered by a hash-random 64-bit key.  The key's leading bits name a cell; cells hold about a thousand rows
 each, however large the group.  Totals per cell are summed in cell order, and each row adds what precedes it in
-its own cell.  Only the table of cell totals (one row per few thousand rows) is ordered as a whole.
+its own cell.  Only the table of cell totals (one row per thousand rows) is ordered as a whole.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CELL = 4096
+ROWS_PER_CELL = 1024
 
 
 def cell_bits(rows: int) -> int:
