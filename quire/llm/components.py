@@ -1,0 +1,32 @@
+"""Connected components of an edge table by alternating large and small stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quire.session import cut_lineage
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); a component is named by its smallest node.
+
+    Each round hangs every node's neighbours on the smallest of them, first the larger neighbours, then the
+    smaller ones, until nothing moves.  Rounds grow with the logarithm of the longest path.
+    """
+    pairs = cut_lineage(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        state = pairs.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b") % 1_000_003).alias("s")).first()
+        if state == before:
+            break
+        before = state
+        both = pairs.union(pairs.select("b", "a"))
+        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        pairs = cut_lineage(small.select("e.*").where("a != b").distinct())
+    tops = pairs.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(
+        tops.join(pairs.select(F.col("a").alias("node")), "node", "left_anti"))

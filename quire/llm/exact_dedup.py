@@ -13,6 +13,7 @@ STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 PRINT = "doc_id long, digest string, raw_hash long, file string"
 
@@ -87,12 +88,14 @@ def find_copies(docs: DataFrame, digest=None) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text, all columns unchanged."""
-    kept = find_copies(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), F.col("raw_hash").alias("_hash"), "text_sha256").count()
-    kept = cut_lineage(kept)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    repeated = (kept.groupBy("_id", "text_sha256").agg(F.sum("count").alias("rows"), F.min("_hash").alias("_hash"))
-                .where("rows > 1"))
+    kept = cut_lineage(find_copies(docs).where("kept").groupBy("doc_id", "raw_hash", "text_sha256").count()
+                       .select(F.col("doc_id").alias("id"), F.col("raw_hash").alias("hash"), "text_sha256", "count"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("text").alias("raw_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("raw_hash") == F.col("hash"))
+    repeated = kept.groupBy("id", "text_sha256").agg(F.sum("count").alias("rows"), F.min("hash").alias("hash")).where("rows > 1")
     if repeated.isEmpty():
-        return docs.join(kept, same, "left_semi")
-    once = docs.join(kept.join(repeated.select("_id", "text_sha256"), ["_id", "text_sha256"], "left_anti"), same, "left_semi")
-    return once.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+        return rows.join(kept, same, "left_semi").select("doc.*")
+    again = F.col("id").eqNullSafe(F.col("other_id")) & (F.col("text_sha256") == F.col("other_sha"))
+    once = kept.join(repeated.select(F.col("id").alias("other_id"), F.col("text_sha256").alias("other_sha")), again, "left_anti")
+    return (rows.join(once, same, "left_semi")
+            .union(rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "raw_hash"])).select("doc.*"))

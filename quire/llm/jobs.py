@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (
-    exact_dedup, language_id, license_scan, multi_index, sequence_packing, source_mixing, stratified_shards, warc_archive,
+    exact_dedup, language_id, license_scan, multi_index, near_duplicates, repeated_passages, sequence_packing,
+    source_mixing, stratified_shards, warc_archive,
 )
 from quire.sources.tables import read_table
 
@@ -36,11 +37,21 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_mixing.plan_mixture(read_table(spark, tables_dir, "documents")).drop("tie")
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each row of ``documents`` without passages of 35 words or more that stand elsewhere too."""
+    return repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens packed from all ``documents``."""
     return sequence_packing.pack_sequences(read_table(spark, tables_dir, "documents"))
 
 
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each row of ``documents`` belongs to."""
+    return near_duplicates.link_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every row of ``documents``, learned from three quarters of them."""
     return language_id.label_languages(read_table(spark, tables_dir, "documents"))

@@ -73,18 +73,18 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Keeps the columns of ``docs``; n_chars, where there is one, follows a cut text.  Rows without words are no part of
     a mixture measured in words and cost nothing, so they stay once.
     """
-    plan = (plan_mixture(docs, **options).select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"),
-                                                 F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-            .dropDuplicates(["_id", "_tie"]))
-    tie = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    copies = F.when(F.col("_size") == 0, 1).otherwise(F.ceil(F.col("_taken") / F.col("_size"))).cast("int")
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    words = F.array_join(F.slice(F.split(F.regexp_replace("text", "^" + SPACE, ""), SPACE), F.lit(1), left.cast("int")), " ")
-    mixed = (docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (tie == F.col("_tie")))
-             .where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-             .withColumn("_cut", (F.col("_size") > 0) & (left < F.col("_size")))
-             .withColumn("text", F.when(F.col("_cut"), words).otherwise(F.col("text"))))
+    plan = (plan_mixture(docs, **options).dropDuplicates(["doc_id", "tie"])
+            .select(F.col("doc_id").alias("id"), F.col("tie").alias("hash"), "size", "taken"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("tie"))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size"))).cast("int")
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.col("doc.text")
+    words = F.slice(F.split(F.regexp_replace(text, "^" + SPACE, ""), SPACE), F.lit(1), left.cast("int"))
+    mixed = (rows.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("tie") == F.col("hash"))).where(copies > 0)
+             .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+             .withColumn("cut", F.when((F.col("size") > 0) & (left < F.col("size")), F.array_join(words, " "))))
+    doc = F.col("doc").withField("text", F.coalesce("cut", text))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("_cut"), F.length("text")).otherwise(F.col("n_chars"))
-        mixed = mixed.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        n_chars = F.coalesce(F.length("cut").cast("long"), F.col("doc.n_chars").cast("long"))
+        doc = doc.withField("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return mixed.select(doc.alias("doc")).select("doc.*")
