@@ -48,8 +48,8 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near duplicates that each row of ``documents`` belongs to."""
-    return near_duplicates.link_near_duplicates(read_table(spark, tables_dir, "documents"))
+    """The group of near duplicates (shingles of three words, similarity 0.9) that each row of ``documents`` belongs to."""
+    return near_duplicates.link_near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=90)
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

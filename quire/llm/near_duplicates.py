@@ -1,10 +1,11 @@
 """Join near-duplicate texts by parity sketches of their word shingles.
 
-Two texts link when their sets of shingles have a Jaccard similarity of at least 9/10.  Sets of up to 9(D + 1) - 1
-shingles then differ in D at most.  Shingles are dealt by hash into D + 1 parts, so linked sets have a part in common:
-they meet under its exclusive-or hash.  Sets that met are compared by parity sketches, in which every shingle flips
-one bit: the number of unequal bits never exceeds the number of unequal shingles, so no link is lost.  What is left
-is verified on the full sets.
+Two texts link when their sets of shingles have a Jaccard similarity of at least ``percent``.  The sets then differ in
+at most D shingles, where D follows from their sizes.  Shingles are dealt by hash into D + k parts, so linked sets have k
+parts in common at least.  Every set offers its D + 1 parts with most shingles; of the common parts the fullest is
+among them on both sides, and linked sets meet under its exclusive-or hash.  Sets that met are compared by parity
+sketches, in which every shingle flips one bit: the number of unequal bits never exceeds the number of unequal
+shingles, so no link is lost.  What is left is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -19,42 +20,54 @@ from pyspark.sql import functions as F
 
 from quire.llm.components import components
 from quire.llm.tokens import slices
-from quire.llm.word_arrays import mix, run_hashes, word_hashes
+from quire.llm.word_arrays import from_planes, mix, planes, run_hashes, word_hashes
 from quire.session import cut_lineage
 
-WORDS = 3
-SMALLEST = 9  # smaller sets link only when equal
 BAND_BITS = 7
 KEYS_PER_BUCKET = 2_000_000
 MEMBERS_PER_TASK = 20_000
 BYTES_PER_TASK = 16 << 20
 SLICE_BYTES = 2 << 20
-KEY_BLOCK = 500_000
+KEY_BLOCK = 1_000_000
 
 
-def band_tops() -> np.ndarray:
-    """First size above each band; sizes in a band differ by a quarter or so."""
-    tops = [SMALLEST]
-    while len(tops) < 1 << BAND_BITS and tops[-1] < 1 << 40:
-        tops.append(max(tops[-1] + 9, tops[-1] * 5 // 4 // 9 * 9))
-    return np.array(tops[1:], np.int64)
+class Rule:
+    """What links two sets: runs of ``words`` words and a similarity of ``percent`` at least."""
 
+    def __init__(self, words: int, percent: int):
+        self.words, self.percent = words, percent
+        self.smallest = -(-percent // (100 - percent))  # smaller sets link only when equal
+        tops = [self.smallest]
+        while len(tops) < 1 << BAND_BITS and tops[-1] < 1 << 40:
+            tops.append(max(tops[-1] + self.smallest, tops[-1] * 3 // 2))
+        self.tops = np.array(tops[1:], np.int64)
 
-TOPS = band_tops()
+    def most_unequal(self, bands: np.ndarray) -> np.ndarray:
+        """D for a band: how far linked sets may differ when the smaller one lies in it."""
+        return (self.tops[bands] - 1) * (100 - self.percent) // self.percent
 
+    def bands_of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, band) for every band that can hold the smaller one of a linked pair, or the row itself."""
+        rows = np.flatnonzero(sizes >= self.smallest)
+        own = np.searchsorted(self.tops, sizes[rows], side="right")
+        partner = np.maximum(-(-sizes[rows] * self.percent // 100), self.smallest)
+        least = np.searchsorted(self.tops, partner, side="right")
+        n = own - least + 1
+        return np.repeat(rows, n), np.repeat(least, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """All distinct shingle hashes, sorted within each text, and the place of each text's first."""
     words, offsets = word_hashes(texts, lower=True)
     lengths = np.diff(offsets)
-    n = np.maximum(lengths - WORDS + 1, 0)
+    n = np.maximum(lengths - size + 1, 0)
     row = np.repeat(np.arange(len(n)), n)
-    code = run_hashes(words, WORDS)[offsets[:-1][row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)] if len(row) else np.empty(0, np.uint64)
-    for size in range(1, WORDS):
-        short = np.flatnonzero(lengths == size)
+    code = run_hashes(words, size)[offsets[:-1][row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)] if len(row) else np.empty(0, np.uint64)
+    for fewer in range(1, size):
+        short = np.flatnonzero(lengths == fewer)
         if len(short):
             row = np.concatenate([row, short])
-            code = np.concatenate([code, run_hashes(words, size)[offsets[:-1][short]] + np.uint64(size)])
+            code = np.concatenate([code, run_hashes(words, fewer)[offsets[:-1][short]] + np.uint64(fewer)])
     order = np.lexsort((code, row))
     row, code = row[order], code[order]
     new = np.ones(len(row), bool)
@@ -68,46 +81,50 @@ def set_ids(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def sketches(codes: np.ndarray, offsets: np.ndarray, rows: np.ndarray, bands: np.ndarray):
-    """For each asked (row, band): the exclusive-or hash and the 64 parity bits of every part, and where they start."""
-    parts = (TOPS[bands] - 1) // 9 + 1
+def sketches(rule: Rule, codes: np.ndarray, offsets: np.ndarray, rows: np.ndarray, bands: np.ndarray):
+    """For each asked (row, band): exclusive-or hash, size and 32 parity bits of every part, and where its parts start."""
+    unequal = rule.most_unequal(bands)
+    parts = unequal + 1 + unequal // 3
     begins = np.concatenate([[0], np.cumsum(parts)])
     n = offsets[rows + 1] - offsets[rows]
     owner = np.repeat(np.arange(len(rows)), n)
     code = codes[np.repeat(offsets[rows] - (np.cumsum(n) - n), n) + np.arange(len(owner))]
     slot = begins[owner] + ((code >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-    hashes, bits = np.zeros(begins[-1], np.uint64), np.zeros(begins[-1], np.uint64)
+    hashes, bits = np.zeros(begins[-1], np.uint64), np.zeros(begins[-1], np.uint32)
     if len(slot):
         pattern = mix(code)
         starts = np.flatnonzero(np.diff(slot, prepend=-1))
         hashes[slot[starts]] = np.bitwise_xor.reduceat(pattern, starts)
-        bits[slot[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (pattern & np.uint64(63)), starts)
-    return hashes, bits, begins
+        bits[slot[starts]] = np.bitwise_xor.reduceat(np.uint32(1) << (pattern & np.uint64(31)).astype(np.uint32), starts)
+    return hashes, np.bincount(slot, minlength=begins[-1]), bits, begins
 
 
-def bands_of(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, band) for every band that holds a size from 9/10 of the row's up to its own."""
-    rows = np.flatnonzero(sizes >= SMALLEST)
-    own = np.searchsorted(TOPS, sizes[rows], side="right")
-    least = np.searchsorted(TOPS, np.maximum(-(-sizes[rows] * 9 // 10), SMALLEST), side="right")
-    n = own - least + 1
-    return np.repeat(rows, n), np.repeat(least, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+def offered_parts(rule: Rule, codes, offsets, rows, bands) -> tuple[np.ndarray, np.ndarray]:
+    """The asked row and the key of each part that its set offers: the fullest, ties by hash."""
+    hashes, sizes, _, begins = sketches(rule, codes, offsets, rows, bands)
+    parts = np.diff(begins)
+    owner = np.repeat(np.arange(len(rows)), parts)
+    place = np.arange(len(hashes)) - begins[:-1][owner]
+    key = mix(hashes + mix(place.astype(np.uint64) + np.uint64(1))) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS)
+    order = np.lexsort((key, -sizes, owner))
+    chosen = order[np.arange(len(order)) - begins[:-1][owner] <= rule.most_unequal(bands)[owner]]
+    return owner[chosen], key[chosen] | bands[owner[chosen]].astype(np.uint64)
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, rule: Rule) -> DataFrame:
     """row, n_shingles and set_id of every text."""
     def sizes(batches):
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                codes, offsets = shingle_sets(rows.column("text"))
+                codes, offsets = shingle_sets(rows.column("text"), rule.words)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("row"), pa.array(np.diff(offsets)), pa.array(set_ids(codes, offsets))],
                                                  ["doc_id", "row", "n_shingles", "set_id"])
 
     return docs.mapInArrow(sizes, "doc_id long, row long, n_shingles long, set_id long")
 
 
-def shared_parts(docs: DataFrame, n_buckets: int) -> DataFrame:
-    """(part, set_id) for every part that two or more different sets have in common.
+def shared_parts(docs: DataFrame, rule: Rule, n_buckets: int) -> DataFrame:
+    """(part, set_id) for every part that two or more different sets offer.
 
     A task sends each set once, however many rows repeat it.
     """
@@ -115,19 +132,16 @@ def shared_parts(docs: DataFrame, n_buckets: int) -> DataFrame:
         seen, held, n = set(), ([], []), 0
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                codes, offsets = shingle_sets(rows.column("text"))
+                codes, offsets = shingle_sets(rows.column("text"), rule.words)
                 ids, sizes = set_ids(codes, offsets), np.diff(offsets)
                 for i, x in enumerate(ids.tolist()):
                     if x in seen:
                         sizes[i] = 0
                     seen.add(x)
-                row, band = bands_of(sizes)
-                hashes, _, begins = sketches(codes, offsets, row, band)
-                parts = np.diff(begins)
-                place = np.arange(len(hashes)) - np.repeat(begins[:-1], parts)
-                part = mix(hashes + mix(place.astype(np.uint64) + np.uint64(1))) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS)
-                held[0].append(part | np.repeat(band, parts).astype(np.uint64))
-                held[1].append(np.repeat(ids[row], parts))
+                row, band = rule.bands_of(sizes)
+                asked, part = offered_parts(rule, codes, offsets, row, band)
+                held[0].append(part)
+                held[1].append(ids[row[asked]])
                 n += len(part)
                 if n >= KEY_BLOCK:
                     yield block(*map(np.concatenate, held))
@@ -136,16 +150,21 @@ def shared_parts(docs: DataFrame, n_buckets: int) -> DataFrame:
             yield block(*map(np.concatenate, held))
 
     def block(part, ids):
-        bucket = (part >> np.uint64(BAND_BITS)) % np.uint64(n_buckets)
+        bucket = ((part >> np.uint64(BAND_BITS)) % np.uint64(n_buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        bucket = bucket[order].astype(np.int64)
-        edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array([part[order[a:b]].tobytes() for a, b in zip(edges, edges[1:])]),
-                                           pa.array([ids[order[a:b]].tobytes() for a, b in zip(edges, edges[1:])])], ["bucket", "parts", "ids"])
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+        out = []
+        for a, b in zip(edges, edges[1:]):
+            own = ids[order[a:b]]
+            starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            out.append((int(bucket[order[a]]), part[order[a:b]].tobytes(), own[starts].tobytes(),
+                        planes(np.diff(starts, append=len(own)), 4)))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["bucket", "parts", "ids", "runs"])
 
     def meet(table):
         part = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["parts"]])
-        ids = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["ids"]])
+        ids = np.concatenate([np.repeat(np.frombuffer(x.as_py(), np.int64), from_planes(n.as_py(), 4).astype(np.int64))
+                              for x, n in zip(table["ids"], table["runs"])])
         order = np.lexsort((ids, part))
         part, ids = part[order], ids[order]
         new = np.ones(len(part), bool)
@@ -155,7 +174,7 @@ def shared_parts(docs: DataFrame, n_buckets: int) -> DataFrame:
         met = np.concatenate([same, [False]]) | np.concatenate([[False], same])
         return pa.table({"part": part[met], "set_id": ids[met]})
 
-    return (docs.select("text").mapInArrow(deal, "bucket long, parts binary, ids binary").groupBy("bucket")
+    return (docs.select("text").mapInArrow(deal, "bucket long, parts binary, ids binary, runs binary").groupBy("bucket")
             .applyInArrow(meet, "part long, set_id long"))
 
 
@@ -188,36 +207,37 @@ def edge_table(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.Table:
     return pa.table({"a": ids[a], "b": ids[b]})
 
 
-def close_sketches(members: pa.Table) -> pa.Table:
-    """Links between the sets of one part whose parity sketches allow a similarity of 9/10."""
+def close_sketches(members: pa.Table, rule: Rule) -> pa.Table:
+    """Links between the sets of one part whose parity sketches allow the wanted similarity."""
     ids, sizes = members["set_id"].to_numpy(), members["n_shingles"].to_numpy()
     order = np.argsort(ids)
     ids, sizes = ids[order], sizes[order]
     sketch = [members["sketch"][int(i)].as_py() for i in order]
-    bits = np.frombuffer(b"".join(sketch), np.uint64).reshape(len(ids), -1)
+    bits = np.frombuffer(b"".join(sketch), np.uint32).reshape(len(ids), -1)
 
     def linked(item, others):
-        total = sizes[others] + sizes[item]
+        allowed = (100 - rule.percent) * (sizes[others] + sizes[item])
         out = np.zeros(len(others), bool)
         for start in range(0, len(others), 4096):
             part = slice(start, start + 4096)
-            out[part] = 19 * np.bitwise_count(bits[others[part]] ^ bits[item]).sum(axis=1, dtype=np.int64) <= total[part]
+            unequal = np.bitwise_count(bits[others[part]] ^ bits[item]).sum(axis=1, dtype=np.int64)
+            out[part] = (100 + rule.percent) * unequal <= allowed[part]
         return out
 
     return edge_table(ids, spanning_links(len(ids), linked))
 
 
-def verified_links(members: pa.Table) -> pa.Table:
+def verified_links(members: pa.Table, rule: Rule) -> pa.Table:
     """Links between the texts of one task that hold on their full sets."""
     members = members.combine_chunks()
     ids = members["set_id"].to_numpy()
-    codes, offsets = shingle_sets(pa.concat_arrays(members["text"].chunks))
+    codes, offsets = shingle_sets(pa.concat_arrays(members["text"].chunks), rule.words)
     codes = np.unique(codes, return_inverse=True)[1]
     sizes, marked = np.diff(offsets), np.zeros(len(codes) + 1, bool)
 
     def linked(item, others):
         own = codes[offsets[item]:offsets[item + 1]]
-        near = (10 * np.minimum(sizes[others], sizes[item]) >= 9 * np.maximum(sizes[others], sizes[item]))
+        near = 100 * np.minimum(sizes[others], sizes[item]) >= rule.percent * np.maximum(sizes[others], sizes[item])
         out, some = near.copy(), others[near]
         if len(some):
             marked[own] = True
@@ -225,24 +245,25 @@ def verified_links(members: pa.Table) -> pa.Table:
             at = np.repeat(offsets[some] - (np.cumsum(n) - n), n) + np.arange(n.sum())
             common = np.add.reduceat(marked[codes[at]].astype(np.int64), np.cumsum(n) - n)
             marked[own] = False
-            out[near] = 100 * common >= 90 * (n + sizes[item] - common)
+            out[near] = 100 * common >= rule.percent * (n + sizes[item] - common)
         return out
 
     return edge_table(ids, spanning_links(len(ids), linked))
 
 
-def link_near_duplicates(docs: DataFrame) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
-    Words are separated by ASCII white space, with A to Z in lower case.  A text's set holds its distinct runs of three
-    words, or its whole sequence if it is shorter.  component_id is the smallest doc_id that links lead to, the row's own
+    Words are separated by ASCII white space, with A to Z in lower case.  A text's set holds its distinct runs of
+    ``words`` words, or its whole sequence if it is shorter.  Two texts link from a similarity of ``percent``.  component_id is the smallest doc_id that links lead to, the row's own
     included.  Texts without words have no shingles and link with nothing; rows without doc_id link like others but name
     a component only if no member has an id.
     """
+    rule = Rule(words, percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    rows = cut_lineage(measure(texts))
+    rows = cut_lineage(measure(texts, rule))
     shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    met = cut_lineage(shared_parts(texts, max(1, math.ceil(shingles / 6 / KEYS_PER_BUCKET))))
+    met = cut_lineage(shared_parts(texts, rule, max(1, math.ceil(shingles * (100 - percent) / 50 / KEYS_PER_BUCKET))))
 
     one_row = rows.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
     chosen = cut_lineage(texts.join(one_row, "row").select("set_id", "n_shingles", "text").dropDuplicates(["set_id"]))
@@ -250,14 +271,14 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = met.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id") % (1 << 40)).alias("s"))
     different = groups.withColumn("band", F.col("part").bitwiseAND((1 << BAND_BITS) - 1)).groupBy("n", "s", "band").agg(F.min("part").alias("part")).select("part")
     members = (met.join(different, "part").withColumn("band", F.col("part").bitwiseAND((1 << BAND_BITS) - 1))
-               .join(sketch_table(chosen), ["set_id", "band"]).withColumn("one", F.lit(1)))
+               .join(sketch_table(chosen, rule), ["set_id", "band"]).withColumn("one", F.lit(1)))
     close = (in_pairs_of_chunks(members, "part", "one", MEMBERS_PER_TASK).groupBy("part", "low", "high")
-             .applyInArrow(close_sketches, "a long, b long"))
+             .applyInArrow(lambda members: close_sketches(members, rule), "a long, b long"))
     clusters = components(close).select(F.col("node").alias("set_id"), "component")
 
     full = chosen.join(clusters, "set_id").withColumn("bytes", F.octet_length("text"))
     exact = (in_pairs_of_chunks(full, "component", "bytes", BYTES_PER_TASK).select("component", "low", "high", "set_id", "text")
-             .groupBy("component", "low", "high").applyInArrow(verified_links, "a long, b long"))
+             .groupBy("component", "low", "high").applyInArrow(lambda members: verified_links(members, rule), "a long, b long"))
     linked = components(exact).select(F.col("node").alias("set_id"), "component")
 
     named = cut_lineage(rows.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
@@ -266,14 +287,14 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def sketch_table(chosen: DataFrame) -> DataFrame:
+def sketch_table(chosen: DataFrame, rule: Rule) -> DataFrame:
     """Parity sketch of every chosen set for each band it takes part in."""
     def sketch(batches):
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                codes, offsets = shingle_sets(rows.column("text"))
-                row, band = bands_of(np.diff(offsets))
-                _, bits, begins = sketches(codes, offsets, row, band)
+                codes, offsets = shingle_sets(rows.column("text"), rule.words)
+                row, band = rule.bands_of(np.diff(offsets))
+                _, _, bits, begins = sketches(rule, codes, offsets, row, band)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("set_id").take(pa.array(row)), pa.array(band, pa.int64()), rows.column("n_shingles").take(pa.array(row)),
                      pa.array([bits[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())],
@@ -282,11 +303,11 @@ def sketch_table(chosen: DataFrame) -> DataFrame:
     return chosen.mapInArrow(sketch, "set_id long, band long, n_shingles long, sketch binary")
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id; columns unchanged.
 
     Rows that repeat the doc_id of the row that stays are not told apart and stay too.
     """
-    dropped = link_near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
+    dropped = link_near_duplicates(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
     rows = docs.select(F.struct("*").alias("doc"), "doc_id")
     return rows.join(dropped, F.col("doc_id") == F.col("id"), "left_anti").select("doc.*")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.tokens import slices
-from quire.llm.word_arrays import run_hashes, word_hashes
+from quire.llm.word_arrays import from_planes, planes, run_hashes, word_hashes
 
 SHORT_PREFIX = 2
 PREFIX_BITS = 12
@@ -68,17 +68,6 @@ def plan_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, parts
 
 
-def planes(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of each value, byte by byte, so that unused high bytes compress away."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def from_planes(data: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
-    return out.view("<u8").ravel()
-
-
 def spread_suffixes(texts: DataFrame, depth: int, first_group: np.ndarray, parts: np.ndarray) -> DataFrame:
     """One row per block of texts and group, with the hashes and places of its suffixes.
 
