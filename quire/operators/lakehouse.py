@@ -1,9 +1,8 @@
 """Bronze/Silver/Gold building blocks.
 
-Every operator is a declarative DataFrame transform; the heavy ones rely on
-hash aggregation with map-side partial aggregation, so a hot key (one ISBN,
-one category) is pre-combined in each task before the shuffle instead of
-being sorted in a single task as a window would be.
+Every operator is a declarative DataFrame transform; the heavy ones aggregate
+partially in each task, so a hot key (one ISBN, one category) is reduced
+before the shuffle instead of being sorted in a single task as a window would be.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.session import cut_lineage
+
 
 def run_instant() -> dt.datetime:
     """The current UTC instant, taken once so a whole run shares it."""
@@ -46,11 +47,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def retype(df: DataFrame, casts: dict[str, Column]) -> DataFrame:
-    """Replace columns with typed expressions (try-casts that never raise under ANSI)."""
-    return df.withColumns(casts)
-
-
 def count_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Rows per key combination; null keys form their own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -80,18 +76,16 @@ def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 def ordinals(df: DataFrame, order: Sequence[str], name: str = "ordinal") -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without gathering them in one task.
 
-    A range-partitioned sort puts lower keys in lower partitions; rows are
-    numbered within their partition, and each partition's offset comes from
-    one count per partition (a list the size of the partition count, the only
-    thing that reaches the driver).  ``order`` must identify a row.
+    The sorted rows are stored once, each with its partition and its place in it, since a second sort may draw the
+    partitions' bounds elsewhere.  A partition's offset is the number of rows in those before it; that list of counts
+    is all that reaches the driver.  ``order`` must identify a row.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sizes = sorted(tuple(r) for r in sorted_df.groupBy("_part").count().collect())
+    placed = cut_lineage(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    part, local = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
     offsets, total = [], 0
-    for part, n in sizes:
-        offsets.append((part, total))
-        total += n
-    offset_table = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    return (sorted_df.withColumn("_local", local).join(F.broadcast(offset_table), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local"))
+    for row in sorted(placed.groupBy(part.alias("part")).count().collect()):
+        offsets.append((row["part"], total))
+        total += row["count"]
+    table = df.sparkSession.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+    return (placed.withColumn("_part", part).join(F.broadcast(table), "_part")
+            .withColumn(name, F.col("_offset") + local).drop("_part", "_offset", "_place"))

@@ -9,7 +9,8 @@ is then looked up in the parsed VARIANT and its JSON type checked:
 * text fields take JSON strings only, unescaped.
 
 A missing field, a JSON null and a wrong type all yield null and are listed
-in ``type_errors`` in field order.  Unknown fields are ignored.
+in ``type_errors`` in field order.  Unknown fields are ignored.  An object that
+repeats a key is ambiguous and doesn't decode.
 """
 
 from __future__ import annotations
@@ -37,11 +38,13 @@ def _empty() -> Column:
 def _integral(fv: Column, kind: str) -> Column:
     t = F.schema_of_variant(fv)
     as_long = F.when(t.isin(*_INTEGER_KINDS), F.try_variant_get(fv, "$", "bigint"))
+    s = F.try_variant_get(fv, "$", "string")
+    # Plain decimals are judged on their exact digits; only numbers with an exponent are doubles.
+    as_long = as_long.when(t.startswith("DECIMAL") & s.rlike(r"^-?[0-9]+(\.0*)?\z"),
+                           F.substring_index(s, ".", 1).try_cast("bigint"))
     d = F.try_variant_get(fv, "$", "double")
-    numeric = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    whole = numeric & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
+    whole = t.isin("DOUBLE", "FLOAT") & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
     as_long = as_long.when(whole, d.cast("bigint"))
-    s = F.try_variant_get(fv, "$", "string")
     as_long = as_long.when((t == "STRING") & s.rlike(r"^-?[0-9]+\z"), s.try_cast("bigint"))
     return as_long.try_cast("int") if kind == "int" else as_long
 
@@ -49,7 +52,10 @@ def _integral(fv: Column, kind: str) -> Column:
 def decode(df: DataFrame, payload_col: str, fields: Sequence[FieldType], keep: Sequence[str]) -> DataFrame:
     """Add ``decodable``, one typed column per field, and ``type_errors``."""
     text = F.col(payload_col).cast("string")
-    parsed = df.select(*keep, F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_v"))
+    # The parser ignores what follows a complete value; inside an array and inside an object such text is an error.
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (('{"v":', "}"), ("[", "]"))]
+    parsed = df.select(*keep, F.when(F.is_valid_utf8(text) & inside[1].isNotNull(),
+                                     F.try_variant_get(inside[0], "$.v", "variant")).alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     values = {}
     for f in fields:

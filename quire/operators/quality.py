@@ -110,13 +110,11 @@ def read_verdict(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored verdict with a fixed schema; missing, unreadable or incomplete reads as failed."""
     failed = spark.createDataFrame([(False, 0, 0)], VERDICT_SCHEMA)
     try:
-        rows = (spark.read.schema(VERDICT_SCHEMA).option("mode", "PERMISSIVE").json(path)
-                .where(F.col("all_passed").isNotNull() & F.col("checks_passed").isNotNull()
-                       & F.col("total_checks").isNotNull()).limit(2).collect())
+        rows = spark.read.schema(VERDICT_SCHEMA).option("mode", "FAILFAST").json(path).limit(2).collect()
     except Exception as exc:
         log.warning("verdict at %s unreadable: %s", path, exc)
         return failed
-    if len(rows) != 1:
+    if len(rows) != 1 or any(value is None for value in rows[0]):
         log.warning("verdict at %s is missing or malformed", path)
         return failed
     return spark.createDataFrame([tuple(rows[0])], VERDICT_SCHEMA)

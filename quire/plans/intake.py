@@ -163,7 +163,7 @@ def stream_validate_submissions(spark: SparkSession, tables_dir: str, work_dir:
     Returns the valid sink's rows once all available input is processed.
     """
     work = work_dir or run_folder(spark, "stream_validate_submissions")
-    stream = sinks.file_stream(spark, tables_dir, SUBMISSION_SCHEMA, name_glob=f"{SUBMISSIONS}.parquet")
+    stream = sinks.file_stream(spark, table_path(tables_dir, SUBMISSIONS), SUBMISSION_SCHEMA)
     valid_sink, _ = validate_stream(spark, stream, work)
     return sinks.read_sink(spark, valid_sink, SUBMISSION_SCHEMA)
 

@@ -88,15 +88,15 @@ def refresh_layers(spark: SparkSession, valid: DataFrame, work_dir: str,
     silver, s_obs = counted(silver_from_bronze(layers.read_layer(spark, bronze_path)), "silver_rows")
     layers.overwrite_layer(silver, silver_path)
     bronze_rows, silver_rows = int(b_obs.get["rows"]), int(s_obs.get["rows"])
-    # Gold is written once to a staging folder while counted, and published by a rename
-    # only when the counts reconcile, so a failed refresh never exposes it.
+    # Gold is staged while it is counted and replaces the published one only when the counts
+    # reconcile, so a failed refresh leaves the earlier Gold readable.
     gold, g_obs = counted(gold_from_silver(layers.read_layer(spark, silver_path)), "gold_rows")
     staged = f"{work_dir}/_gold_staged"
     layers.overwrite_layer(gold, staged)
     gold_rows = int(g_obs.get["rows"])
     if not reconcile(bronze_rows, silver_rows, gold_rows):
         raise LayerCountError(f"inconsistent layers: bronze={bronze_rows} silver={silver_rows} gold={gold_rows}")
-    layers.publish_folder(spark, staged, gold_path)
+    layers.overwrite_layer(layers.read_layer(spark, staged), gold_path)
     return RefreshResult(bronze_path, silver_path, gold_path, bronze_rows, silver_rows, gold_rows)
 
 

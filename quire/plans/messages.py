@@ -20,7 +20,7 @@ from quire.operators import payloads
 from quire.operators.lakehouse import run_instant
 from quire.plans.books import CHECKED_SUBMISSIONS_SQL, CONTRACT_FIELDS, IS_VALID_SQL, book_contract
 from quire.session import run_folder
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, table_path
 from quire.streaming import sinks
 from quire.streaming.topic import stored_messages
 
@@ -102,7 +102,7 @@ def consumed_outcomes(spark: SparkSession, bronze: str, quarantine: str) -> Data
 def consume_submission_topic(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Consume the topic from the earliest offset into Bronze and quarantine; one outcome row per record."""
     work = work_dir or run_folder(spark, "consume_submission_topic")
-    bronze, quarantine = consume(spark, stored_messages(spark, tables_dir, f"{MESSAGES}.parquet"), work)
+    bronze, quarantine = consume(spark, stored_messages(spark, table_path(tables_dir, MESSAGES)), work)
     outcomes = consumed_outcomes(spark, bronze, quarantine)
     report_delivery(read_messages(spark, tables_dir).count(), outcomes.count())
     return outcomes
@@ -118,7 +118,7 @@ def report_delivery(expected: int, consumed: int) -> tuple[int, int, bool]:
 def delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records on the topic against records the consumer stored, flagging a shortfall."""
     work = run_folder(spark, "delivery_check")
-    bronze, quarantine = consume(spark, stored_messages(spark, tables_dir, f"{MESSAGES}.parquet"), work)
+    bronze, quarantine = consume(spark, stored_messages(spark, table_path(tables_dir, MESSAGES)), work)
     row = report_delivery(read_messages(spark, tables_dir).count(),
                           consumed_outcomes(spark, bronze, quarantine).count())
     return spark.createDataFrame([row], "expected bigint, consumed bigint, complete boolean")
@@ -127,7 +127,7 @@ def delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_gold_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Books per (category, language) kept current from the topic; redeliveries count once."""
     work = work_dir or run_folder(spark, "stream_gold_counts")
-    stream = stored_messages(spark, tables_dir, f"{MESSAGES}.parquet")
+    stream = stored_messages(spark, table_path(tables_dir, MESSAGES))
     valid = (classify(stream.withColumn("_delivery", payloads.delivery_key("msg_key", "payload")),
                       ["_delivery", "payload"])
              .where(F.col("status") == "valid").select("_delivery", "category", "language"))

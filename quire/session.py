@@ -1,9 +1,9 @@
 """Session helpers: shared working folders and sizing checks.
 
 Jobs that write layers, sinks or checkpoints put them under the folder the
-cluster names in ``spark.checkpoint.dir`` (shared storage on a cluster).  Only
-when that setting is absent, as in a local session, a folder under the
-session's warehouse directory is used and registered as the checkpoint dir.
+cluster names in ``spark.checkpoint.dir`` (shared storage on a cluster).  Without
+that setting a local session uses a folder under its warehouse directory; on a
+cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_quire_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -32,6 +34,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/quire/{job}/{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, at = hadoop_path(spark, path)
+    return files.exists(at)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder (reliable checkpoint)."""
     shared_root(df.sparkSession)

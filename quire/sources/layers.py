@@ -74,12 +74,3 @@ def append_checked(spark: SparkSession, batch: DataFrame, path: str, fmt: str =
     table_schema = read_layer(spark, path, fmt).schema
     fitted = fit_to_table(batch, table_schema)
     fitted.write.format(fmt).mode("append").save(path)
-
-
-def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
-    """Move a folder written by this run from ``staged`` to ``final`` (a rename, atomic on HDFS)."""
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(staged)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(final)):
-        raise OSError(f"could not publish {staged} as {final}")

@@ -30,6 +30,6 @@ def kafka_messages(spark: SparkSession, topic: str, kafka_options: dict[str, str
         F.col("value").alias("payload"))
 
 
-def stored_messages(spark: SparkSession, folder: str, name_glob: str | None = None) -> DataFrame:
-    """Stored topic records (Parquet files in ``folder``) read as a stream: all of them, oldest files first."""
-    return file_stream(spark, folder, MESSAGE_SCHEMA, name_glob=name_glob)
+def stored_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Stored topic records (a Parquet file, or a folder of them) read as a stream: all of them, oldest files first."""
+    return file_stream(spark, path, MESSAGE_SCHEMA)
