@@ -65,11 +65,16 @@ def records_in(stream):
         yield headers, rest[:int(headers["Content-Length"])]
 
 
-def with_first_copies(pages: DataFrame) -> DataFrame:
-    """Add refers_to: the smallest page_id with an equal payload, where that is another page."""
+def with_first_copies(pages: DataFrame, folder: str) -> DataFrame:
+    """Add refers_to: the smallest page_id with an equal payload, where that is another page.
+
+    The table of repeated payloads is stored in ``folder``, so that its size is known when the join is planned.
+    """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("sha", F.sha2("html", 256))
     firsts = rows.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts.write.parquet(f"{folder}/repeated")
+    firsts = pages.sparkSession.read.schema("sha string, first long").parquet(f"{folder}/repeated")
     other = ~F.col("page_id").eqNullSafe(F.col("first"))
     return rows.join(firsts, "sha", "left").withColumn("refers_to", F.when(other, F.col("first"))).drop("first")
 
@@ -98,8 +103,8 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, f
     """
     bounds = shard_bounds(pages, shard_bytes)
     shard = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("page_id"))) if bounds else F.lit(0)
-    rows = with_first_copies(pages).withColumn("shard", F.when(F.col("page_id").isNull(), 0).otherwise(shard))
-    placed = (rows.repartitionByRange(len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", "url", "sha")
+    rows = with_first_copies(pages, folder).withColumn("shard", F.when(F.col("page_id").isNull(), 0).otherwise(shard))
+    placed = (rows.repartition(4 * len(bounds) + 4, "shard").sortWithinPartitions("shard", "page_id", "url", "sha")
               .select("shard", "page_id", "url", "html", "refers_to"))
 
     def write(batches):
