@@ -30,9 +30,3 @@ def lower_words(text: Column) -> Column:
 def has_visible_char(text: Column) -> Column:
     """True when ``text`` holds at least one non-white-space character."""
     return text.rlike(VISIBLE_CHAR_PATTERN)
-
-
-def md5_bucket(token: Column, buckets: int) -> Column:
-    """Bucket of a token: first 8 hex digits of MD5(utf-8) as unsigned int, mod ``buckets``."""
-    h = F.conv(F.substring(F.md5(F.encode(token, "UTF-8")), 1, 8), 16, 10).cast("bigint")
-    return F.pmod(h, F.lit(buckets)).cast("int")

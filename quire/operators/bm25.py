@@ -1,72 +1,72 @@
-"""BM25 keyword index and scoring as joins and aggregations.
+"""BM25 keyword index and top-k search.
 
-Index: each chunk is one index document; tokens are lower-cased words with
-punctuation kept.  Postings carry (chunk, term, tf, length); the term table
-carries doc_freq and idf, where
+Index: each chunk is one index document and stays one row with its tokens,
+lower-cased words with punctuation kept.  The term table carries doc_freq and
 
     raw_idf = ln(N - df + 0.5) - ln(df + 0.5)
     idf     = raw_idf if raw_idf >= 0 else epsilon * mean(raw_idf over terms)
 
-Scoring joins the (small, broadcast after a size check) query-term table to
-the postings, so only postings of query terms are touched, and sums per
-(query, chunk).  Chunks no query term reaches score 0 and still compete for
-the top k: queries with fewer than k positive scores are padded with the
-lowest-ordered chunks (see ``top_k``).
+Search sends the terms of a block of queries to every task.  A task scores its
+chunks batch by batch and keeps each query's best k, so neither tokens nor
+(query, chunk) scores are shuffled and a task's memory doesn't grow with its
+partition.  Chunks that share no term with a query score 0 and compete like all
+others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quire.functions.text import lower_words
-from quire.session import broadcast_if_small, cut_lineage, small_enough
+from quire.session import cut_lineage
 
 K1 = 1.5
 B = 0.75
 EPSILON = 0.25
-# Query-term tables up to this many rows are broadcast to the postings join.
-BROADCAST_QUERY_TERMS = 5_000_000
-# Padding candidate lists up to this many rows are broadcast.
-BROADCAST_PAD_ROWS = 1_000_000
+DIGITS = 6
+QUERIES_PER_BLOCK = 5_000
+# Scores held at once in a task: queries of the block times chunks of a batch.
+SCORES_PER_BATCH = 4_000_000
 
 
 @dataclass(frozen=True)
 class Bm25Index:
     id_cols: tuple[str, ...]
-    postings: DataFrame  # id_cols, term, tf, length
+    chunks: DataFrame  # id_cols, tokens
     terms: DataFrame  # term, doc_freq, raw_idf, idf
     total_chunks: int
     mean_length: float
 
 
-def tokens(text: Column) -> Column:
-    return lower_words(text)
-
-
 def build_index(chunks: DataFrame, id_cols: Sequence[str], text_col: str = "text",
                 epsilon: float = EPSILON) -> Bm25Index:
-    ids = list(id_cols)
-    toks = chunks.select(*ids, tokens(F.col(text_col)).alias("_t"))
-    stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_t")).alias("mean")).first()
+    tokens = F.coalesce(lower_words(F.col(text_col)), F.array().cast("array<string>"))
+    return index_of_tokens(cut_lineage(chunks.select(*id_cols, tokens.alias("tokens"))), id_cols, epsilon)
+
+
+def index_of_tokens(rows: DataFrame, id_cols: Sequence[str], epsilon: float = EPSILON) -> Bm25Index:
+    """The index of stored rows of ids and tokens; only the term table is computed."""
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("tokens")).alias("mean")).first()
     n_chunks, mean_length = int(stats["n"]), float(stats["mean"] or 0.0)
-    postings = cut_lineage(toks.select(*ids, F.size("_t").alias("length"), F.explode("_t").alias("term"))
-                           .groupBy(*ids, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("length").alias("length")))
-    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("length") / F.lit(mean_length or 1.0))
-    impact = F.col("tf") * F.lit(K1 + 1) / (F.col("tf") + norm)
-    df = cut_lineage(postings.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"),
-                                                  F.max(impact).alias("max_impact")))
-    raw = (F.log(F.lit(n_chunks) - F.col("doc_freq") + F.lit(0.5)) - F.log(F.col("doc_freq") + F.lit(0.5)))
-    with_raw = df.withColumn("raw_idf", raw)
+    df = (rows.select(F.explode(F.array_distinct("tokens")).alias("term"))
+          .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
+    raw = F.log(F.lit(n_chunks) - F.col("doc_freq") + F.lit(0.5)) - F.log(F.col("doc_freq") + F.lit(0.5))
+    with_raw = cut_lineage(df.withColumn("raw_idf", raw))
     mean_raw = with_raw.agg(F.avg("raw_idf")).first()[0] or 0.0
     terms = with_raw.withColumn(
         "idf", F.when(F.col("raw_idf") >= 0, F.col("raw_idf")).otherwise(F.lit(epsilon * mean_raw)))
-    # The index tables are reused by every query: materialise them once.
-    return Bm25Index(tuple(ids), postings, terms, n_chunks, mean_length)
+    return Bm25Index(tuple(id_cols), rows, terms, n_chunks, mean_length)
 
 
 def term_stats(index: Bm25Index) -> DataFrame:
@@ -76,160 +76,81 @@ def term_stats(index: Bm25Index) -> DataFrame:
                               F.lit(index.mean_length).cast("double").alias("mean_length"))
 
 
-def score(index: Bm25Index, queries: DataFrame, qid: str, text_col: str,
-          k1: float = K1, b: float = B) -> DataFrame:
-    """(qid, id_cols, score) for every chunk that shares a token with the query."""
-    qterms = (queries.select(qid, F.explode(tokens(F.col(text_col))).alias("term"))
-              .groupBy(qid, "term").agg(F.count(F.lit(1)).alias("qtf"))
-              .join(index.terms.select("term", "idf"), "term"))
-    qterms = broadcast_if_small(qterms, BROADCAST_QUERY_TERMS)
-    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("length") / F.lit(index.mean_length or 1.0))
-    part = F.col("qtf") * F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm)
-    return (index.postings.join(qterms, "term").groupBy(qid, *index.id_cols)
-            .agg(F.sum(part).alias("score")))
-
-
-def top_k(scored: DataFrame, all_queries: DataFrame, chunks: DataFrame, qid: str, id_cols: Sequence[str],
-          order_cols: Sequence[str], k: int, value: str = "score", descending: bool = True,
-          digits: int = 6) -> DataFrame:
-    """Top ``k`` chunks per query, every chunk not in ``scored`` counting as 0.
-
-    Order: the value rounded to ``digits``, then ``order_cols`` ascending.
-    Queries with fewer than k positive rounded values need zero-valued
-    chunks: they are the lowest-ordered chunks outside the query's nonzero
-    set, so the first W = k + (most nonzero chunks of such a query) chunks
-    overall contain them.  W stays below 2k unless negative scores occur
-    (idf floored below zero, only in tiny corpora).  Those W chunks are
-    padded to each such query by an equi-join on a slot number.
+class QueryBlock:
+    """The terms of some queries, arranged by term."""
+
+    def __init__(self, ids: list, terms: pd.DataFrame):
+        self.ids = ids
+        terms = terms.sort_values(["term", "query"])
+        self.terms = pa.array(terms["term"].unique(), pa.string())
+        self.starts = np.searchsorted(terms["term"].to_numpy(), self.terms.to_numpy(zero_copy_only=False))
+        self.starts = np.append(self.starts, len(terms)).astype(np.int64)
+        self.query, self.weight = terms["query"].to_numpy(np.int64), terms["weight"].to_numpy(float)
+
+    def scores(self, tokens: pa.ListArray, mean_length: float, k1: float, b: float) -> np.ndarray:
+        """BM25 of every query (rows) and chunk (columns)."""
+        lengths = np.diff(tokens.offsets.to_numpy())
+        known = pc.index_in(tokens.flatten(), self.terms)
+        at = np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False))
+        term = known.take(pa.array(at)).to_numpy().astype(np.int64)
+        pair, tf = np.unique(np.repeat(np.arange(len(lengths)), lengths)[at] * len(self.terms) + term, return_counts=True)
+        chunk, term = np.divmod(pair, max(1, len(self.terms)))
+        impact = tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[chunk] / (mean_length or 1.0)))
+        n = self.starts[term + 1] - self.starts[term]
+        entry = np.repeat(np.arange(len(pair)), n)
+        place = np.repeat(self.starts[term] - (np.cumsum(n) - n), n) + np.arange(len(entry))
+        cell = self.query[place] * len(lengths) + chunk[entry]
+        return np.bincount(cell, impact[entry] * self.weight[place], len(self.ids) * len(lengths)).reshape(len(self.ids), -1)
+
+
+def search(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, order_cols: Sequence[str], k: int,
+           k1: float = K1, b: float = B) -> DataFrame:
+    """Each query's ``k`` best chunks: qid, rank (from 1), id_cols and score.
+
+    Order: the score rounded to 6 decimals, descending, then ``order_cols``.  Every chunk counts, also with a zero or
+    negative score, so a query without known words gets the first chunks.  Queries are taken in blocks of bounded size,
+    one pass over the chunks for each.
     """
-    ids = list(id_cols)
-    scored = cut_lineage(scored)
-    r = F.round(F.col(value), digits)
-    per_q = scored.groupBy(qid).agg(F.count_if(r > 0).alias("_pos"), F.count_if(r != 0).alias("_nz"))
-    needy = (all_queries.select(qid).distinct().join(per_q, qid, "left")
-             .where(F.coalesce(F.col("_pos"), F.lit(0)) < k)
-             .select(qid, F.coalesce(F.col("_nz"), F.lit(0)).alias("_nz")))
-    widest = needy.agg(F.max("_nz")).first()[0]
-    cands = scored.select(qid, *ids, F.col(value))
-    if widest is not None:
-        width = k + int(widest)
-        head = chunks.select(*ids).orderBy(*order_cols).limit(width)
-        head = head.select(F.row_number().over(Window.orderBy(*order_cols)).alias("_slot"), *ids)
-        head = broadcast_if_small(head, BROADCAST_PAD_ROWS)
-        pad = (needy.select(qid, F.explode(F.sequence(F.lit(1), F.lit(width))).alias("_slot"))
-               .join(head, "_slot").select(qid, *ids, F.lit(0.0).alias(value)))
-        cands = cands.unionByName(pad).groupBy(qid, *ids).agg(F.sum(value).alias(value))
-    rounded = F.round(F.col(value), digits)
-    w = Window.partitionBy(qid).orderBy(rounded.desc() if descending else rounded.asc(),
-                                        *[F.col(c).asc() for c in order_cols])
-    return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(qid, F.col("rank").cast("int").alias("rank"), *ids, rounded.alias(value)))
-
-
-# The first pass scores chunks of each query's rarest terms until they hold this many postings.
-SEED_POSTINGS = 200
-# Margin that keeps pruned chunks strictly below the k-th score after rounding to 6 decimals.
-PRUNE_MARGIN = 2e-6
-
-
-def _query_terms(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, k1: float) -> DataFrame:
-    """(qid, term, qtf, idf, bound): bound is the largest contribution any chunk gets from that term."""
-    return (queries.select(qid, F.explode(tokens(F.col(text_col))).alias("term"))
-            .groupBy(qid, "term").agg(F.count(F.lit(1)).alias("qtf"))
-            .join(index.terms.select("term", "idf", "doc_freq", "max_impact"), "term")
-            .withColumn("bound", F.col("qtf") * F.col("idf") * F.col("max_impact")))
-
-
-def _full_scores(index: Bm25Index, pairs: DataFrame, qterms: DataFrame, qid: str, k1: float, b: float) -> DataFrame:
-    """Exact BM25 of given (qid, chunk) pairs: each chunk's own postings joined to its query's terms."""
-    norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("length") / F.lit(index.mean_length or 1.0))
-    part = F.col("qtf") * F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm)
-    ids = list(index.id_cols)
-    return (pairs.join(index.postings, ids).join(qterms.select(qid, "term", "qtf", "idf"), [qid, "term"])
-            .groupBy(qid, *ids).agg(F.sum(part).alias("score")))
-
-
-def search(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, chunks: DataFrame,
-           order_cols: Sequence[str], k: int, k1: float = K1, b: float = B) -> DataFrame:
-    """Exact top-k BM25 per query, skipping postings that cannot reach the top k.
-
-    With every idf non-negative a term's contribution to any chunk is at most
-    qtf * idf * max_impact (max_impact stored per term at index time).  A first pass scores fully the chunks holding each
-    query's rarest terms; its k-th best score is a lower bound on the final
-    k-th score.  Query terms whose bounds sum below that (the common ones)
-    cannot lift a chunk into the top k alone, so only chunks holding one of
-    the other terms are scored, fully.  Queries without such a bound, or
-    corpora with a negative idf, are scored exhaustively.  The result equals
-    ``top_k(score(...))``.
-    """
-    ids = list(index.id_cols)
-    if index.terms.where(F.col("idf") < 0).limit(1).count():
-        return top_k(score(index, queries, qid, text_col, k1, b), queries, chunks, qid, ids, order_cols, k)
-    qterms = cut_lineage(_query_terms(index, queries, qid, text_col, k1))
-    small_q = broadcast_if_small(qterms, BROADCAST_QUERY_TERMS)
-    before = F.sum("doc_freq").over(Window.partitionBy(qid).orderBy(F.col("idf").desc(), F.col("term"))
-                                    .rowsBetween(Window.unboundedPreceding, -1))
-    seeds = small_q.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < SEED_POSTINGS)
-    first = index.postings.join(seeds.select(qid, "term"), "term").select(qid, *ids).distinct()
-    first_scores = _full_scores(index, first, qterms, qid, k1, b)
-    kth = (first_scores.withColumn("_r", F.row_number().over(
-        Window.partitionBy(qid).orderBy(F.col("score").desc()))).where(F.col("_r") == k)
-        .select(qid, F.col("score").alias("_floor")))
-    cumulative = F.sum("bound").over(Window.partitionBy(qid).orderBy(F.col("bound"), F.col("term"))
-                                     .rowsBetween(Window.unboundedPreceding, 0))
-    essential = (small_q.join(F.broadcast(kth), qid, "left").withColumn("_cum", cumulative)
-                 .where(F.col("_floor").isNull() | (F.col("_floor") <= 0)
-                        | (F.col("_cum") > F.col("_floor") - F.lit(PRUNE_MARGIN)))
-                 .select(qid, "term"))
-    pairs = index.postings.join(broadcast_if_small(essential, BROADCAST_QUERY_TERMS), "term").select(qid, *ids).distinct()
-    return top_k(_full_scores(index, pairs, qterms, qid, k1, b), queries, chunks, qid, ids, order_cols, k)
-
-
-# Query-term tables up to this many rows travel to the tasks of ``search_local``.
-LOCAL_QUERY_TERMS = 2_000_000
-
-
-def search_local(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, chunks: DataFrame,
-                 order_cols: Sequence[str], k: int, k1: float = K1, b: float = B) -> DataFrame:
-    """Exact top-k BM25 per query, scored where each chunk's postings live.
-
-    Postings are co-located by chunk; each task scores its chunks against all
-    queries with pandas and keeps each query's k best, so per-(query, chunk)
-    contributions are never shuffled.  With every idf non-negative, any query
-    short of k positive scores keeps all of them, so ``top_k`` padding stays
-    exact; otherwise, or with a query-term table too large to ship, scoring
-    is exhaustive.
-    """
-    import pandas as pd
-
-    ids = list(index.id_cols)
-    qterms_df = (queries.select(qid, F.explode(tokens(F.col(text_col))).alias("term"))
-                 .groupBy(qid, "term").agg(F.count(F.lit(1)).alias("qtf"))
-                 .join(index.terms.select("term", "idf"), "term"))
-    if (index.terms.where(F.col("idf") < 0).limit(1).count()
-            or not small_enough(qterms_df, LOCAL_QUERY_TERMS)):
-        return top_k(score(index, queries, qid, text_col, k1, b), queries, chunks, qid, ids, order_cols, k)
-    qt = qterms_df.select(qid, "term", (F.col("qtf") * F.col("idf")).alias("w")).toPandas()
-    mean_length = index.mean_length or 1.0
-    q_type = {f.name: f.dataType for f in queries.schema.fields}[qid]
-    id_types = {f.name: f.dataType for f in index.postings.schema.fields}
-    schema = T.StructType([T.StructField(qid, q_type)] + [T.StructField(c, id_types[c]) for c in ids]
+    spark, ids = queries.sparkSession, list(index.id_cols)
+    blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
+    types = {f.name: f.dataType for f in [*queries.schema.fields, *index.chunks.schema.fields]}
+    schema = T.StructType([T.StructField("_query", types[qid])] + [T.StructField(c, types[c]) for c in ids]
                           + [T.StructField("score", T.DoubleType())])
-
-    def run(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        post = pd.concat(frames, ignore_index=True)
-        m = post.merge(qt, on="term")
-        if m.empty:
-            return
-        m["score"] = m["w"] * m["tf"] * (k1 + 1) / (m["tf"] + k1 * (1 - b + b * m["length"] / mean_length))
-        s = m.groupby([qid, *ids], sort=False)["score"].sum().reset_index()
-        s["_r"] = -s["score"].round(6)
-        s = s.sort_values([qid, "_r", *order_cols], kind="mergesort").groupby(qid, sort=False).head(k)
-        yield s.drop(columns=["_r"])
-
-    local = (index.postings.select(*ids, "term", "tf", "length").repartition(*[F.col(c) for c in ids])
-             .mapInPandas(run, schema))
-    return top_k(local, queries, chunks, qid, ids, order_cols, k)
+    arrow_schema = to_arrow_schema(schema)
+    found = None
+    for number in range(blocks):
+        block = queries.where(F.pmod(F.xxhash64(qid), F.lit(blocks)) == number).select(qid, lower_words(F.col(text_col)).alias("tokens"))
+        keys = [r[0] for r in block.select(qid).collect()]
+        places = {key: i for i, key in enumerate(keys)}
+        terms = (block.select(qid, F.explode("tokens").alias("term")).groupBy(qid, "term").agg(F.count(F.lit(1)).alias("n"))
+                 .join(index.terms, "term").select(qid, "term", (F.col("n") * F.col("idf")).alias("weight")).toPandas())
+        terms["query"] = terms[qid].map(places)
+        shared = spark.sparkContext.broadcast(QueryBlock(keys, terms))
+
+        def best(batches, shared=shared):
+            asked, kept = shared.value, None
+            step = max(1, SCORES_PER_BATCH // max(1, len(asked.ids)))
+            for batch in batches:
+                for start in range(0, batch.num_rows, step):
+                    part = batch.slice(start, step)
+                    frame = part.select(ids).to_pandas()
+                    order = frame.sort_values(list(order_cols)).index.to_numpy()
+                    score = asked.scores(part.column("tokens").take(pa.array(order)), index_mean, k1, b)
+                    points = np.floor(score * 10 ** DIGITS + 0.5).astype(np.int64)
+                    # One whole number orders by score, then by place; it is unique, so a partial sort is exact.
+                    rank = -(points * len(order) - np.arange(len(order)))
+                    top = np.argpartition(rank, min(k, len(order)) - 1, axis=1)[:, :k]
+                    query = np.repeat(np.arange(len(asked.ids)), top.shape[1])
+                    new = frame.iloc[order[top.ravel()]].assign(_query=query, score=points[query, top.ravel()] / 10 ** DIGITS)
+                    kept = new if kept is None else pd.concat([kept, new])
+                    kept = kept.sort_values(["_query", "score", *order_cols], ascending=[True, False] + [True] * len(order_cols)).groupby("_query").head(k)
+            if kept is not None and len(kept):
+                kept["_query"] = [asked.ids[i] for i in kept["_query"]]
+                yield pa.RecordBatch.from_pandas(kept[["_query", *ids, "score"]], schema=arrow_schema, preserve_index=False)
+
+        index_mean = index.mean_length
+        part = index.chunks.mapInArrow(best, schema)
+        found = part if found is None else found.unionByName(part)
+    by_score = Window.partitionBy("_query").orderBy(F.desc("score"), *order_cols)
+    return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+            .select(F.col("_query").alias(qid), "rank", *ids, "score"))

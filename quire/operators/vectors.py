@@ -1,11 +1,9 @@
-"""Vectors: hashed bag-of-words encoding, encoder hooks and exact k-NN.
-
-Exact k-nearest-neighbour search is linear in the corpus for each query.
-It runs as one pass over the corpus partitions: the query block (size
-checked, at most ``QUERY_BLOCK`` vectors) travels to every task as a numpy
-matrix, each task keeps only its own top k per query, and a per-query window
-picks the global top k from (tasks x k) rows.  Query-chunk pairs are never
-materialised as rows.  Larger query sets are processed block by block.
+"""Vectors: hashed bag-of-words encoding, encoder hooks, and exact and approximate k-NN.
+
+Neighbours are searched in pairs of blocks: both sides are dealt into blocks of
+bounded size, every two blocks meet in one task, and a task returns its best k
+per query.  No vector reaches the driver, no (query, candidate) pair becomes a
+row unless it is among a task's best, and task memory doesn't grow with either side.
 """
 
 from __future__ import annotations
@@ -15,16 +13,19 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from quire.functions.text import lower_words, md5_bucket
+from quire.session import cut_lineage, run_folder
 
 DIMS = 64
-QUERY_BLOCK = 20_000
-# Candidate rows per numpy distance block inside a task (bounds task memory).
-ROWS_PER_BLOCK = 4096
+QUERIES_PER_BLOCK = 5_000
+CANDIDATES_PER_BLOCK = 50_000
+# Distances held at once inside a task.
+DISTANCES_PER_BATCH = 4_000_000
 
 
 def hash_texts(texts: pd.Series, dims: int) -> pd.Series:
@@ -52,8 +53,7 @@ def hashed_vector(text: Column, dims: int = DIMS) -> Column:
 
     A token falls in bucket (first 8 hex digits of MD5 of its UTF-8 bytes) mod
     ``dims``.  Map-only, in Arrow batches: MD5 per token has no efficient
-    built-in form without a shuffle, and the higher-order-function version
-    runs interpreted and allocates an array per token.
+    built-in form without a shuffle.
     """
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def encode(texts: pd.Series) -> pd.Series:
@@ -62,22 +62,6 @@ def hashed_vector(text: Column, dims: int = DIMS) -> Column:
     return encode(text)
 
 
-def hashed_vector_native(text: Column, dims: int = DIMS) -> Column:
-    """The same vector as ``hashed_vector`` from built-in expressions only (for small inputs and checks)."""
-    buckets = F.transform(F.coalesce(lower_words(text), F.array().cast("array<string>")),
-                          lambda t: md5_bucket(t, dims))
-    zeros = F.array_repeat(F.lit(0.0), dims)
-
-    def add(acc: Column, b: Column) -> Column:
-        return F.transform(acc, lambda v, i: F.when(i == b, v + F.lit(1.0)).otherwise(v))
-
-    def unit(acc: Column) -> Column:
-        norm = F.sqrt(F.aggregate(acc, F.lit(0.0), lambda s, x: s + x * x))
-        return F.transform(acc, lambda v: F.when(norm > 0, v / norm).otherwise(F.lit(0.0)).cast("float"))
-
-    return F.aggregate(buckets, zeros, add, unit)
-
-
 def encode_with_model(df: DataFrame, text_col: str, out_col: str,
                       encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:
     """Encode ``text_col`` with a supplied model, loaded once per task, in Arrow batches.
@@ -95,50 +79,73 @@ def encode_with_model(df: DataFrame, text_col: str, out_col: str,
     return df.withColumn(out_col, encode(F.col(text_col)))
 
 
-def _block_best(x: np.ndarray, x_norm: np.ndarray, q_mat: np.ndarray, q_norm: np.ndarray, k: int,
-                self_mask: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """(row, query) pairs that can be among a query's k nearest within this block.
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    vectors = pa.concat_arrays(column.chunks)
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+
+
+def _block_best(x: np.ndarray, q: np.ndarray, k: int, same: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """(row, query) pairs that can be among a query's k nearest of ``x``; ``same`` marks pairs to leave out.
 
     Distances come from the matrix product |x|^2 + |q|^2 - 2 x.q; every row
     within 1e-6 of a query's k-th smallest is kept, so rows tied with the
     k-th after rounding to 6 decimals are never lost.
     """
-    d = x_norm[:, None] + q_norm[None, :] - 2.0 * (x @ q_mat.T)
-    if self_mask is not None:
-        d[self_mask] = np.inf
+    d = (x * x).sum(1)[:, None] + (q * q).sum(1)[None, :] - 2.0 * (x @ q.T)
+    if same is not None:
+        d[same] = np.inf
     if len(x) > k:
         kth = np.partition(d, k - 1, axis=0)[k - 1]
-        return np.nonzero(d <= kth[None, :] + 1e-6)
+        return np.nonzero((d <= kth[None, :] + 1e-6) & np.isfinite(d))
     return np.nonzero(np.isfinite(d))
 
 
-def _topk_in_partition(batches: Iterator[pd.DataFrame], q_ids: np.ndarray, q_mat: np.ndarray, k: int,
-                       id_cols: Sequence[str], emb_col: str, exclude_self: bool,
-                       digits: int) -> Iterator[pd.DataFrame]:
-    """Per task: each query's k nearest rows of this partition, with exact distances."""
-    q_norm = (q_mat * q_mat).sum(1)
-    kept: list[pd.DataFrame] = []
-    for pdf in batches:
-        for start in range(0, len(pdf), ROWS_PER_BLOCK):
-            part = pdf.iloc[start:start + ROWS_PER_BLOCK]
-            x = np.stack(part[emb_col].to_numpy()).astype(np.float64)
-            mask = (part[id_cols[0]].to_numpy()[:, None] == q_ids[None, :]) if exclude_self else None
-            rows, cols = _block_best(x, (x * x).sum(1), q_mat, q_norm, k, mask)
-            diff = x[rows] - q_mat[cols]
-            kept.append(pd.DataFrame({"_q": cols, "distance": (diff * diff).sum(1),
-                                      **{c: part[c].to_numpy()[rows] for c in id_cols}}))
-        if len(kept) > 64:
-            kept = [_keep_best(pd.concat(kept, ignore_index=True), k, id_cols, digits)]
-    if kept:
-        out = _keep_best(pd.concat(kept, ignore_index=True), k, id_cols, digits)
-        out["qid"] = q_ids[out["_q"].to_numpy()]
-        yield out.drop(columns=["_q"])
-
-
-def _keep_best(cand: pd.DataFrame, k: int, id_cols: Sequence[str], digits: int) -> pd.DataFrame:
-    cand = cand.assign(_r=cand["distance"].round(digits))
-    cand = cand.sort_values(["_q", "_r", *id_cols], kind="mergesort")
-    return cand.groupby("_q", sort=False).head(k).drop(columns=["_r"])
+def _nearest_in_pairs(candidates: DataFrame, queries: DataFrame, keys: list[str], ids: list[str], k: int,
+                      exclude_self: bool, digits: int) -> DataFrame:
+    """Each query's k nearest candidates overall, where both sides meet in every group of equal ``keys``.
+
+    ``candidates`` has ids and _x, ``queries`` _query and _q.  Output: _query, rank, ids, distance (rounded).
+    """
+    types = {f.name: f.dataType for f in [*candidates.schema.fields, *queries.schema.fields]}
+    order = ["_query", "_rounded", *ids]
+
+    def best(found: pd.DataFrame) -> pd.DataFrame:
+        return found.sort_values(order, kind="mergesort").groupby("_query", sort=False).head(k)
+
+    def nearest(cs: pa.Table, qs: pa.Table) -> pa.Table:
+        found = pd.DataFrame({"_query": [], **{c: [] for c in ids}, "distance": []})
+        if cs.num_rows and qs.num_rows:
+            x, q, names = _matrix(cs["_x"]), _matrix(qs["_q"]), cs.select(ids).to_pandas()
+            q_ids, kept = qs["_query"].to_pandas().to_numpy(), None
+            step = max(1, DISTANCES_PER_BATCH // len(q))
+            for start in range(0, len(x), step):
+                part, named = x[start:start + step], names.iloc[start:start + step]
+                same = named[ids[0]].to_numpy()[:, None] == q_ids[None, :] if exclude_self else None
+                rows, cols = _block_best(part, q, k, same)
+                diff = part[rows] - q[cols]
+                new = named.iloc[rows].assign(_query=q_ids[cols], distance=(diff * diff).sum(1))
+                new["_rounded"] = new["distance"].round(digits)
+                kept = best(new if kept is None else pd.concat([kept, new]))
+            found = kept[["_query", *ids, "distance"]]
+        return pa.Table.from_pandas(found, schema=arrow_schema, preserve_index=False)
+
+    schema = T.StructType([T.StructField(c, types[c]) for c in ["_query", *ids]] + [T.StructField("distance", T.DoubleType())])
+    arrow_schema = to_arrow_schema(schema)
+    found = candidates.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(nearest, schema)
+    rounded = F.round("distance", digits)
+    w = Window.partitionBy("_query").orderBy(rounded.asc(), *[F.col(c).asc() for c in ids])
+    return (found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("_query", "rank", *ids, rounded.alias("distance")))
+
+
+def _dealt(df: DataFrame, by: Sequence[str], own: str, blocks: int, other: str, others: int) -> DataFrame:
+    """Put each row in one of ``blocks`` blocks and copy it to every block of the other side."""
+    return (df.withColumn(own, F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+
+
+def _blocks(rows: int, size: int) -> int:
+    return max(1, -(-rows // size))
 
 
 def knn(candidates: DataFrame, queries: DataFrame, qid: str, q_emb: str, id_cols: Sequence[str], emb_col: str,
@@ -150,34 +157,11 @@ def knn(candidates: DataFrame, queries: DataFrame, qid: str, q_emb: str, id_cols
     Output: qid, rank (from 1), id_cols, distance (rounded).
     """
     ids = list(id_cols)
-    id_types = {f.name: f.dataType for f in candidates.schema.fields}
-    q_type = {f.name: f.dataType for f in queries.schema.fields}[qid]
-    schema = T.StructType([T.StructField(c, id_types[c]) for c in ids]
-                          + [T.StructField("distance", T.DoubleType()), T.StructField("qid", q_type)])
-    total = queries.count()
-    out_schema = T.StructType([T.StructField(qid, q_type), T.StructField("rank", T.IntegerType())]
-                              + [T.StructField(c, id_types[c]) for c in ids]
-                              + [T.StructField("distance", T.DoubleType())])
-    if total == 0:
-        return candidates.sparkSession.createDataFrame([], out_schema)
-    parts = []
-    for start in range(0, total, QUERY_BLOCK):
-        block = (queries.select(qid, q_emb).orderBy(qid).offset(start).limit(QUERY_BLOCK).collect())
-        q_ids = np.array([r[0] for r in block])
-        q_mat = np.array([np.asarray(r[1], dtype=np.float64) for r in block])
-
-        def run(batches, q_ids=q_ids, q_mat=q_mat):
-            return _topk_in_partition(batches, q_ids, q_mat, k, ids, emb_col, exclude_self, digits)
-
-        parts.append(candidates.select(*ids, emb_col).mapInPandas(run, schema))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    rounded = F.round("distance", digits)
-    w = Window.partitionBy("qid").orderBy(rounded.asc(), *[F.col(c).asc() for c in ids])
-    return (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("qid").alias(qid), F.col("rank").cast("int").alias("rank"), *ids,
-                    rounded.alias("distance")))
+    q_blocks, c_blocks = _blocks(queries.count(), QUERIES_PER_BLOCK), _blocks(candidates.count(), CANDIDATES_PER_BLOCK)
+    cs = _dealt(candidates.select(*ids, F.col(emb_col).alias("_x")), ids, "_c_block", c_blocks, "_q_block", q_blocks)
+    qs = _dealt(queries.select(F.col(qid).alias("_query"), F.col(q_emb).alias("_q")), ["_query"], "_q_block", q_blocks,
+                "_c_block", c_blocks)
+    return _nearest_in_pairs(cs, qs, ["_q_block", "_c_block"], ids, k, exclude_self, digits).withColumnRenamed("_query", qid)
 
 
 class VectorTableError(ValueError):
@@ -185,99 +169,70 @@ class VectorTableError(ValueError):
 
 
 def write_vector_table(df: DataFrame, path: str, id_col: str = "chunk_id", emb_col: str = "embedding") -> None:
-    """Replace the vector table at ``path`` after one aggregate proves unique ids and one vector length."""
-    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(id_col).alias("ids"),
-                   F.count_if(F.col(id_col).isNull()).alias("null_ids"),
-                   F.min(F.size(emb_col)).alias("min_dim"), F.max(F.size(emb_col)).alias("max_dim")).first()
+    """Replace the vector table at ``path``, once unique ids and one vector length are proven.
+
+    The rows are computed once: they are staged, checked, and only then take the table's place.
+    """
+    staged = f"{run_folder(df.sparkSession, 'vector_table')}/staged"
+    df.write.parquet(staged)
+    table = df.sparkSession.read.parquet(staged)
+    stats = table.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(id_col).alias("ids"),
+                      F.count_if(F.col(id_col).isNull()).alias("null_ids"),
+                      F.min(F.size(emb_col)).alias("min_dim"), F.max(F.size(emb_col)).alias("max_dim")).first()
     if stats["null_ids"] or stats["ids"] != stats["rows"]:
         raise VectorTableError(f"{id_col} is not unique and non-null ({stats['ids']} ids for {stats['rows']} rows)")
     if stats["rows"] and (stats["min_dim"] != stats["max_dim"] or stats["min_dim"] is None or stats["min_dim"] < 0):
         raise VectorTableError(f"vectors differ in length ({stats['min_dim']} to {stats['max_dim']})")
-    df.write.mode("overwrite").parquet(path)
+    table.write.mode("overwrite").parquet(path)
 
 
-# Approximate search (inverted-file index over k-means lists).
-ROWS_PER_LIST_BLOCK = 20_000
-# Share of the lists each vector searches; 0.5 keeps recall of the exact five above 0.9 on 64-d data.
-PROBE_SHARE = 0.5
+# Approximate search: the number of lists is fixed, so a vector is copied equally often however many there are.
+LISTS = 16
+PROBES = 11  # keeps recall of the exact five above 0.9 on vectors that spread evenly in 64 dimensions
 
 
-def approx_knn(vecs: DataFrame, id_col: str, emb_col: str, k: int, n_probe: int | None = None,
-               seed: int = 42) -> DataFrame:
-    """Approximate k nearest other vectors per vector: an inverted-file index over k-means lists.
+def approx_knn(vecs: DataFrame, id_col: str, emb_col: str, k: int, probes: int = PROBES, seed: int = 42) -> DataFrame:
+    """Approximate k nearest other vectors per vector, by an inverted file of k-means lists.
 
-    Vectors are clustered into about sqrt(n) lists (Spark ML k-means); each
-    vector searches the ``n_probe`` lists with the nearest centres.  Lists are
-    cut into blocks of at most ``ROWS_PER_LIST_BLOCK`` members and each (list,
-    block) group is scored with numpy, so no group grows with a hot list.
-    Distances reported are true squared Euclidean distances; vectors left with
-    fewer than k neighbours fall back to the exact search.
+    Each vector searches the ``probes`` lists with the nearest centres.  Lists and the vectors that search them are both
+    dealt into blocks of bounded size.  Distances are true squared Euclidean distances; vectors left with fewer than k
+    neighbours are searched exactly.
     Output: id, rank, neighbor_id, distance.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    id_type = vecs.schema[id_col].dataType
     n = vecs.count()
     if n < 2:
-        id_type = {f.name: f.dataType for f in vecs.schema.fields}[id_col]
         return vecs.sparkSession.createDataFrame([], T.StructType([
             T.StructField(id_col, id_type), T.StructField("rank", T.IntegerType()),
             T.StructField("neighbor_id", id_type), T.StructField("distance", T.DoubleType())]))
-    lists = max(1, int(round(n ** 0.5)))
-    probes = n_probe or max(1, min(lists, int(np.ceil(lists * PROBE_SHARE))))
-    feats = vecs.select(id_col, emb_col, array_to_vector(emb_col).alias("features"))
-    centers = np.array(KMeans(k=lists, seed=seed, maxIter=20).fit(feats).clusterCenters())
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c_norm = (centers * centers).sum(1)
-        for pdf in batches:
-            x = np.stack(pdf[emb_col].to_numpy()).astype(np.float64)
-            d = (x * x).sum(1)[:, None] + c_norm[None, :] - 2.0 * x @ centers.T
-            order = np.argsort(d, axis=1)[:, :probes]
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), emb_col: pdf[emb_col].to_numpy(),
-                                "home": order[:, 0].astype(np.int32), "probes": list(order.astype(np.int32))})
-
-    id_type = {f.name: f.dataType for f in vecs.schema.fields}[id_col]
-    assigned = vecs.select(id_col, emb_col).mapInPandas(assign, T.StructType([
-        T.StructField(id_col, id_type), T.StructField(emb_col, T.ArrayType(T.FloatType())),
-        T.StructField("home", T.IntegerType()), T.StructField("probes", T.ArrayType(T.IntegerType()))]))
-    sizes = assigned.groupBy("home").count().collect()
-    blocks = {r["home"]: int(np.ceil(r["count"] / ROWS_PER_LIST_BLOCK)) for r in sizes}
-    block_table = F.broadcast(vecs.sparkSession.createDataFrame(list(blocks.items()), "list int, blocks int"))
-    cands = (assigned.select(F.col("home").alias("list"), id_col, emb_col)
-             .join(block_table, "list")
-             .withColumn("block", F.pmod(F.xxhash64(id_col), F.col("blocks")).cast("int")).drop("blocks"))
-    queries = (assigned.select(F.explode("probes").alias("list"), F.col(id_col).alias("_qid"),
-                               F.col(emb_col).alias("_q"))
-               .join(block_table, "list")
-               .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "_qid", "_q"))
-
-    out_schema = T.StructType([T.StructField("_qid", id_type), T.StructField("neighbor_id", id_type),
-                               T.StructField("distance", T.DoubleType())])
-
-    def score(qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
-        if qs.empty or cs.empty:
-            return pd.DataFrame({"_qid": [], "neighbor_id": [], "distance": []})
-        q = np.stack(qs["_q"].to_numpy()).astype(np.float64)
-        x = np.stack(cs[emb_col].to_numpy()).astype(np.float64)
-        x_ids, q_ids = cs[id_col].to_numpy(), qs["_qid"].to_numpy()
-        rows, cols = _block_best(x, (x * x).sum(1), q, (q * q).sum(1), k, x_ids[:, None] == q_ids[None, :])
-        diff = x[rows] - q[cols]
-        return pd.DataFrame({"_qid": q_ids[cols], "neighbor_id": x_ids[rows], "distance": (diff * diff).sum(1)})
-
-    found = (queries.groupBy("list", "block").cogroup(cands.groupBy("list", "block"))
-             .applyInPandas(score, out_schema).dropDuplicates(["_qid", "neighbor_id"]))
-    rounded = F.round("distance", 6)
-    w = Window.partitionBy("_qid").orderBy(rounded.asc(), F.col("neighbor_id").asc())
-    approx = (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-              .select(F.col("_qid").alias(id_col), F.col("rank").cast("int").alias("rank"), "neighbor_id",
-                      rounded.alias("distance")))
-    want = min(k, max(n - 1, 0))
-    short = approx.groupBy(id_col).count().where(F.col("count") >= want).select(id_col)
-    missing = vecs.join(short, id_col, "left_anti")
-    if want == 0 or missing.isEmpty():
+    features = vecs.select(array_to_vector(emb_col).alias("features"))
+    centers = np.array(KMeans(k=min(LISTS, n), seed=seed, maxIter=20).fit(features).clusterCenters())
+
+    @F.pandas_udf("array<int>")
+    def nearest_lists(batch: pd.Series) -> pd.Series:
+        x = np.stack(batch.to_numpy()).astype(np.float64)
+        d = (centers * centers).sum(1)[None, :] - 2.0 * x @ centers.T
+        return pd.Series(list(np.argsort(d, axis=1)[:, :probes].astype(np.int32)))
+
+    placed = cut_lineage(vecs.select(id_col, emb_col, nearest_lists(emb_col).alias("_lists")))
+    sizes = placed.groupBy(F.element_at("_lists", 1).alias("_list")).count().collect()
+    parts = F.create_map(*[F.lit(x) for r in sizes for x in (r["_list"], _blocks(r["count"], CANDIDATES_PER_BLOCK))])
+    q_blocks = _blocks(n, QUERIES_PER_BLOCK)
+    cs = (placed.select(F.col(id_col).alias("neighbor_id"), F.col(emb_col).alias("_x"), F.element_at("_lists", 1).alias("_list"))
+          .withColumn("_part", F.pmod(F.xxhash64("neighbor_id"), parts[F.col("_list")]).cast("int"))
+          .withColumn("_q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
+    qs = (placed.select(F.col(id_col).alias("_query"), F.col(emb_col).alias("_q"), F.explode("_lists").alias("_list"))
+          .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce(parts[F.col("_list")], F.lit(1)) - 1)))
+          .withColumn("_q_block", F.pmod(F.xxhash64("_query"), F.lit(q_blocks)).cast("int")))
+    approx = cut_lineage(_nearest_in_pairs(cs, qs, ["_list", "_part", "_q_block"], ["neighbor_id"], k, True, 6)
+                         .withColumnRenamed("_query", id_col))
+    enough = approx.groupBy(id_col).count().where(F.col("count") >= min(k, n - 1)).select(id_col)
+    missing = vecs.join(enough, id_col, "left_anti")
+    if missing.isEmpty():
         return approx
-    exact = knn(vecs, missing.select(F.col(id_col).alias("_qid"), F.col(emb_col).alias("_q")), "_qid", "_q",
-                [id_col], emb_col, k, exclude_self=True)
-    exact = exact.select(F.col("_qid").alias(id_col), "rank", F.col(id_col).alias("neighbor_id"), "distance")
+    exact = knn(vecs.select(F.col(id_col).alias("neighbor_id"), emb_col), missing.withColumnRenamed(emb_col, "_emb"),
+                id_col, "_emb", ["neighbor_id"], emb_col, k, exclude_self=True)
     return approx.join(missing.select(id_col), id_col, "left_anti").unionByName(exact)

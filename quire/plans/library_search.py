@@ -75,7 +75,7 @@ def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_hits(chunks: DataFrame, qs: DataFrame, k: int = K) -> DataFrame:
     """Top-k chunks per question by BM25 (ties by chunk_id) with their document's metadata."""
     index = bm25.build_index(chunks, ["chunk_id"])
-    top = bm25.search_local(index, qs, "question_id", "question", chunks, ["chunk_id"], k)
+    top = bm25.search(index, qs, "question_id", "question", ["chunk_id"], k)
     return top.join(chunks.select("chunk_id", *META), "chunk_id").select(
         "question_id", "rank", "chunk_id", "score", *META)
 
@@ -197,7 +197,7 @@ def build_retrieval_index(spark: SparkSession, tables_dir: str, work_dir: str |
         vecs = vectors.encode_with_model(stored, "text", "embedding", encoder_factory)
     vectors.write_vector_table(vecs.select("chunk_id", "text", "embedding", *META), f"{work}/vectors")
     index = bm25.build_index(stored, ["chunk_id"])
-    layers.overwrite_layer(index.postings, f"{work}/postings")
+    layers.overwrite_layer(index.chunks, f"{work}/tokens")
     layers.overwrite_layer(bm25.term_stats(index), f"{work}/terms")
     spark.createDataFrame([(index.total_chunks, index.mean_length)], "total_chunks bigint, mean_length double") \
         .write.mode("overwrite").parquet(f"{work}/corpus_stats")

@@ -15,9 +15,15 @@ def test_validation_runs_without_python(spark, data_dir):
         assert "WholeStageCodegen" in text or "*(" in text
 
 
-def test_chunking_has_no_single_partition_window(spark, data_dir):
+def test_chunking_is_done_row_by_row(spark, data_dir):
     text = plan_text(corpus_search.chunk_words(spark, f"{data_dir}/sf0.001"))
-    assert "Window" not in text and "SinglePartition" not in text
+    assert "posexplode" in text and "Scan parquet" in text
+    assert "Window" not in text and "SinglePartition" not in text and "hashpartitioning" not in text
+
+
+def test_keyword_search_shuffles_no_tokens(spark, data_dir):
+    text = plan_text(corpus_search.bm25_topk_documents(spark, f"{data_dir}/sf0.001"))
+    assert all("tokens" not in line for line in text.splitlines() if "Exchange" in line)
 
 
 def test_gold_documents_are_numbered_without_a_global_window(spark, data_dir):

@@ -65,13 +65,14 @@ def test_bm25_top_k_matches_brute_force_with_padding_and_negative_idf(spark):
     cdf = spark.createDataFrame(list(docs.items()), "id int, text string")
     qdf = spark.createDataFrame(list(queries.items()), "q int, text string")
     index = bm25.build_index(cdf, ["id"])
-    scored = bm25.score(index, qdf, "q", "text")
-    top = bm25.top_k(scored, qdf, cdf, "q", ["id"], ["id"], 5).orderBy("q", "rank").collect()
+    top = bm25.search(index, qdf, "q", "text", ["id"], 5).orderBy("q", "rank").collect()
     for q, qt in queries.items():
         assert [r.id for r in top if r.q == q] == brute_bm25(docs, qt), q
 
 
-def test_exact_knn_matches_numpy(spark):
+def test_exact_knn_matches_numpy(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERIES_PER_BLOCK", 2)
+    monkeypatch.setattr(vectors, "CANDIDATES_PER_BLOCK", 25)
     rng = np.random.default_rng(7)
     cands = rng.normal(size=(60, 8)).astype(np.float32)
     qs = rng.normal(size=(5, 8)).astype(np.float32)
@@ -89,8 +90,6 @@ def test_hashed_vector_is_unit_length_and_matches_python(spark):
     t = "Books, books and more BOOKS"
     df = spark.createDataFrame([(t,), ("",)], "t string")
     v = df.select(vectors.hashed_vector(F.col("t")).alias("v")).collect()
-    native = df.select(vectors.hashed_vector_native(F.col("t")).alias("v")).collect()
-    assert np.allclose(v[0].v, native[0].v, atol=1e-6) and native[1].v == v[1].v
     counts = np.zeros(64)
     for tok in re.findall(r"\S+", t.lower()):
         counts[int(hashlib.md5(tok.encode()).hexdigest()[:8], 16) % 64] += 1
@@ -98,7 +97,7 @@ def test_hashed_vector_is_unit_length_and_matches_python(spark):
     assert v[1].v == [0.0] * 64
 
 
-def test_pruned_search_equals_exhaustive(spark):
+def test_bm25_in_many_small_blocks_matches_brute_force(spark, monkeypatch):
     import random
     rnd = random.Random(3)
     vocab = [f"w{i}" for i in range(60)]
@@ -109,11 +108,11 @@ def test_pruned_search_equals_exhaustive(spark):
     cdf = spark.createDataFrame(list(docs.items()), "id int, text string")
     qdf = spark.createDataFrame(list(queries.items()), "q int, text string")
     index = bm25.build_index(cdf, ["id"])
-    pruned = bm25.search(index, qdf, "q", "text", cdf, ["id"], 5).orderBy("q", "rank").collect()
-    local = bm25.search_local(index, qdf, "q", "text", cdf, ["id"], 5).orderBy("q", "rank").collect()
+    monkeypatch.setattr(bm25, "QUERIES_PER_BLOCK", 12)
+    monkeypatch.setattr(bm25, "SCORES_PER_BATCH", 100)
+    top = bm25.search(index, qdf, "q", "text", ["id"], 5).orderBy("q", "rank").collect()
     for q, qt in queries.items():
-        assert [r.id for r in pruned if r.q == q] == brute_bm25(docs, qt), q
-        assert [r.id for r in local if r.q == q] == brute_bm25(docs, qt), q
+        assert [r.id for r in top if r.q == q] == brute_bm25(docs, qt), q
 
 
 def test_ordinals_number_rows_in_order_across_partitions(spark):
@@ -130,3 +129,16 @@ def test_knn_with_no_queries_or_single_vector_is_empty(spark):
     qdf = spark.createDataFrame([], "q long, qe array<float>")
     assert vectors.knn(cdf, qdf, "q", "qe", ["id"], "emb", 3).count() == 0
     assert vectors.approx_knn(cdf, "id", "emb", 3).count() == 0
+
+
+def test_approximate_knn_finds_nine_tenths_of_the_exact_neighbours(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERIES_PER_BLOCK", 700)
+    monkeypatch.setattr(vectors, "CANDIDATES_PER_BLOCK", 100)
+    vecs = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").select("vec_id", "embedding")
+    x, ids = (np.stack(c) for c in zip(*[(np.array(r.embedding, float), r.vec_id) for r in vecs.collect()]))
+    got = vectors.approx_knn(vecs, "vec_id", "embedding", 5).toPandas().groupby("vec_id")["neighbor_id"].agg(set)
+    d = (x * x).sum(1)[:, None] + (x * x).sum(1)[None, :] - 2 * x @ x.T
+    np.fill_diagonal(d, np.inf)
+    exact = ids[np.argsort(d, axis=1)[:, :5]]
+    assert len(got) == len(ids) and all(len(s) == 5 for s in got)
+    assert np.mean([len(got[i] & set(e)) / 5 for i, e in zip(ids, exact)]) >= 0.9
