@@ -2,10 +2,7 @@
 
 ``upsert`` replaces every target row whose key matches a source key with the
 whole source row (nulls included) and inserts unmatched source rows; a null
-key never matches.  The target side is never broadcast; the source side is,
-after its row count is checked, so the target is read once without a
-shuffle.  Larger sources fall back to a sort-merge join, where adaptive
-execution splits a hot target key across tasks.
+key never matches.  Both happen in one full outer join, so each side is read once.
 """
 
 from __future__ import annotations
@@ -19,14 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.session import broadcast_if_small
 from quire.sources.layers import lossless
 
 log = logging.getLogger(__name__)
 
-# Sources up to this many rows are broadcast to the join.
-BROADCAST_SOURCE_ROWS = 2_000_000
-
 
 class MergeConflictError(ValueError):
     """A target row matches two or more source rows."""
@@ -88,15 +81,11 @@ def upsert(target: DataFrame, source: DataFrame, key: str, check: bool = True) -
     if check:
         check_single_match(target, source, key)
     cols = target.columns
-    src = source.select(*cols)
-    tagged = src.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_matched"))
-    tagged = broadcast_if_small(tagged, BROADCAST_SOURCE_ROWS)
-    joined = target.join(tagged, target[key] == tagged[f"_s_{key}"], "left")
-    replaced = joined.select(*[
-        F.when(F.col("_matched"), F.col(f"_s_{c}")).otherwise(target[c]).alias(c) for c in cols
-    ])
-    inserts = src.join(target.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return replaced.unionByName(inserts.select(*cols))
+    old = target.select(F.col(key).alias("_old_key"), F.struct(*cols).alias("_old"))
+    new = source.select(F.col(key).alias("_new_key"), F.struct(*cols).alias("_new"))
+    merged = old.join(new, F.col("_old_key") == F.col("_new_key"), "full_outer")
+    row = F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("_old"))
+    return merged.select(row.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 @dataclass(frozen=True)
@@ -167,7 +156,7 @@ def replay_batches(target: DataFrame, updates: DataFrame, key: str, batch_col: s
         F.min_by("n", batch_col).alias("first_rows"), F.max_by("row", batch_col).alias("last_row"))
 
     cols = [key, *payload_cols]
-    matched = broadcast_if_small(per_key.select(F.col(key).alias("_k"), "last_row"), BROADCAST_SOURCE_ROWS)
+    matched = per_key.select(F.col(key).alias("_k"), "last_row")
     replaced = target.join(matched, target[key] == matched["_k"], "left").select(*[
         F.when(F.col("_k").isNotNull(), F.col(f"last_row.{c}")).otherwise(target[c]).alias(c) if c != key
         else target[key] for c in cols

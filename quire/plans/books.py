@@ -27,15 +27,15 @@ def book_contract(current_year: int = CURRENT_YEAR) -> RecordContract:
     """The submission record contract (ten required fields and their value rules)."""
     return RecordContract(fields=(
         FieldSpec("book_id", (Rule("not_positive", "must be greater than 0", lambda c: c <= 0),)),
-        FieldSpec("isbn", (Rule("empty", "ISBN cannot be empty.", lambda c: F.length(c) == 0),)),
-        FieldSpec("title", (Rule("blank", "Title cannot be empty.", lambda c: ~has_visible_char(c)),)),
+        FieldSpec("isbn", (Rule("empty", "is an empty text", lambda c: F.length(c) == 0),)),
+        FieldSpec("title", (Rule("blank", "has no visible character", lambda c: ~has_visible_char(c)),)),
         FieldSpec("author"),
         FieldSpec("publisher_name"),
         FieldSpec("publisher_city"),
         FieldSpec("category"),
-        FieldSpec("language", (Rule("not_allowed", "Language must be Arabic or English.",
+        FieldSpec("language", (Rule("not_allowed", f"is not one of {', '.join(ALLOWED_LANGUAGES)}",
                                     lambda c: ~c.isin(*ALLOWED_LANGUAGES)),)),
-        FieldSpec("publication_year", (Rule("future", "Publication year cannot be in the future.",
+        FieldSpec("publication_year", (Rule("future", f"is later than {current_year}",
                                             lambda c: c > F.lit(current_year)),)),
         FieldSpec("submission_date", (Rule("bad_date", "must be a real date written YYYY-MM-DD",
                                            lambda c: ~is_real_date(c)),)),

@@ -12,7 +12,7 @@ from quire.operators import merge
 from quire.operators.lakehouse import run_instant
 from quire.plans.books import SILVER_COLUMNS, SILVER_SCHEMA, SILVER_SQL
 from quire.plans.lakehouse import gold_from_silver, refresh_layers, valid_rows
-from quire.session import run_folder
+from quire.session import cut_lineage, run_folder
 from quire.sources import layers
 from quire.sources.tables import read_table
 
@@ -39,6 +39,12 @@ def latest_corrections(updates: DataFrame, instant: dt.datetime) -> DataFrame:
     return merge.conform(latest, SILVER_SCHEMA, "ingestion_time", instant)
 
 
+def merge_into_silver(spark: SparkSession, silver: DataFrame, updates: DataFrame, instant: dt.datetime) -> DataFrame:
+    """``silver`` with each book's latest correction; the reduced corrections are computed once."""
+    source = cut_lineage(latest_corrections(updates, instant))
+    return merge.upsert(silver, source, KEY)
+
+
 def merge_corrections(spark: SparkSession, tables_dir: str, work_dir: str) -> tuple[str, str]:
     """Refresh the layers, merge the latest corrections into Silver as a new version, rebuild Gold.
 
@@ -48,9 +54,7 @@ def merge_corrections(spark: SparkSession, tables_dir: str, work_dir: str) -> tu
     at = run_instant()
     refreshed = refresh_layers(spark, valid_rows(spark, tables_dir), work_dir, at)
     target = layers.read_layer(spark, refreshed.silver_path)
-    source = latest_corrections(read_updates(spark, tables_dir), at)
-    merge.check_single_match(target, source, KEY)
-    merged = merge.upsert(target, source, KEY, check=False)
+    merged = merge_into_silver(spark, target, read_updates(spark, tables_dir), at)
     silver_v2, gold_v2 = f"{work_dir}/silver_v2", f"{work_dir}/gold_v2"
     layers.overwrite_layer(merged, silver_v2)
     layers.overwrite_layer(gold_from_silver(layers.read_layer(spark, silver_v2)), gold_v2)

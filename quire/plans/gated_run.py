@@ -18,12 +18,14 @@ from quire.operators import quality as q
 from quire.plans import intake, library_search, quality
 from quire.plans.books import SILVER_SQL, VALID_SUBMISSIONS_SQL
 from quire.plans.lakehouse import refresh_layers
-from quire.session import run_folder
+from quire.session import lasting_folder, run_folder
 from quire.sources import layers
 from quire.sources.tables import SUBMISSION_COLUMNS
 
 log = logging.getLogger(__name__)
 
+# The audit table that all runs append to, unless another path is given.
+AUDIT = "stage_events"
 STAGES = ("ingestion", "lakehouse", "quality_gate", "retrieval")
 
 
@@ -82,14 +84,14 @@ def run_pipeline(spark: SparkSession, tables_dir: str, work_dir: str, audit_path
 def gated_books_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per stage: COMPLETE or FAIL for stages that ran, SKIPPED after a failure."""
     work = run_folder(spark, "gated_books_run")
-    results, _ = run_pipeline(spark, tables_dir, work, f"{work}/audit")
+    results, _ = run_pipeline(spark, tables_dir, work, lasting_folder(spark, AUDIT))
     return spark.createDataFrame(results, "stage string, status string, row_count bigint")
 
 
 def record_stage_events(spark: SparkSession, tables_dir: str, audit_path: str | None = None) -> DataFrame:
     """The audit rows one gated run appended (earlier rows of the table stay as they were)."""
     work = run_folder(spark, "record_stage_events")
-    path = audit_path or f"{work}/audit"
+    path = audit_path or lasting_folder(spark, AUDIT)
     _, run_id = run_pipeline(spark, tables_dir, work, path)
     return (spark.read.schema(audit.EVENT_SCHEMA).parquet(path).where(F.col("run_id") == run_id)
             .select("run_id", "job_name", "event_type", "event_time", "row_count"))

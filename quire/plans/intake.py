@@ -86,7 +86,8 @@ def publish_valid_submissions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ingest_submissions(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                       publish_fmt: str = "text") -> DataFrame:
+                       publish_fmt: str = "text", kafka_options: dict[str, str] | None = None,
+                       topic_name: str = "catalog.submissions") -> DataFrame:
     """Check the source, write valid and rejected tables, publish valid rows, report each row.
 
     The source is read and validated once: annotated rows are written to one
@@ -94,17 +95,17 @@ def ingest_submissions(spark: SparkSession, tables_dir: str, work_dir: str | Non
     ``route=rejected`` folders are the valid and rejected tables (see
     ``routed_rows``).  Publishing and the per-row report
     read the stored table, not the source.  Outputs go under ``work_dir``
-    (a fresh shared folder by default): ``routed/`` and ``messages/``.
+    (a fresh shared folder by default): ``routed/`` and ``messages/``.  With ``publish_fmt='kafka'`` messages go to
+    ``topic_name`` on the broker that ``kafka_options`` names (``kafka.bootstrap.servers``).
     """
     work = work_dir or run_folder(spark, "ingest_submissions")
-    source = require_source(spark, table_path(tables_dir, SUBMISSIONS), CONTRACT_FIELDS)
-    source = source.select(*[F.col(f.name).cast(f.dataType) for f in SUBMISSION_SCHEMA.fields])
-    annotated = ct.annotate(source, book_contract())
+    require_source(spark, table_path(tables_dir, SUBMISSIONS), CONTRACT_FIELDS)
+    annotated = ct.annotate(read_submissions(spark, tables_dir), book_contract())
     route = F.when(F.size("failed_fields") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
     (annotated.select(*SUBMISSION_COLUMNS, "failed_fields", "error", route.alias("route"))
      .write.mode("overwrite").partitionBy("route").parquet(f"{work}/routed"))
     stored_valid = routed_rows(spark, work, "valid").select(*SUBMISSION_COLUMNS)
-    publish_valid_rows(spark, stored_valid, f"{work}/messages", publish_fmt)
+    publish_valid_rows(spark, stored_valid, f"{work}/messages", publish_fmt, kafka_options, topic_name)
     routed = spark.read.parquet(f"{work}/routed")
     return routed.select("submission_id", (F.col("route") == "valid").alias("is_valid"), "failed_fields")
 

@@ -22,7 +22,7 @@ from quire.plans.books import CHECKED_SUBMISSIONS_SQL, CONTRACT_FIELDS, IS_VALID
 from quire.session import run_folder
 from quire.sources.tables import read_table, table_path
 from quire.streaming import sinks
-from quire.streaming.topic import stored_messages
+from quire.streaming.topic import kafka_messages, stored_messages
 
 log = logging.getLogger(__name__)
 
@@ -99,8 +99,13 @@ def consumed_outcomes(spark: SparkSession, bronze: str, quarantine: str) -> Data
     return valid.unionByName(other)
 
 
+def consume_kafka_topic(spark: SparkSession, topic_name: str, kafka_options: dict[str, str], work_dir: str) -> DataFrame:
+    """Consume a broker's topic from where the last run under ``work_dir`` stopped; one outcome row per record so far."""
+    return consumed_outcomes(spark, *consume(spark, kafka_messages(spark, topic_name, kafka_options), work_dir))
+
+
 def consume_submission_topic(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Consume the topic from the earliest offset into Bronze and quarantine; one outcome row per record."""
+    """Consume the stored topic from the earliest offset into Bronze and quarantine; one outcome row per record."""
     work = work_dir or run_folder(spark, "consume_submission_topic")
     bronze, quarantine = consume(spark, stored_messages(spark, table_path(tables_dir, MESSAGES)), work)
     outcomes = consumed_outcomes(spark, bronze, quarantine)
@@ -186,18 +191,18 @@ FROM t
 """
 
 # Expected-result SQL (DuckDB): each record's outcome, and Gold counts of distinct valid deliveries.
-_CHECKED_RECORDS_SQL = CHECKED_SUBMISSIONS_SQL.replace(
+CHECKED_RECORDS_SQL = CHECKED_SUBMISSIONS_SQL.replace(
     "FROM book_submissions",
-    f"FROM (SELECT t.*, m.msg_key, m.payload FROM ({TYPED_PAYLOADS_SQL}) t JOIN submission_messages m USING (message_id))")
+    f"FROM (SELECT t.*, m.msg_key, m.payload, m.published_at FROM ({TYPED_PAYLOADS_SQL}) t JOIN submission_messages m USING (message_id))")
 RECORD_OUTCOMES_SQL = f"""
 SELECT message_id,
        CASE WHEN NOT decodable THEN 'malformed' WHEN NOT ({IS_VALID_SQL}) THEN 'rejected' ELSE 'valid' END AS status,
        CASE WHEN decodable AND {IS_VALID_SQL} THEN book_id END AS book_id
-FROM ({_CHECKED_RECORDS_SQL})
+FROM ({CHECKED_RECORDS_SQL})
 """
 DISTINCT_DELIVERY_GOLD_SQL = f"""
 SELECT category, language, count(*) AS number_of_books
-FROM (SELECT DISTINCT msg_key, payload, category, language FROM ({_CHECKED_RECORDS_SQL})
+FROM (SELECT DISTINCT msg_key, payload, category, language FROM ({CHECKED_RECORDS_SQL})
       WHERE decodable AND {IS_VALID_SQL})
 GROUP BY ALL
 """

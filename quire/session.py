@@ -1,4 +1,4 @@
-"""Session helpers: shared working folders and sizing checks.
+"""Session helpers: shared working folders and stored intermediate results.
 
 Jobs that write layers, sinks or checkpoints put them under the folder the
 cluster names in ``spark.checkpoint.dir`` (shared storage on a cluster).  Without
@@ -29,6 +29,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder under the shared root that all runs have in common for ``name``."""
+    return f"{shared_root(spark)}/quire/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/quire/{job}/{uuid.uuid4().hex}"
@@ -51,19 +56,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
-
-    Larger sides are left to the planner (shuffle join, AQE skew splitting).
-    """
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the session's cores when it arrives in fewer partitions.
 
