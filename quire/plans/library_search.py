@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import bm25, fusion, text, vectors
@@ -20,6 +20,7 @@ from quire.plans.books import (
     ANSWER_TEMPLATE, CITATION_TEMPLATE, GOLD_SQL, LONG_TEMPLATE, SHORT_TEMPLATE, VISIBLE_CHAR_SQL,
 )
 from quire.operators.lakehouse import ordinals
+from quire.plans import stored_index
 from quire.plans.lakehouse import gold_table
 from quire.plans.ranking_sql import bm25_ranking_sql, hashed_vectors_sql, rrf_sql, sq_distance_sql
 from quire.session import cut_lineage, run_folder
@@ -36,10 +37,15 @@ class EmptyGoldError(ValueError):
     """Gold has no rows; there is nothing to index."""
 
 
+def worded(column: str) -> Column:
+    """A Gold value as texts show it; corrections can leave it null."""
+    return F.coalesce(F.col(column), F.lit("None"))
+
+
 def render_documents(gold: DataFrame, template: str = LONG_TEMPLATE) -> DataFrame:
     """One document per Gold row: doc_id, text, category, language, number_of_books."""
     numbered = ordinals(gold, ["category", "language"], "_n")
-    body = fusion.render(template, {"c": F.col("category"), "l": F.col("language"), "n": F.col("number_of_books")})
+    body = fusion.render(template, {"c": worded("category"), "l": worded("language"), "n": F.col("number_of_books")})
     return numbered.select(F.concat(F.lit("doc_"), F.col("_n").cast("string")).alias("doc_id"),
                            body.alias("text"), "category", "language", "number_of_books")
 
@@ -89,7 +95,7 @@ def dense_hits(chunks: DataFrame, qs: DataFrame, k: int = K) -> DataFrame:
 
 def top1_answers(best: DataFrame, qs: DataFrame, chunks: DataFrame) -> DataFrame:
     """Templated answer and citation from each question's best chunk."""
-    vals = {"n": F.col("number_of_books"), "c": F.col("category"), "l": F.col("language"), "doc_id": F.col("doc_id")}
+    vals = {"n": F.col("number_of_books"), "c": worded("category"), "l": worded("language"), "doc_id": F.col("doc_id")}
     return (qs.select("question_id", "question")
             .join(best.select("question_id", "chunk_id"), "question_id", "left")
             .join(chunks.select("chunk_id", "text", *META), "chunk_id", "left")
@@ -188,20 +194,7 @@ def build_retrieval_index(spark: SparkSession, tables_dir: str, work_dir: str |
                           encoder_factory=None) -> DataFrame:
     """Write chunk, vector and keyword-index tables for the Gold documents; return the chunk table."""
     work = work_dir or run_folder(spark, "build_retrieval_index")
-    chunks = gold_chunks(spark, tables_dir)
-    layers.overwrite_layer(chunks, f"{work}/chunks")
-    stored = layers.read_layer(spark, f"{work}/chunks")
-    if encoder_factory is None:
-        vecs = stored.withColumn("embedding", vectors.hashed_vector(F.col("text")))
-    else:
-        vecs = vectors.encode_with_model(stored, "text", "embedding", encoder_factory)
-    vectors.write_vector_table(vecs.select("chunk_id", "text", "embedding", *META), f"{work}/vectors")
-    index = bm25.build_index(stored, ["chunk_id"])
-    layers.overwrite_layer(index.chunks, f"{work}/tokens")
-    layers.overwrite_layer(bm25.term_stats(index), f"{work}/terms")
-    spark.createDataFrame([(index.total_chunks, index.mean_length)], "total_chunks bigint, mean_length double") \
-        .write.mode("overwrite").parquet(f"{work}/corpus_stats")
-    return stored
+    return stored_index.write_index(spark, gold_chunks(spark, tables_dir), work, encoder_factory).chunks
 
 
 def _template_sql(template: str) -> str:
