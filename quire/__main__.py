@@ -1,107 +1,32 @@
 """Run one job from the command line.
 
-    python -m quire JOB TABLES_DIR [--out PATH] [--format parquet|json|csv] [--show N]
+    python -m quire MODULE:JOB TABLES_DIR [--out PATH] [--format parquet|json|csv] [--show N]
 
-Without ``--out`` the first rows are printed.  Writes and checkpoints go under
-``spark.checkpoint.dir`` (set it to shared storage on a cluster).
+MODULE is the full name of the module that holds the job, as in
+``quire.plans.lakehouse:refresh_lakehouse_layers``.  Without ``--out`` the first
+rows are printed.  Writes and checkpoints go under ``spark.checkpoint.dir`` (set
+it to shared storage on a cluster).
 """
 
 from __future__ import annotations
 
 import argparse
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from quire.plans import (
-    corpus_search, corrections, gated_run, intake, lakehouse, library_search, lineage, messages, quality,
-)
-
-JOBS = {
-    # intake
-    "source_precheck": intake.source_precheck,
-    "contract_rule_violations": intake.contract_rule_violations,
-    "valid_submissions": intake.valid_submissions,
-    "rejected_submissions": intake.rejected_submissions,
-    "validation_summary": intake.validation_summary,
-    "rejection_breakdown": intake.rejection_breakdown,
-    "csv_round_trip": intake.csv_round_trip,
-    "bronze_ingestion_stamp": intake.bronze_ingestion_stamp,
-    "publish_valid_submissions": intake.publish_valid_submissions,
-    "ingest_submissions": intake.ingest_submissions,
-    "publisher_rejection_rates": intake.publisher_rejection_rates,
-    "stream_validate_submissions": intake.stream_validate_submissions,
-    # lakehouse
-    "refresh_lakehouse_layers": lakehouse.refresh_lakehouse_layers,
-    "reconcile_layer_counts": lakehouse.reconcile_layer_counts,
-    "silver_typing": lakehouse.silver_typing,
-    "dedup_identical_rows": lakehouse.dedup_identical_rows,
-    "dedup_by_isbn": lakehouse.dedup_by_isbn,
-    "isbn_conflicts": lakehouse.isbn_conflicts,
-    "isbn_shape_profile": lakehouse.isbn_shape_profile,
-    "sorted_gold_report": lakehouse.sorted_gold_report,
-    "book_lookup": lakehouse.book_lookup,
-    "overwrite_layer": lakehouse.overwrite_layer,
-    "append_bronze_checked": lakehouse.append_bronze_checked,
-    # corrections
-    "conform_update_batch": corrections.conform_update_batch,
-    "upsert_book_changes": corrections.upsert_book_changes,
-    "gold_after_upsert": corrections.gold_after_upsert,
-    "replay_update_batches": corrections.replay_update_batches,
-    # quality
-    "check_not_null": quality.check_not_null,
-    "check_in_set": quality.check_in_set,
-    "check_between": quality.check_between,
-    "unexpected_value_sample": quality.unexpected_value_sample,
-    "run_quality_gate": quality.run_quality_gate,
-    "quality_verdict": quality.quality_verdict,
-    "result_json_files": quality.result_json_files,
-    # lineage
-    "stage_durations": lineage.stage_durations,
-    "stage_run_status": lineage.stage_run_status,
-    # library_search
-    "render_gold_documents": library_search.render_gold_documents,
-    "chunk_gold_documents": library_search.chunk_gold_documents,
-    "build_retrieval_index": library_search.build_retrieval_index,
-    "cite_keyword_hits": library_search.cite_keyword_hits,
-    "answer_top1_keyword": library_search.answer_top1_keyword,
-    "answer_top3_extractive": library_search.answer_top3_extractive,
-    "hybrid_answer_hashed": library_search.hybrid_answer_hashed,
-    "rerank_candidates": library_search.rerank_candidates,
-    "answer_library_questions": library_search.answer_library_questions,
-    # corpus_search
-    "chunk_words": corpus_search.chunk_words,
-    "bm25_index_stats": corpus_search.bm25_index_stats,
-    "bm25_topk_documents": corpus_search.bm25_topk_documents,
-    "embed_chunks_hashed": corpus_search.embed_chunks_hashed,
-    "dense_topk_hashed_documents": corpus_search.dense_topk_hashed_documents,
-    "rrf_fuse_rankings": corpus_search.rrf_fuse_rankings,
-    "store_chunk_vectors": corpus_search.store_chunk_vectors,
-    "dense_knn_embeddings": corpus_search.dense_knn_embeddings,
-    "dense_knn_approx": corpus_search.dense_knn_approx,
-    "embed_chunks_model": corpus_search.embed_chunks_model,
-    "hybrid_search_model": corpus_search.hybrid_search_model,
-    # messages
-    "contract_type_coercion": messages.contract_type_coercion,
-    "drop_redelivered_messages": messages.drop_redelivered_messages,
-    "consume_submission_topic": messages.consume_submission_topic,
-    "delivery_check": messages.delivery_check,
-    "stream_gold_counts": messages.stream_gold_counts,
-    # gated_run
-    "gated_books_run": gated_run.gated_books_run,
-    "record_stage_events": gated_run.record_stage_events,
-}
-
 
 def main() -> None:
-    parser = argparse.ArgumentParser(prog="quire", description="Run one book-platform job on Spark.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser = argparse.ArgumentParser(prog="quire", description="Run one job on Spark.")
+    parser.add_argument("job", help="MODULE:JOB, e.g. quire.plans.lakehouse:refresh_lakehouse_layers")
     parser.add_argument("tables_dir", help="folder with one Parquet table per input")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"quire-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir)
+    module, _, name = args.job.partition(":")
+    job = getattr(import_module(module), name)
+    result = job(SparkSession.builder.appName(f"quire-{name}").getOrCreate(), args.tables_dir)
     if args.out:
         writer = result.write.mode("overwrite")
         (writer.option("header", "true").csv(args.out) if args.format == "csv" else writer.format(args.format).save(args.out))
