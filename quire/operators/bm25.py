@@ -119,7 +119,8 @@ def search(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, order_
     arrow_schema = to_arrow_schema(schema)
     found = None
     for number in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64(qid), F.lit(blocks)) == number).select(qid, lower_words(F.col(text_col)).alias("tokens"))
+        block = (queries.where(F.pmod(F.xxhash64(qid), F.lit(blocks)) == number)
+                 .select(qid, lower_words(F.col(text_col)).alias("tokens")))
         keys = [r[0] for r in block.select(qid).collect()]
         places = {key: i for i, key in enumerate(keys)}
         terms = (block.select(qid, F.explode("tokens").alias("term")).groupBy(qid, "term").agg(F.count(F.lit(1)).alias("n"))
@@ -129,6 +130,7 @@ def search(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, order_
 
         def best(batches, shared=shared):
             asked, kept = shared.value, None
+            ascending = [True, False] + [True] * len(order_cols)
             step = max(1, SCORES_PER_BATCH // max(1, len(asked.ids)))
             for batch in batches:
                 for start in range(0, batch.num_rows, step):
@@ -143,7 +145,7 @@ def search(index: Bm25Index, queries: DataFrame, qid: str, text_col: str, order_
                     query = np.repeat(np.arange(len(asked.ids)), top.shape[1])
                     new = frame.iloc[order[top.ravel()]].assign(_query=query, score=points[query, top.ravel()] / 10 ** DIGITS)
                     kept = new if kept is None else pd.concat([kept, new])
-                    kept = kept.sort_values(["_query", "score", *order_cols], ascending=[True, False] + [True] * len(order_cols)).groupby("_query").head(k)
+                    kept = kept.sort_values(["_query", "score", *order_cols], ascending=ascending).groupby("_query").head(k)
             if kept is not None and len(kept):
                 kept["_query"] = [asked.ids[i] for i in kept["_query"]]
                 yield pa.RecordBatch.from_pandas(kept[["_query", *ids, "score"]], schema=arrow_schema, preserve_index=False)

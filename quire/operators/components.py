@@ -25,8 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        pairs = cut_lineage(small.select("e.*").where("a != b").distinct())
+        hung = large.join(least, "a")
+        small = hung.select("a", F.col("low").alias("b")).union(hung.select("b", "low"))
+        pairs = cut_lineage(small.where("a != b").distinct())
     tops = pairs.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(
         tops.join(pairs.select(F.col("a").alias("node")), "node", "left_anti"))

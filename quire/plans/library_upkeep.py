@@ -80,8 +80,9 @@ def evaluate_retrievers(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = fusion.rrf([dense, keyword], "question_id", ["chunk_id"]).where("fused_rank <= 5")
     found = (dense.withColumn("method", F.lit("dense")).unionByName(keyword.withColumn("method", F.lit("keyword")))
              .unionByName(both.select("question_id", "chunk_id", F.col("fused_rank").alias("rank"), F.lit("fused").alias("method"))))
-    categories, languages = (cut_lineage(named_values(questions, chunks.select(F.col(c).alias("value")))) for c in ("category", "language"))
-    meta = index.chunks.select("chunk_id", phrase(F.col("category")).alias("category"), phrase(F.col("language")).alias("language"))
+    categories, languages = (cut_lineage(named_values(questions, chunks.select(F.col(c).alias("value"))))
+                             for c in ("category", "language"))
+    meta = index.chunks.select("chunk_id", *[phrase(F.col(c)).alias(c) for c in ("category", "language")])
     spoken = languages.groupBy("question_id").agg(F.collect_set("value").alias("languages"))
     first = (found.join(meta, "chunk_id")
              .join(categories.withColumnRenamed("value", "category"), ["question_id", "category"], "left_semi")

@@ -23,6 +23,8 @@ SILVER_SCHEMA = T.StructType([T.StructField(f, _TYPES.get(f, T.StringType())) fo
 BRONZE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("delivery", T.StringType()),
                               T.StructField("ingestion_time", T.TimestampType())])
 
+BATCHED_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
 
 def newest_records(bronze: DataFrame) -> DataFrame:
     """One row per book: its newest record, where redeliveries count at their first delivery only."""
@@ -55,11 +57,13 @@ def follow_topic(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataF
         valid = (checked.where("status = 'valid'").withColumn("submission_date", strict_date(F.col("submission_date")))
                  .withColumn("ingestion_time", F.lit(at).cast("timestamp")).select(*BRONZE_SCHEMA.fieldNames()))
         sinks.write_batch(valid, f"{work_dir}/bronze", batch_id)
-        sinks.write_batch(checked.where("status != 'valid'").select(*QUARANTINE_SCHEMA.fieldNames()), f"{work_dir}/quarantine", batch_id)
+        refused = checked.where("status != 'valid'").select(*QUARANTINE_SCHEMA.fieldNames())
+        sinks.write_batch(refused, f"{work_dir}/quarantine", batch_id)
         checked.unpersist()
-        bronze = spark.read.schema(T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{work_dir}/bronze").where(F.col("batch_id") <= batch_id)
+        bronze = spark.read.schema(BATCHED_SCHEMA).parquet(f"{work_dir}/bronze").where(F.col("batch_id") <= batch_id)
         touched = bronze.where(F.col("batch_id") == batch_id).select("book_id").distinct()
-        silver = merge.upsert(silver_version(spark, work_dir, batch_id), newest_records(bronze.join(touched, "book_id", "left_semi")), "book_id", check=False)
+        newest = newest_records(bronze.join(touched, "book_id", "left_semi"))
+        silver = merge.upsert(silver_version(spark, work_dir, batch_id), newest, "book_id", check=False)
         silver.write.mode("overwrite").parquet(f"{work_dir}/silver/{batch_id}")
         stored = spark.read.schema(SILVER_SCHEMA).parquet(f"{work_dir}/silver/{batch_id}")
         gold_from_silver(stored).write.mode("overwrite").parquet(f"{work_dir}/gold")
