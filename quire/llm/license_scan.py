@@ -85,7 +85,8 @@ def aligned(text: list, template: list) -> list[int]:
     return sorted(found)
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = 0.8, slack: float = 0.25) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = 0.8,
+                  slack: float = 0.25) -> DataFrame:
     """Every place in ``docs`` where at least ``coverage`` of a template's words stand in order.
 
     Case and punctuation at word ends don't count.  Up to ``slack`` times the template's length of other words may be

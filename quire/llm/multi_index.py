@@ -122,7 +122,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, codes: int = 32, s
     if n < 2:
         return spark.createDataFrame([], result)
     rate = min(1.0, sample_rows / n)
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < max(2, 1e6 * rate)).orderBy("vec_id").select("vector").toPandas()
+    chosen = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < max(2, 1e6 * rate))
+    sample = chosen.orderBy("vec_id").select("vector").toPandas()
     if len(sample) == 0:
         sample = rows.orderBy("vec_id").limit(1000).select("vector").toPandas()
     books = spark.sparkContext.broadcast(Codebooks(np.stack(sample["vector"].to_numpy()), codes))

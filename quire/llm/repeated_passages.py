@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.tokens import slices
-from quire.llm.word_arrays import from_planes, planes, run_hashes, word_hashes
+from quire.llm.word_arrays import from_planes, places_within, planes, run_hashes, word_hashes
 
 SHORT_PREFIX = 2
 PREFIX_BITS = 12
@@ -32,10 +32,9 @@ SLICE_BYTES = 2 << 20
 def suffixes(rows: pa.RecordBatch, depth: int):
     """Row, first word, prefix cell and hash of every suffix of at least ``depth`` words."""
     words, offsets = word_hashes(rows.column("text"))
-    lengths = np.diff(offsets)
-    row = np.repeat(np.arange(len(lengths)), np.maximum(lengths - depth + 1, 0))
-    n = np.maximum(lengths - depth + 1, 0)
-    first = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    n = np.maximum(np.diff(offsets) - depth + 1, 0)
+    row = np.repeat(np.arange(len(n)), n)
+    first = places_within(n)
     at = offsets[:-1][row] + first
     prefix = run_hashes(words, min(SHORT_PREFIX, depth))[at] >> np.uint64(64 - PREFIX_BITS)
     return row, first, prefix.astype(np.int64), run_hashes(words, depth)[at] if len(at) else np.empty(0, np.uint64)
@@ -104,7 +103,8 @@ def spread_suffixes(texts: DataFrame, depth: int, first_group: np.ndarray, parts
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
                 row, place, prefix, code = suffixes(rows, depth)
-                for column, values in zip(held, (rows.column("key").to_numpy()[row], place.astype(np.uint32), prefix.astype(np.int16), code)):
+                key = rows.column("key").to_numpy()[row]
+                for column, values in zip(held, (key, place.astype(np.uint32), prefix.astype(np.int16), code)):
                     column.append(values)
                 n += len(row)
                 if n >= SUFFIXES_PER_BLOCK:
@@ -115,7 +115,8 @@ def spread_suffixes(texts: DataFrame, depth: int, first_group: np.ndarray, parts
 
     names = ["group", "codes", "repeated_codes", "keys", "runs", "places", "sure"]
     types = [pa.int64()] + [pa.binary()] * 5 + [pa.bool_()]
-    return texts.mapInArrow(spread, "group long, codes binary, repeated_codes binary, keys binary, runs binary, places binary, sure boolean")
+    return texts.mapInArrow(spread, "group long, codes binary, repeated_codes binary, keys binary, runs binary, "
+                                    "places binary, sure boolean")
 
 
 def located(key: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -138,14 +139,15 @@ def repeats(group: pa.Table, bundles: int) -> pa.Table:
             runs = from_planes(group["runs"][i].as_py(), 4).astype(np.int64)
             keys.append(np.repeat(np.frombuffer(group["keys"][i].as_py(), np.int64), runs)[hit])
             places.append(place[hit].astype(np.uint32))
+    found = pa.schema([("bundle", pa.int64()), ("keys", pa.binary()), ("runs", pa.binary()), ("places", pa.binary())])
     if not keys:
-        return pa.table({"bundle": pa.array([], pa.int64()), "keys": pa.array([], pa.binary()), "runs": pa.array([], pa.binary()), "places": pa.array([], pa.binary())})
+        return found.empty_table()
     key, place = np.concatenate(keys), np.concatenate(places)
     order = np.lexsort((place, key, key % bundles))
     key, place = key[order], place[order]
     edges = np.flatnonzero(np.diff(key % bundles, prepend=-1, append=-1))
     out = [(int(key[a] % bundles), *located(key[a:b], place[a:b])) for a, b in zip(edges, edges[1:])]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] + [pa.binary()] * 3)], ["bundle", "keys", "runs", "places"])
+    return pa.table([pa.array(c) for c in zip(*out)], schema=found)
 
 
 def is_in(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
@@ -156,7 +158,8 @@ def is_in(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
 
 def cut(texts: pa.Table, found: pa.Table, depth: int, with_text: bool) -> pa.Table:
     """Texts of one bundle without the words that the found suffixes cover."""
-    keys = [np.repeat(np.frombuffer(k.as_py(), np.int64), from_planes(r.as_py(), 4).astype(np.int64)) for k, r in zip(found["keys"], found["runs"])]
+    keys = [np.repeat(np.frombuffer(k.as_py(), np.int64), from_planes(r.as_py(), 4).astype(np.int64))
+            for k, r in zip(found["keys"], found["runs"])]
     key = np.concatenate(keys) if keys else np.empty(0, np.int64)
     place = np.concatenate([from_planes(p.as_py(), 4) for p in found["places"]]).astype(np.int64) if keys else key
     order = np.argsort(key, kind="stable")
@@ -173,7 +176,8 @@ def cut(texts: pa.Table, found: pa.Table, depth: int, with_text: bool) -> pa.Tab
             np.add.at(covered, place[a:b] + depth, -1)
             kept = [words[i] for i in np.flatnonzero(np.cumsum(covered[:-1]) == 0)]
         left = b" ".join(kept)
-        out.append((len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest()) + ((left.decode(),) if with_text else ()))
+        row = (len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest())
+        out.append(row + (left.decode(),) if with_text else row)
     types = [pa.int64(), pa.int64(), pa.string()] + [pa.string()] * with_text
     names = ["n_words", "n_removed", "kept_sha256"] + ["kept_text"] * with_text
     return pa.table([texts["doc_id"].cast(pa.int64()), *[pa.array(c, t) for c, t in zip(zip(*out), types)]], ["doc_id", *names])

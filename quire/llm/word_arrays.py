@@ -63,6 +63,11 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix((sums[n:] - sums[:-n]) * down[:len(words) - n + 1])
 
 
+def places_within(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... within each of several runs of the given lengths."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def planes(values: np.ndarray, width: int) -> bytes:
     """The low ``width`` bytes of each value, byte by byte, so that unused high bytes compress away."""
     return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
