@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -31,38 +30,46 @@ def grams(word: str, n: int) -> list[str]:
 
 
 class WordModel:
-    """Log frequencies per language of words and, for unseen words, of character n-grams."""
+    """Log frequencies per language of words and, for unseen words, of character n-grams.
 
-    def __init__(self, counts: dict[str, Counter]):
+    Of each length only the ``most_grams`` most frequent n-grams are kept, which bounds the model in every Python worker.
+    """
+
+    def __init__(self, counts: dict[str, Counter], most_grams: int = 50_000):
         self.languages = sorted(counts)
         self.tables = [self._table(counts)]
         for n in range(LONGEST_GRAM, 0, -1):
-            by_gram = defaultdict(Counter)
+            by_gram, total = defaultdict(Counter), Counter()
             for language in self.languages:
                 for word, count in counts[language].items():
                     for gram in grams(word, n):
                         by_gram[language][gram] += count
-            self.tables.append(self._table(by_gram))
-
-    def _table(self, counts) -> dict[str, np.ndarray]:
-        keys = sorted(set().union(*[counts[x] for x in self.languages])) if self.languages else []
-        totals = [sum(counts[x].values()) + SMOOTHING * len(keys) for x in self.languages]
-        return {k: np.array([math.log((counts[x][k] + SMOOTHING) / total) for x, total in zip(self.languages, totals)])
-                for k in keys}
+                total += by_gram[language]
+            kept = sorted(total, key=lambda gram: (-total[gram], gram))[:most_grams]
+            self.tables.append(self._table({x: {g: by_gram[x][g] for g in kept} for x in self.languages}))
+
+    def _table(self, counts) -> tuple[dict[str, int], np.ndarray]:
+        """The row of each key, and its smoothed log frequency in every language."""
+        rows = {key: i for i, key in enumerate(sorted(set().union(*[counts[x] for x in self.languages])))}
+        seen = np.full((len(rows), len(self.languages)), SMOOTHING)
+        for column, language in enumerate(self.languages):
+            for key, count in counts[language].items():
+                seen[rows[key], column] += count
+        return rows, np.log(seen / seen.sum(axis=0)) if rows else seen
 
     def score(self, word: str) -> np.ndarray:
         """Log frequency per language; an unseen word takes the mean over its longest n-grams that are known."""
-        known = self.tables[0].get(word)
-        if known is not None:
-            return known
-        for n, table in zip(range(LONGEST_GRAM, 0, -1), self.tables[1:]):
-            found = [table[g] for g in grams(word, n) if g in table]
+        rows, logs = self.tables[0]
+        if word in rows:
+            return logs[rows[word]]
+        for n, (rows, logs) in zip(range(LONGEST_GRAM, 0, -1), self.tables[1:]):
+            found = [rows[g] for g in grams(word, n) if g in rows]
             if found:
-                return sum(found) / len(found)
+                return logs[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
-def fit(docs: DataFrame, docs_per_language: int = 2000, words_per_language: int = 50_000) -> WordModel:
+def fit(docs: DataFrame, docs_per_language: int = 2000, words_per_language: int = 20_000) -> WordModel:
     """Learn from text and lang of ``docs``; rows without either are passed over.
 
     The sample holds about ``docs_per_language`` rows of each language, chosen by a hash of doc_id, and the model the
@@ -95,7 +102,7 @@ def labels(texts: pa.Array, model: WordModel) -> pa.StructArray:
         if word:
             table[i, :width], table[i, width] = model.score(word), 1
     index = np.append(coded.indices.to_numpy(), len(coded.dictionary))
-    totals = np.add.reduceat(table[index], offsets[:-1])
+    totals = np.stack([np.add.reduceat(column[index], offsets[:-1]) for column in table.T], axis=1)
     totals[np.diff(offsets) == 0] = 0
     sure = (totals[:, width] > 0) & (width > 0)
     likely = totals[:, :width] if width else np.zeros((len(texts), 1))
