@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from quire.operators.components import components
 from quire.llm.tokens import slices
-from quire.llm.word_arrays import from_planes, mix, planes, run_hashes, word_hashes
+from quire.llm.word_arrays import from_planes, mix, places_within, planes, run_hashes, word_hashes
 from quire.session import cut_lineage
 
 BAND_BITS = 7
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = 1_000_000
 MEMBERS_PER_TASK = 20_000
-BYTES_PER_TASK = 16 << 20
-SLICE_BYTES = 2 << 20
-KEY_BLOCK = 1_000_000
+BYTES_PER_TASK = 8 << 20
+SLICE_BYTES = 1 << 20
+KEY_BLOCK = 500_000
 
 
 class Rule:
@@ -53,7 +53,7 @@ class Rule:
         partner = np.maximum(-(-sizes[rows] * self.percent // 100), self.smallest)
         least = np.searchsorted(self.tops, partner, side="right")
         n = own - least + 1
-        return np.repeat(rows, n), np.repeat(least, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        return np.repeat(rows, n), np.repeat(least, n) + places_within(n)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +62,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(offsets)
     n = np.maximum(lengths - size + 1, 0)
     row = np.repeat(np.arange(len(n)), n)
-    code = run_hashes(words, size)[offsets[:-1][row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)] if len(row) else np.empty(0, np.uint64)
+    code = run_hashes(words, size)[offsets[:-1][row] + places_within(n)] if len(row) else np.empty(0, np.uint64)
     for fewer in range(1, size):
         short = np.flatnonzero(lengths == fewer)
         if len(short):
@@ -82,7 +82,7 @@ def set_ids(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def sketches(rule: Rule, codes: np.ndarray, offsets: np.ndarray, rows: np.ndarray, bands: np.ndarray):
-    """For each asked (row, band): exclusive-or hash, size and 32 parity bits of every part, and where its parts start."""
+    """For each asked (row, band): exclusive-or hash, size and 16 parity bits of every part, and where its parts start."""
     unequal = rule.most_unequal(bands)
     parts = unequal + 1 + unequal // 3
     begins = np.concatenate([[0], np.cumsum(parts)])
@@ -90,12 +90,12 @@ def sketches(rule: Rule, codes: np.ndarray, offsets: np.ndarray, rows: np.ndarra
     owner = np.repeat(np.arange(len(rows)), n)
     code = codes[np.repeat(offsets[rows] - (np.cumsum(n) - n), n) + np.arange(len(owner))]
     slot = begins[owner] + ((code >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-    hashes, bits = np.zeros(begins[-1], np.uint64), np.zeros(begins[-1], np.uint32)
+    hashes, bits = np.zeros(begins[-1], np.uint64), np.zeros(begins[-1], np.uint16)
     if len(slot):
         pattern = mix(code)
         starts = np.flatnonzero(np.diff(slot, prepend=-1))
         hashes[slot[starts]] = np.bitwise_xor.reduceat(pattern, starts)
-        bits[slot[starts]] = np.bitwise_xor.reduceat(np.uint32(1) << (pattern & np.uint64(31)).astype(np.uint32), starts)
+        bits[slot[starts]] = np.bitwise_xor.reduceat(np.uint16(1) << (pattern & np.uint64(15)).astype(np.uint16), starts)
     return hashes, np.bincount(slot, minlength=begins[-1]), bits, begins
 
 
@@ -117,8 +117,9 @@ def measure(docs: DataFrame, rule: Rule) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
                 codes, offsets = shingle_sets(rows.column("text"), rule.words)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("row"), pa.array(np.diff(offsets)), pa.array(set_ids(codes, offsets))],
-                                                 ["doc_id", "row", "n_shingles", "set_id"])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("row"), pa.array(np.diff(offsets)), pa.array(set_ids(codes, offsets))],
+                    ["doc_id", "row", "n_shingles", "set_id"])
 
     return docs.mapInArrow(sizes, "doc_id long, row long, n_shingles long, set_id long")
 
@@ -213,7 +214,7 @@ def close_sketches(members: pa.Table, rule: Rule) -> pa.Table:
     order = np.argsort(ids)
     ids, sizes = ids[order], sizes[order]
     sketch = [members["sketch"][int(i)].as_py() for i in order]
-    bits = np.frombuffer(b"".join(sketch), np.uint32).reshape(len(ids), -1)
+    bits = np.frombuffer(b"".join(sketch), np.uint16).reshape(len(ids), -1)
 
     def linked(item, others):
         allowed = (100 - rule.percent) * (sizes[others] + sizes[item])
@@ -229,11 +230,17 @@ def close_sketches(members: pa.Table, rule: Rule) -> pa.Table:
 
 def verified_links(members: pa.Table, rule: Rule) -> pa.Table:
     """Links between the texts of one task that hold on their full sets."""
-    members = members.combine_chunks()
-    ids = members["set_id"].to_numpy()
-    codes, offsets = shingle_sets(pa.concat_arrays(members["text"].chunks), rule.words)
-    codes = np.unique(codes, return_inverse=True)[1]
-    sizes, marked = np.diff(offsets), np.zeros(len(codes) + 1, bool)
+    ids, codes, sizes = [], [], []
+    for batch in members.to_batches():
+        for rows in slices(batch, "text", SLICE_BYTES):
+            own, offsets = shingle_sets(rows.column("text"), rule.words)
+            ids.append(rows.column("set_id").to_numpy())
+            codes.append(own)
+            sizes.append(np.diff(offsets))
+    ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    codes = np.unique(np.concatenate(codes), return_inverse=True)[1].astype(np.int32)
+    marked = np.zeros(len(codes) + 1, bool)
 
     def linked(item, others):
         own = codes[offsets[item]:offsets[item + 1]]
@@ -255,8 +262,8 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
     Words are separated by ASCII white space, with A to Z in lower case.  A text's set holds its distinct runs of
-    ``words`` words, or its whole sequence if it is shorter.  Two texts link from a similarity of ``percent``.  component_id is the smallest doc_id that links lead to, the row's own
-    included.  Texts without words have no shingles and link with nothing; rows without doc_id link like others but name
+    ``words`` words, or its whole sequence if it is shorter.  Two texts link from a similarity of ``percent``.
+    component_id is the smallest doc_id that links lead to, the row's own included.  Texts without words have no shingles and link with nothing; rows without doc_id link like others but name
     a component only if no member has an id.
     """
     rule = Rule(words, percent)
@@ -265,12 +272,17 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
     met = cut_lineage(shared_parts(texts, rule, max(1, math.ceil(shingles * (100 - percent) / 50 / KEYS_PER_BUCKET))))
 
-    one_row = rows.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
+    one_row = (rows.join(met.select("set_id").distinct(), "set_id").groupBy("set_id")
+               .agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles")))
     chosen = cut_lineage(texts.join(one_row, "row").select("set_id", "n_shingles", "text").dropDuplicates(["set_id"]))
 
-    groups = met.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id") % (1 << 40)).alias("s"))
-    different = groups.withColumn("band", F.col("part").bitwiseAND((1 << BAND_BITS) - 1)).groupBy("n", "s", "band").agg(F.min("part").alias("part")).select("part")
-    members = (met.join(different, "part").withColumn("band", F.col("part").bitwiseAND((1 << BAND_BITS) - 1))
+    # Near copies share many parts; of parts that the same sets offer, one is enough.
+    band = F.col("part").bitwiseAND((1 << BAND_BITS) - 1).alias("band")
+    offered_by = met.groupBy("part").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("set_id") % (1 << 40)).alias("total"),
+        F.bit_xor(F.xxhash64(F.lit(1), "set_id")).alias("xor"))
+    different = offered_by.groupBy("n", "total", "xor", band).agg(F.min("part").alias("part")).select("part")
+    members = (met.join(different, "part").select("part", "set_id", band)
                .join(sketch_table(chosen, rule), ["set_id", "band"]).withColumn("one", F.lit(1)))
     close = (in_pairs_of_chunks(members, "part", "one", MEMBERS_PER_TASK).groupBy("part", "low", "high")
              .applyInArrow(lambda members: close_sketches(members, rule), "a long, b long"))
@@ -284,7 +296,8 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     named = cut_lineage(rows.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (named.join(smallest, "component", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+            .select("doc_id", "n_shingles", "component_id"))
 
 
 def sketch_table(chosen: DataFrame, rule: Rule) -> DataFrame:
@@ -296,8 +309,8 @@ def sketch_table(chosen: DataFrame, rule: Rule) -> DataFrame:
                 row, band = rule.bands_of(np.diff(offsets))
                 _, _, bits, begins = sketches(rule, codes, offsets, row, band)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("set_id").take(pa.array(row)), pa.array(band, pa.int64()), rows.column("n_shingles").take(pa.array(row)),
-                     pa.array([bits[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())],
+                    [rows.column("set_id").take(pa.array(row)), pa.array(band, pa.int64()),
+                     rows.column("n_shingles").take(pa.array(row)), pa.array([bits[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())],
                     ["set_id", "band", "n_shingles", "sketch"])
 
     return chosen.mapInArrow(sketch, "set_id long, band long, n_shingles long, sketch binary")
@@ -308,6 +321,7 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     Rows that repeat the doc_id of the row that stays are not told apart and stay too.
     """
-    dropped = link_near_duplicates(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
+    groups = link_near_duplicates(docs, words, percent)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
     rows = docs.select(F.struct("*").alias("doc"), "doc_id")
     return rows.join(dropped, F.col("doc_id") == F.col("id"), "left_anti").select("doc.*")
