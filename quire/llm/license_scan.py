@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections import Counter
 
@@ -59,11 +60,44 @@ def longest_rising(values: list[int]) -> list[int]:
     return out[::-1]
 
 
+def common_rows(text: list, template: list) -> list[int]:
+    """Row i has a zero bit for every word by which the longest common subsequence of text[:i + 1] and template grows."""
+    places, every = {}, (1 << len(template)) - 1
+    for i, word in enumerate(template):
+        places[word] = places.get(word, 0) | 1 << i
+    row, rows = every, []
+    for word in text:
+        met = row & places.get(word, 0)
+        row = (row + met | row - met) & every
+        rows.append(row)
+    return rows
+
+
+def common_length(text: list, template: list) -> int:
+    """Length of the longest common subsequence."""
+    return len(template) - common_rows(text, template)[-1].bit_count()
+
+
+def common_places(text: list, template: list) -> list[int]:
+    """Positions in ``text`` of a longest common subsequence."""
+    rows, found, i, j = common_rows(text, template), [], len(text), len(template)
+    while i and j:
+        if rows[i - 1] >> j - 1 & 1:
+            j -= 1
+            continue
+        i -= 1
+        if not i or rows[i - 1] >> j - 1 & 1:
+            found.append(i)
+            j -= 1
+    return found
+
+
 def aligned(text: list, template: list) -> list[int]:
     """Positions in ``text`` of the words that patience alignment matches with ``template``.
 
     Equal ends are matched first.  In between, words that occur once in either side are anchors; the longest run of
-    them in the same order stays, and each gap between two anchors is aligned the same way.
+    them in the same order stays, and each gap between two anchors is aligned the same way.  A gap without anchors
+    takes its longest common subsequence.
     """
     found, todo = [], [(0, len(text), 0, len(template))]
     while todo:
@@ -74,6 +108,8 @@ def aligned(text: list, template: list) -> list[int]:
         while a < b and c < d and text[b - 1] == template[d - 1]:
             b, d = b - 1, d - 1
             found.append(b)
+        if a == b or c == d:
+            continue
         here, there = Counter(text[a:b]), Counter(template[c:d])
         place = {w: c + i for i, w in enumerate(template[c:d]) if there[w] == 1 and here[w] == 1}
         spots = [(a + i, place[w]) for i, w in enumerate(text[a:b]) if w in place]
@@ -82,37 +118,96 @@ def aligned(text: list, template: list) -> list[int]:
             found += [i for i, _ in anchors]
             edges = [(a - 1, c - 1), *anchors, (b, d)]
             todo += [(p + 1, q, r + 1, s) for (p, r), (q, s) in zip(edges, edges[1:])]
+        elif here.keys() & there.keys():
+            found += [a + i for i in common_places(text[a:b], template[c:d])]
     return sorted(found)
 
 
+class Template:
+    """A notice as word numbers, with what a place in a text needs to match it."""
+
+    def __init__(self, name: str, words: list[int], coverage: float, slack: float):
+        self.name, self.words = name, words
+        self.need, self.width = max(1, math.ceil(coverage * len(words) - 1e-9)), int(len(words) * (1 + slack)) + 1
+        self.counts = Counter(words)
+
+    def stretches(self, places: np.ndarray, begins: np.ndarray) -> list[tuple[int, int]]:
+        """Parts of a text that hold every match; ``places`` lists the positions of word w from begins[w] on.
+
+        A match lacks ``spare`` words of the template at most, so of its rarest words, twice as many and one more, it
+        has over half.
+        """
+        spare, chosen, total = len(self.words) - self.need, [], 0
+        for word in sorted(self.counts, key=lambda w: begins[w + 1] - begins[w]):
+            if total > 2 * spare:
+                break
+            chosen.append(places[begins[word]:begins[word + 1]])
+            total += self.counts[word]
+        spots, least = np.sort(np.concatenate(chosen)), total - spare
+        first, last = spots[:max(0, len(spots) - least + 1)], spots[least - 1:]
+        close = last - first < self.width
+        starts, ends = last[close] - self.width + 1, first[close] + self.width
+        if not len(starts):
+            return []
+        cuts = np.flatnonzero(starts[1:] > ends[:-1])
+        return list(zip(starts[np.append(0, cuts + 1)].tolist(), ends[np.append(cuts, len(ends) - 1)].tolist()))
+
+    def in_common(self, codes: np.ndarray) -> np.ndarray:
+        """How many words the window from each position on shares with the template, in any order."""
+        order = np.argsort(codes, kind="stable")
+        grouped = codes[order]
+        words, begins = np.unique(grouped, return_index=True)
+        allowed = np.repeat([self.counts[w] for w in words.tolist()], np.diff(np.append(begins, len(codes))))
+        rank = np.arange(len(codes)) - np.repeat(begins, np.diff(np.append(begins, len(codes))))
+        # A word counts from the starts after its ``allowed``-th last repeat on.
+        before = np.where(rank >= allowed, order[np.maximum(np.arange(len(codes)) - allowed, 0)], -1)
+        since = np.maximum(before, order - self.width)[allowed > 0] + 1
+        change = np.bincount(np.maximum(since, 0), minlength=len(codes) + 1)
+        return np.cumsum(change - np.bincount(order[allowed > 0] + 1, minlength=len(codes) + 1))[:-1]
+
+    def matches(self, codes: np.ndarray) -> list[list[int]]:
+        """Positions of the matched words of each notice, from left to right."""
+        shared, text, out, at = self.in_common(codes), codes.tolist(), [], 0
+        for start in np.flatnonzero(shared >= self.need).tolist():
+            if start < at or text[start] not in self.counts:
+                continue
+            hits = self.match(text, start)
+            if len(hits) < self.need:
+                # One word further on, at most one more word can match.
+                at = start + max(1, self.need - common_length(text[start:start + self.width], self.words))
+                continue
+            # The window may have cut the notice off, or begun at a stray word.
+            tried = start
+            while True:
+                again = [i for i in range(tried + 1, hits[-1] + 1) if shared[i] >= len(hits)
+                         and (i == hits[0] or text[i] == self.words[0])]
+                if not again:
+                    break
+                tried = again[0]
+                hits = max(hits, self.match(text, tried), key=lambda h: (len(h), h[0] - h[-1] if h else 0))
+            out.append(hits)
+            at = hits[-1] + 1
+        return out
+
+    def match(self, text: list[int], start: int) -> list[int]:
+        return [start + i for i in aligned(text[start:start + self.width], self.words)]
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = 0.8,
                   slack: float = 0.25) -> DataFrame:
     """Every place in ``docs`` where at least ``coverage`` of a template's words stand in order.
 
     Case and punctuation at word ends don't count.  Up to ``slack`` times the template's length of other words may be
-    mixed in.  Stretches dense enough in template words are found first, then aligned, so a notice is found anywhere in
-    a text and as often as it stands there.
+    mixed in.  Stretches that hold enough of a template's rarer words are found first.  In them, windows of about the
+    template's length are aligned one after the other, so a notice is found anywhere in a text and as often as it
+    stands there.
 
     Returns doc_id, license, coverage, first_word (position in the text) and n_words.  Null and empty texts have no
     notice, and repeated rows are scanned one by one.
     """
     words = {name: [w for w in map(plain, text.split()) if w] for name, text in templates.items()}
     numbers = {w: i for i, w in enumerate(sorted(set().union(*words.values())), 1)}
-    known = [(name, [numbers[w] for w in ws]) for name, ws in words.items()]
-
-    def stretches(codes: np.ndarray, template: list[int]) -> list[tuple[int, int]]:
-        """Overlapping windows that hold enough template words, joined."""
-        width, need = int(len(template) * (1 + slack)) + 1, int(np.ceil(coverage * len(template) - 1e-9))
-        member = np.zeros(len(numbers) + 1, bool)
-        member[template] = True
-        total = np.concatenate([[0], np.cumsum(member[codes])])
-        starts = np.arange(len(codes))
-        dense = np.flatnonzero((total[np.minimum(starts + width, len(codes))] - total[starts] >= need) & member[codes])
-        if not len(dense):
-            return []
-        cuts = np.flatnonzero(np.diff(dense) >= width // 2 + 1)
-        return [(int(dense[i]), int(min(dense[j] + width, len(codes)))) for i, j in
-                zip(np.append(0, cuts + 1), np.append(cuts, len(dense) - 1))]
+    known = [Template(name, [numbers[w] for w in ws], coverage, slack) for name, ws in words.items()]
 
     def scan(batches):
         for batch in batches:
@@ -123,18 +218,17 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
                 coded = lists.flatten().dictionary_encode()
                 number = np.array([numbers.get(plain(w), 0) for w in coded.dictionary.to_pylist()] + [0], dtype=np.int64)
                 codes, ids, out = number[coded.indices.to_numpy()], rows.column("doc_id").to_pylist(), []
-                for name, template in known:
-                    for start, end in stretches(codes, template):
-                        doc = int(np.searchsorted(offsets, start, side="right")) - 1
+                places = np.flatnonzero(codes)
+                places = places[np.argsort(codes[places], kind="stable")]
+                begins = np.searchsorted(codes[places], np.arange(len(numbers) + 2))
+                for template in known:
+                    for start, end in template.stretches(places, begins):
+                        doc = int(np.searchsorted(offsets, max(start, 0), side="right")) - 1
                         while doc < len(ids) and offsets[doc] < end:
                             first, last = max(start, offsets[doc]), min(end, offsets[doc + 1])
-                            while first < last:
-                                hits = aligned(codes[first:last].tolist(), template)
-                                if len(hits) < coverage * len(template) - 1e-9:
-                                    break
-                                out.append((ids[doc], name, len(hits) / len(template), int(first + hits[0] - offsets[doc]),
-                                            hits[-1] - hits[0] + 1))
-                                first += hits[-1] + 1
+                            for hits in template.matches(codes[first:last]) if last - first >= template.need else []:
+                                out.append((ids[doc], template.name, len(hits) / len(template.words),
+                                            int(first + hits[0] - offsets[doc]), hits[-1] - hits[0] + 1))
                             doc += 1
                 columns = list(zip(*out)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],

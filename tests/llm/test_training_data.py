@@ -292,6 +292,26 @@ def test_licence_notices_are_found_wherever_they_stand(spark, docs, no_docs):
     assert license_scan.scan_licenses(docs).count() == license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_adjacent_licence_notices_against_brute_force(spark):
+    # Made-up texts: whole notices between stray words of the notices and other words.
+    rng, texts = random.Random(8), ["See the notice: Released under the MIT License. Released under the MIT License. Thanks everyone for reading"]
+    notices = {name: license_scan.TEMPLATES[name].split() for name in ("mit-notice", "apache-2.0-header")}
+    for i in range(60):
+        notice, words = notices["apache-2.0-header" if i % 3 == 0 else "mit-notice"], []
+        for _ in range(rng.randint(2, 5)):
+            words += [rng.choice(["the", "License", "under", "lorem", "ipsum"]) for _ in range(rng.choice([0, 1, 2, 35]))] + notice
+        texts.append(" ".join(words))
+    want = set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        for name, notice in notices.items():
+            want |= {(i, name, at, len(notice)) for at in range(len(words)) if words[at:at + len(notice)] == notice}
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(0, "mit-notice", 3, 5), (0, "mit-notice", 8, 5)} <= want
+    assert sorted((r["doc_id"], r["license"], r["first_word"], r["n_words"]) for r in found if r["license"] in notices) == sorted(want)
+
+
 def test_patience_alignment_recurses_into_gaps():
+    assert license_scan.aligned(list("xababy"), list("zabw")) in ([1, 2], [3, 4], [1, 4])
     assert license_scan.aligned(list("xabcabcdy"), list("abcabcd")) == list(range(1, 8))
     assert license_scan.longest_rising([5, 1, 4, 2, 3]) == [1, 3, 4]
