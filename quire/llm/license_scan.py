@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,38 @@ from pyspark.sql import functions as F
 
 from quire.llm.tokens import slices
 
+# What short notices call a licence.
+NAMES = {
+    "agpl-3.0": "GNU Affero General Public License, version 3",
+    "artistic-2.0": "Artistic License 2.0",
+    "bsd": "BSD License",
+    "bsd-2-clause": "BSD 2-Clause License",
+    "bsd-3-clause": "BSD 3-Clause License",
+    "bsl-1.0": "Boost Software License, Version 1.0",
+    "cc0-1.0": "CC0 1.0 Universal",
+    "epl-2.0": "Eclipse Public License 2.0",
+    "eupl-1.2": "European Union Public Licence 1.2",
+    "gfdl-1.3": "GNU Free Documentation License, Version 1.3",
+    "gpl-2.0": "GNU General Public License, version 2",
+    "isc": "ISC License",
+    "lgpl-2.1": "GNU Lesser General Public License, version 2.1",
+    "lgpl-3.0": "GNU Lesser General Public License, version 3",
+    "mpl-2.0": "Mozilla Public License, version 2.0",
+    "ofl-1.1": "SIL Open Font License, Version 1.1",
+    "unlicense": "Unlicense",
+    "zlib": "zlib License",
+}
+CREATIVE_COMMONS = {
+    "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial", "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License
+    as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+    version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more
+    details."""
+
 # Public licence notices and texts.
 TEMPLATES = {
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
@@ -38,7 +71,37 @@ TEMPLATES = {
         to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
         copyright notice and this permission notice shall be included in all copies or substantial portions of the
         Software.""",
+    "mpl-2.0-header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "epl-2.0-header": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "gpl-2.0-header": GNU_HEADER.format(work="program", kind="General", version="2"),
+    "lgpl-2.1-header": GNU_HEADER.format(work="library", kind="Lesser General", version="2.1"),
+    "lgpl-3.0-header": GNU_HEADER.format(work="program", kind="Lesser General", version="3"),
+    "agpl-3.0-header": GNU_HEADER.format(work="program", kind="Affero General", version="3"),
 }
+for _id, _name in NAMES.items():
+    # A long name says enough, whatever verb stands before it.
+    TEMPLATES[f"{_id}-notice"] = f"{'Under' if len(_name.split()) > 3 else 'Licensed under'} the {_name}."
+for _id in [*NAMES, "apache-2.0", "mit", "gpl-2.0-only", "gpl-2.0-or-later", "gpl-3.0-only", "gpl-3.0-or-later", "lgpl-2.1-only",
+            "lgpl-2.1-or-later", "lgpl-3.0-only", "lgpl-3.0-or-later", "agpl-3.0-only", "agpl-3.0-or-later"]:
+    TEMPLATES[f"{_id}-tag"] = f"SPDX-License-Identifier: {_id}"
+for _id, _name in CREATIVE_COMMONS.items():
+    for _version, _port in (("3.0", "Unported"), ("4.0", "International")):
+        TEMPLATES[f"cc-{_id}-{_version}-notice"] = f"Licensed under CC {_id} {_version}."
+        TEMPLATES[f"cc-{_id}-{_version}-long-notice"] = (
+            f"This work is licensed under a Creative Commons {_name} {_version} {_port} License.")
+    # The sentence that opens the licence's own text.
+    TEMPLATES[f"cc-{_id}-4.0"] = (
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
+        f"this Creative Commons {_name} 4.0 International Public License")
+for _file in sorted(files("quire.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+    TEMPLATES[_file.name.removesuffix(".txt")] = _file.read_text(encoding="utf-8")
+
+# In notices of up to SHORT words, all words but these tell one licence from another.
+SHORT = 16
+COMMON = frozenset("""a the of this work is under licensed released license licence version public general gnu creative commons
+    international unported universal software""".split())
 PUNCTUATION = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
 
 
@@ -126,8 +189,8 @@ def aligned(text: list, template: list) -> list[int]:
 class Template:
     """A notice as word numbers, with what a place in a text needs to match it."""
 
-    def __init__(self, name: str, words: list[int], coverage: float, slack: float):
-        self.name, self.words = name, words
+    def __init__(self, name: str, words: list[int], telling: set[int], coverage: float, slack: float):
+        self.name, self.words, self.telling = name, words, telling
         self.need, self.width = max(1, math.ceil(coverage * len(words) - 1e-9)), int(len(words) * (1 + slack)) + 1
         self.counts = Counter(words)
 
@@ -185,14 +248,32 @@ class Template:
                     break
                 tried = again[0]
                 hits = max(hits, self.match(text, tried), key=lambda h: (len(h), h[0] - h[-1] if h else 0))
-            out.append(hits)
-            at = hits[-1] + 1
+            if self.telling <= {text[i] for i in hits}:
+                out.append(hits)
+                at = hits[-1] + 1
+            else:
+                at = start + 1
         return out
 
     def match(self, text: list[int], start: int) -> list[int]:
         return [start + i for i in aligned(text[start:start + self.width], self.words)]
 
 
+def best_of_each_place(found: list[tuple]) -> list[tuple]:
+    """Of matches that share over half of the longer one's words, the one most like its template.
+
+    ``found`` holds (likeness, document, first word, number of words, ...) with positions counted over all documents.
+    """
+    kept, spans = [], []
+    for match in sorted(found, key=lambda m: -m[0]):
+        _, _, start, n = match[:4]
+        near = spans[bisect_left(spans, (start - 2 * n, 0)):bisect_left(spans, (start + n, 0))]
+        if all(2 * (min(start + n, a + m) - max(start, a)) <= max(n, m) for a, m in near):
+            kept.append(match)
+            insort(spans, (start, n))
+    return sorted(kept, key=lambda m: m[2])
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = 0.8,
                   slack: float = 0.25) -> DataFrame:
     """Every place in ``docs`` where at least ``coverage`` of a template's words stand in order.
@@ -200,14 +281,16 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
     Case and punctuation at word ends don't count.  Up to ``slack`` times the template's length of other words may be
     mixed in.  Stretches that hold enough of a template's rarer words are found first.  In them, windows of about the
     template's length are aligned one after the other, so a notice is found anywhere in a text and as often as it
-    stands there.
+    stands there.  Short notices must name their licence in full, and where similar templates match the same words, only
+    the closest counts.
 
     Returns doc_id, license, coverage, first_word (position in the text) and n_words.  Null and empty texts have no
     notice, and repeated rows are scanned one by one.
     """
     words = {name: [w for w in map(plain, text.split()) if w] for name, text in templates.items()}
     numbers = {w: i for i, w in enumerate(sorted(set().union(*words.values())), 1)}
-    known = [Template(name, [numbers[w] for w in ws], coverage, slack) for name, ws in words.items()]
+    known = [Template(name, [numbers[w] for w in ws], {numbers[w] for w in ws if len(ws) <= SHORT and w not in COMMON}, coverage, slack)
+             for name, ws in words.items()]
 
     def scan(batches):
         for batch in batches:
@@ -217,7 +300,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
                 offsets -= offsets[0]
                 coded = lists.flatten().dictionary_encode()
                 number = np.array([numbers.get(plain(w), 0) for w in coded.dictionary.to_pylist()] + [0], dtype=np.int64)
-                codes, ids, out = number[coded.indices.to_numpy()], rows.column("doc_id").to_pylist(), []
+                codes, ids, found = number[coded.indices.to_numpy()], rows.column("doc_id").to_pylist(), []
                 places = np.flatnonzero(codes)
                 places = places[np.argsort(codes[places], kind="stable")]
                 begins = np.searchsorted(codes[places], np.arange(len(numbers) + 2))
@@ -227,9 +310,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
                         while doc < len(ids) and offsets[doc] < end:
                             first, last = max(start, offsets[doc]), min(end, offsets[doc + 1])
                             for hits in template.matches(codes[first:last]) if last - first >= template.need else []:
-                                out.append((ids[doc], template.name, len(hits) / len(template.words),
-                                            int(first + hits[0] - offsets[doc]), hits[-1] - hits[0] + 1))
+                                n = hits[-1] - hits[0] + 1
+                                found.append((2 * len(hits) / (n + len(template.words)), doc, int(first) + hits[0], n,
+                                              template.name, len(hits) / len(template.words)))
                             doc += 1
+                out = [(ids[doc], name, share, int(start - offsets[doc]), n)
+                       for _, doc, start, n, name, share in best_of_each_place(found)]
                 columns = list(zip(*out)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                                  ["doc_id", "license", "coverage", "first_word", "n_words"])

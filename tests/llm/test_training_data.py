@@ -311,6 +311,27 @@ def test_adjacent_licence_notices_against_brute_force(spark):
     assert sorted((r["doc_id"], r["license"], r["first_word"], r["n_words"]) for r in found if r["license"] in notices) == sorted(want)
 
 
+def test_common_licences_are_told_apart(spark):
+    # Made-up notices in other words than the templates'.
+    notices = {
+        "bsd-3-clause-notice": "This project is licensed under the BSD 3-Clause License", "isc-notice": "Released under the ISC license",
+        "mpl-2.0-notice": "distributed under the Mozilla Public License, version 2.0", "unlicense-tag": "// SPDX-License-Identifier: Unlicense",
+        "lgpl-2.1-notice": "released under the GNU Lesser General Public License version 2.1", "cc-by-sa-4.0-notice": "Licensed under CC BY-SA 4.0",
+        "gpl-2.0-notice": "covered by the GNU General Public License, version 2", "cc-by-4.0-long-notice":
+        "This photo is licensed under a Creative Commons Attribution 4.0 International License"}
+    texts = {name: license_scan.TEMPLATES[name] for name in license_scan.TEMPLATES}
+    rows = [*notices.items(), *texts.items(), ("none", "Released under the Foo License."), ("none", "the license of this work is public")]
+    docs = spark.createDataFrame([(i, f"lorem ipsum {text} dolor sit") for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = defaultdict(set)
+    for r in license_scan.scan_licenses(docs.repartition(4)).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert [(name, found[i]) for i, (name, _) in enumerate(rows) if name != "none" and name not in found[i]] == []
+    assert all(found[i] == {name} for i, (name, _) in enumerate(rows) if i < len(notices))
+    assert not found[len(rows) - 1] and not found[len(rows) - 2]
+    at = {name: i for i, (name, _) in enumerate(rows)}
+    assert not found[at["agpl-3.0"]] & {"gpl-3.0", "gpl-3.0-header"} and "bsd-3-clause" not in found[at["bsd-2-clause"]]
+
+
 def test_patience_alignment_recurses_into_gaps():
     assert license_scan.aligned(list("xababy"), list("zabw")) in ([1, 2], [3, 4], [1, 4])
     assert license_scan.aligned(list("xabcabcdy"), list("abcabcd")) == list(range(1, 8))
