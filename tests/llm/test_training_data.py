@@ -159,7 +159,6 @@ def encode(text):
     from tokenizers import Tokenizer
     import os
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -182,8 +181,9 @@ def test_packed_sequences_give_back_every_document(docs, no_docs):
 def test_encoder_on_runs_of_white_space():
     import pyarrow as pa
     from quire.llm.tokens import encoder, read_ranks
-    texts = ["", " ", "  ", "   a  b   c ", "a \n b", "a  \n  b  ", " x", "x ", "\n\n a", "it's  'll <|endoftext|> 12 34,,", "word.\n  next\t \tz", "é 日本 語  😀 a"]
-    assert [x.tolist() for x in encoder(read_ranks()).encode_all(pa.array(texts))] == [encode(t) for t in texts]
+    texts = ["", " ", "  ", "   a  b   c ", "a \n b", "a  \n  b  ", " x", "x ", "\n\n a", "it's  'll <|endoftext|> 12 34,,", "word.\n  next\t \tz",
+             "a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>  y", "<|endoftext|>a b", "a <|endoftext |> b", None, "é 日本 語  😀 a"]
+    assert [x.tolist() for x in encoder(read_ranks()).encode_all(pa.array(texts))] == [encode(t or "") for t in texts]
 
 
 def brute_links(size, percent):
