@@ -34,8 +34,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place tokenised pieces in sequences of 2048 tokens."""
-    return sequence_packing.pack_sequences(docs)
+    """Place tokenised pieces, with their ids, in sequences of 2048 tokens."""
+    return sequence_packing.pack_sequences(docs, with_ids=True)
 
 
 STAGES = [

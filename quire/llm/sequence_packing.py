@@ -94,7 +94,8 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | N
     Every task packs its own pieces by best fit.  Bins that are nearly full are final; the others are dealt out anew
     as items and packed again, until one task holds them all or a round saves under half a percent of them.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset (gapless within the sequence).  Repeated
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset (gapless within the sequence), and ids if
+    ``with_ids`` is set: the piece's token ids as little-endian unsigned 32-bit integers.  Repeated
     rows and null ids are packed like any other row; an empty table gives no rows.
     """
     pieces = cut_lineage(token_pieces(docs, capacity, tokenizer_dir, with_ids)
@@ -115,10 +116,11 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | N
         bins = merged.groupBy("bin").agg(F.sum("length").alias("length"))
         if tasks == 1 or bins.count() > 0.995 * before:
             break
-    out = pieces.join(placed.select("item", F.col("bin").alias("sequence_id")), "item")
+    bin_of = placed.select("item", F.col("bin").alias("sequence_id"))
     for merged in rounds:
-        out = (out.join(merged, "sequence_id", "left")
-               .withColumn("sequence_id", F.coalesce("_merged", "sequence_id")).drop("_merged"))
+        bin_of = (bin_of.join(merged, "sequence_id", "left")
+                  .withColumn("sequence_id", F.coalesce("_merged", "sequence_id")).drop("_merged"))
+    out = pieces.join(bin_of, "item")
     place = Window.partitionBy("sequence_id").orderBy("item").rowsBetween(Window.unboundedPreceding, 0)
     return (out.withColumn("offset", F.sum("length").over(place) - F.col("length"))
             .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids))

@@ -178,6 +178,13 @@ def test_packed_sequences_give_back_every_document(docs, no_docs):
         assert [zlib.crc32(x) for x in pieces["ids"]] == pieces["ids_crc32"].tolist()
 
 
+def test_corpus_pipeline_ends_in_token_ids(spark, docs):
+    import corpus_pipeline
+    packed = corpus_pipeline.packed_sequences(spark, docs, "").toPandas()
+    assert len(packed) >= len(ROWS) and [len(x) for x in packed["ids"]] == (4 * packed["length"]).tolist()
+    assert [zlib.crc32(x) for x in packed["ids"]] == packed["ids_crc32"].tolist()
+
+
 def test_encoder_on_runs_of_white_space():
     import pyarrow as pa
     from quire.llm.tokens import encoder, read_ranks
