@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.components import components
@@ -258,6 +258,10 @@ def verified_links(members: pa.Table, rule: Rule) -> pa.Table:
     return edge_table(ids, spanning_links(len(ids), linked))
 
 
+def row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -266,8 +270,17 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     component_id is the smallest doc_id that links lead to, the row's own included.  Texts without words have no shingles and link with nothing; rows without doc_id link like others but name
     a component only if no member has an id.
     """
+    named = linked_rows(docs, words, percent)
+    smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (named.join(smallest, "component", "left")
+            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+            .select("doc_id", "n_shingles", "component_id"))
+
+
+def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, row (its hash), n_shingles, set_id and component of every row of ``docs``."""
     rule = Rule(words, percent)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", row_hash().alias("row"))
     rows = cut_lineage(measure(texts, rule))
     shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
     met = cut_lineage(shared_parts(texts, rule, max(1, math.ceil(shingles * (100 - percent) / 50 / KEYS_PER_BUCKET))))
@@ -293,11 +306,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
              .groupBy("component", "low", "high").applyInArrow(lambda members: verified_links(members, rule), "a long, b long"))
     linked = components(exact).select(F.col("node").alias("set_id"), "component")
 
-    named = cut_lineage(rows.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-    smallest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (named.join(smallest, "component", "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-            .select("doc_id", "n_shingles", "component_id"))
+    return cut_lineage(rows.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
 
 
 def sketch_table(chosen: DataFrame, rule: Rule) -> DataFrame:
@@ -319,9 +328,11 @@ def sketch_table(chosen: DataFrame, rule: Rule) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id; columns unchanged.
 
-    Rows that repeat the doc_id of the row that stays are not told apart and stay too.
+    Rows without doc_id come last.  Each row is judged by its own text, also where a doc_id repeats; only rows equal in
+    both doc_id and text are not told apart and stay or go together.  Texts without words all stay.
     """
-    groups = link_near_duplicates(docs, words, percent)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id")
-    return rows.join(dropped, F.col("doc_id") == F.col("id"), "left_anti").select("doc.*")
+    groups = linked_rows(docs, words, percent).where("n_shingles > 0")
+    first = groups.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    dropped = groups.join(first, "component").where("row != first.row").select(F.col("row").alias("gone")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), row_hash().alias("row"))
+    return rows.join(dropped, F.col("row") == F.col("gone"), "left_anti").select("doc.*")

@@ -225,6 +225,16 @@ def test_large_groups_of_near_copies_are_split(docs, monkeypatch):
     assert as_set(near_duplicates.link_near_duplicates(docs)) == want
 
 
+def test_one_of_each_group_stays_with_repeated_and_null_ids(spark):
+    base = [f"w{i}" for i in range(100)]
+    near = lambda i: " ".join(base[:i] + ["other"] + base[i + 1:])
+    rows = [(1, near(3)), (2, near(40)), (2, "a text of its own under a repeated id"), (None, near(60)), (None, "x y z"), (None, ""), (1, near(80)),
+            (None, " ".join(["only", "null", "ids", *base[:50]])), (None, " ".join(["only", "null", "ids", *base[:51]]))]
+    kept = Counter(map(tuple, near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert kept.total() == 5 and sum(kept[rows[i]] for i in (0, 6)) == 1 and sum(kept[rows[i]] for i in (7, 8)) == 1
+    assert all(kept[rows[i]] == 1 for i in (2, 4, 5))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 20)] + [(7, 7), (119, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
