@@ -142,6 +142,11 @@ def label_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language can't be told: those whose text is null or holds no letter."""
-    language = language_of(F.col("text"), fit(docs.where(~held_out())))
-    return docs.where(language["lang_pred"] != UNDETERMINED)
+    """``docs`` without the rows whose language can't be told: those whose text is null or holds no letter.
+
+    Without labelled rows to learn from, every text with a letter stays too.
+    """
+    model = fit(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNDETERMINED)

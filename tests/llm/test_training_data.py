@@ -275,6 +275,12 @@ def test_languages_of_held_out_texts(spark, data_dir, docs, no_docs):
     assert {r["lang_pred"] for r in language_id.label_languages(unlabelled).collect()} == {"und"}
 
 
+def test_unlabelled_texts_with_letters_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    want = Counter(r[1] for r in ROWS if any(c.isalpha() for c in r[1] or ""))
+    assert Counter(r["text"] for r in language_id.keep_identified(unlabelled).collect()) == want
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(3000, 16))
