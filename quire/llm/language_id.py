@@ -32,20 +32,21 @@ def grams(word: str, n: int) -> list[str]:
 class WordModel:
     """Log frequencies per language of words and, for unseen words, of character n-grams.
 
-    Of each length only the ``most_grams`` most frequent n-grams are kept, which bounds the model in every Python worker.
+    Of each length only the ``grams_per_language`` most frequent n-grams of every language are kept, which bounds the
+    model in every Python worker and leaves languages with few texts their own.
     """
 
-    def __init__(self, counts: dict[str, Counter], most_grams: int = 50_000):
+    def __init__(self, counts: dict[str, Counter], grams_per_language: int = 12_500):
         self.languages = sorted(counts)
         self.tables = [self._table(counts)]
         for n in range(LONGEST_GRAM, 0, -1):
-            by_gram, total = defaultdict(Counter), Counter()
+            by_gram, kept = defaultdict(Counter), set()
             for language in self.languages:
                 for word, count in counts[language].items():
                     for gram in grams(word, n):
                         by_gram[language][gram] += count
-                total += by_gram[language]
-            kept = sorted(total, key=lambda gram: (-total[gram], gram))[:most_grams]
+                seen = by_gram[language]
+                kept.update(sorted(seen, key=lambda gram: (-seen[gram], gram))[:grams_per_language])
             self.tables.append(self._table({x: {g: by_gram[x][g] for g in kept} for x in self.languages}))
 
     def _table(self, counts) -> tuple[dict[str, int], np.ndarray]:

@@ -281,6 +281,12 @@ def test_unlabelled_texts_with_letters_stay(docs):
     assert Counter(r["text"] for r in language_id.keep_identified(unlabelled).collect()) == want
 
 
+def test_small_languages_keep_their_own_grams():
+    counts = {"large": Counter({"abcdefgh": 1000, "bcdefghi": 900}), "small": Counter({"uvwxyz": 1})}
+    model = language_id.WordModel(counts, 4)
+    assert all(any(g in rows for g in language_id.grams("uvwxyz", n)) for n, (rows, _) in zip(range(5, 0, -1), model.tables[1:]))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(3000, 16))
