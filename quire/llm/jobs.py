@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (
-    exact_dedup, language_id, license_scan, multi_index, near_duplicates, repeated_passages, sequence_packing,
-    source_mixing, stratified_shards, warc_archive,
+    bpe_lexicon, exact_dedup, language_id, license_scan, merkle_manifest, multi_index, near_duplicates, repeated_passages,
+    sequence_packing, source_mixing, spelling_variants, stratified_shards, warc_archive,
 )
 from quire.sources.tables import read_table
 
@@ -60,3 +60,18 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest ``embeddings`` of every twentieth vector."""
     return multi_index.search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def group_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long words of all ``documents``, each with the frequent word that it is likely a misspelling of."""
+    return spelling_variants.group_variants(read_table(spark, tables_dir, "documents"))
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for every row of ``documents``, tested on texts of which half have lost their line breaks."""
+    return merkle_manifest.build_manifest(read_table(spark, tables_dir, "documents"))
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the token ids of every row of ``documents`` and of the text that they decode to."""
+    return bpe_lexicon.round_trip_digests(read_table(spark, tables_dir, "documents"))
