@@ -19,6 +19,7 @@ from quire.operators.lakehouse import ordinals
 from quire.session import cut_lineage
 
 FANOUT = 3
+STRETCH = 1000
 STEPS = "array<struct<before: string, after: string>>"
 RESULT = ("doc_id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, "
           "verified boolean")
@@ -137,7 +138,11 @@ def build_manifest(docs: DataFrame, tampered=delete_line_breaks, block_levels: i
     longest = trees.agg(F.max("total"), F.count("*")).first()
     if not longest[1]:
         return docs.sparkSession.createDataFrame([], RESULT)
-    placed = (numbered.join(trees, "tree").withColumn("place", F.col("ordinal") - F.col("first"))
+    # A large source is spread over as many join keys as it has stretches of rows.
+    stretch = trees.withColumn("stretch", F.explode(F.sequence(
+        F.floor(F.col("first") / STRETCH), F.floor((F.col("first") + F.col("total") - 1) / STRETCH))))
+    placed = (numbered.withColumn("stretch", F.floor(F.col("ordinal") / STRETCH)).join(stretch, ["tree", "stretch"])
+              .withColumn("place", F.col("ordinal") - F.col("first"))
               .withColumn("block", F.floor(F.col("place") / block))
               .select("tree", "block", "place", "total", "doc_id", "leaf", "found"))
 
