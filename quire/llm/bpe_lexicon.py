@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from quire.llm.tokens import BatchEncoder, read_ranks, slices
 from quire.llm.word_arrays import places_within
-from quire.session import hadoop_path, run_folder
+from quire.session import cut_lineage, hadoop_path, run_folder
 
 
 def frequent_words(docs: DataFrame, most: int = 100_000, longest: int = 40) -> list[str]:
-    """The ``most`` frequent words after a space in all texts (ties: by code points), of up to ``longest`` bytes.
+    """The most frequent words after a space in all texts: up to ``most`` words of up to ``longest`` bytes.
 
-    Both limits only say what the lexicon holds; other words get the same ids by merging.
+    Both limits only say what the lexicon holds; other words get the same ids by merging.  Words are taken from the highest
+    frequency class down, as long as a whole class fits.
     """
     def count(batches):
         for batch in batches:
@@ -36,8 +37,16 @@ def frequent_words(docs: DataFrame, most: int = 100_000, longest: int = 40) -> l
                 found = words.filter(pc.equal(words, pc.utf8_trim_whitespace(words))).value_counts()
                 yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()["word"].to_pylist()
+    counts = docs.select("text").mapInArrow(count, "word string, n long").where("word != ''")
+    repeated = cut_lineage(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+                           .select("word", F.floor(F.log("n") * 100).alias("class")))
+    classes, held, lowest = sorted(repeated.groupBy("class").count().collect(), reverse=True), 0, None
+    for frequency, words in classes:
+        held += words
+        if held > most:
+            break
+        lowest = frequency
+    return repeated.where(F.col("class") >= F.lit(lowest)).select("word").toArrow()["word"].to_pylist()
 
 
 def compile_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
