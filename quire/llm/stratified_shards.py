@@ -15,8 +15,9 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, seed: int = 17) -> DataFra
     """Deal every row of ``docs`` into shards 0 to ``n_shards - 1``; row counts differ by one at most.
 
     Rows of each source are shuffled by a seeded hash and ranked.  Row number r of a source with n rows gets the
-    fraction (r + 1/2) / n; all rows are ordered by fraction and cut into equal runs, so each run holds the same
-    share of every source.  A null source is a source of its own.
+    fraction (r + u) / n.  Here u is 1/2 for the few sources that could fill half a shard, and hashed from the source's
+    name for all others, so that many small sources don't pile up.  All rows are ordered by fraction and cut into equal
+    runs, so each run holds the same share of every source.  A null source is a source of its own.
 
     Returns doc_id, size (UTF-8 bytes plus 1; a null text has none), text_crc32, law (``rows``), shard, slot
     (gapless place in the shard) and grown_shard (null: this law moves rows when shards are added).  Repeated rows
@@ -34,8 +35,10 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, seed: int = 17) -> DataFra
     ranked = total_before(rows, ["stratum"], leading_bits(F.col("key"), bits),
                           ["key", "doc_id", "size", "text_crc32"], "one", "rank")
     sizes = rows.groupBy("stratum").agg(F.sum("one").alias("stratum_rows"))
+    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 11) / float(1 << 53)
+    start = F.when(F.col("stratum_rows") * 2 * n_shards >= total, 0.5).otherwise(hashed)
     placed = (ranked.join(sizes, "stratum")
-              .withColumn("fraction", (F.col("rank") + 0.5) / F.col("stratum_rows")).withColumn("corpus", F.lit(0)))
+              .withColumn("fraction", (F.col("rank") + start) / F.col("stratum_rows")).withColumn("corpus", F.lit(0)))
     ordered = total_before(placed, ["corpus"], F.floor(F.col("fraction") * (1 << bits)),
                            ["fraction", "stratum", "rank"], "one", "position")
     shard = F.expr(f"({n_shards} * (position + 1) - 1) div {total}")
