@@ -38,13 +38,30 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return out
 
 
+def id_type(vocabulary: tuple) -> str:
+    """The smallest unsigned type that holds every id of a vocabulary."""
+    ranks, added = vocabulary
+    return "<u2" if ranks.count(b"\n") + len(added) < 1 << 16 else "<u4"
+
+
+def widened(pieces: DataFrame, stored: str) -> DataFrame:
+    """``pieces`` with their ids as little-endian unsigned 32-bit integers."""
+    def widen(batches):
+        for batch in batches:
+            ids = [np.frombuffer(x, stored).astype("<u4").tobytes() for x in batch.column("ids").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+    return pieces.mapInArrow(widen, pieces.schema)
+
+
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts and cut documents longer than ``capacity``; only the first piece may then be shorter.
 
     A document is its token ids and a closing id 0, so an empty or null text has length 1.  ``with_ids`` adds the ids of
-    each piece as little-endian unsigned 32-bit integers.
+    each piece as little-endian unsigned 16-bit integers, or 32-bit ones if the vocabulary needs them (see ``id_type``).
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    vocabulary = read_ranks(tokenizer_dir)
+    ranks, stored = docs.sparkSession.sparkContext.broadcast(vocabulary), id_type(vocabulary)
 
     def cut(batches):
         for batch in batches:
@@ -56,7 +73,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str | None = Non
                     edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                         data = ids[start:end].tobytes()
-                        out.append((doc_id, piece, start, end - start, zlib.crc32(data)) + ((data,) if with_ids else ()))
+                        out.append((doc_id, piece, start, end - start, zlib.crc32(data)) + ((ids[start:end].astype(stored).tobytes(),) if with_ids else ()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
@@ -120,7 +137,12 @@ def pack_sequences(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | N
     for merged in rounds:
         bin_of = (bin_of.join(merged, "sequence_id", "left")
                   .withColumn("sequence_id", F.coalesce("_merged", "sequence_id")).drop("_merged"))
-    out = pieces.join(bin_of, "item")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     place = Window.partitionBy("sequence_id").orderBy("item").rowsBetween(Window.unboundedPreceding, 0)
-    return (out.withColumn("offset", F.sum("length").over(place) - F.col("length"))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * with_ids))
+    packed = (pieces.select("item", *columns).join(bin_of, "item")
+              .withColumn("offset", F.sum("length").over(place) - F.col("length")))
+    if not with_ids:
+        return packed.select(*columns, "sequence_id", "offset")
+    # Ids are the bulk of the data, so they are moved once, when every piece has its place.
+    whole = pieces.select("item", "ids").join(cut_lineage(packed), "item").select(*columns, "sequence_id", "offset", "ids")
+    return widened(whole, id_type(read_ranks(tokenizer_dir)))
