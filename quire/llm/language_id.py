@@ -2,75 +2,93 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.tokens import slices
+from quire.llm.word_arrays import run_hashes, word_hashes
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-NOT_LETTERS = regex.compile(r"\P{L}+")
 SMOOTHING = 0.5
 
 
-def bare(word: str) -> str:
-    """The word's letters in lower case."""
-    return NOT_LETTERS.sub("", word).lower()
+class Grams:
+    """Hashes of all n-grams of an Arrow array of words, each with the number of its word; "_" marks both ends of a word."""
+
+    def __init__(self, words: pa.Array):
+        padded = "_" + "__".join(words.to_pylist()) + "_" if len(words) else ""
+        self.codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 2
+        self.word, self.left = np.repeat(np.arange(len(words)), lengths), np.repeat(np.cumsum(lengths), lengths) - np.arange(len(self.codes))
+
+    def of(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        inside = np.flatnonzero(self.left[:max(0, len(self.codes) - n + 1)] >= n)
+        return run_hashes(self.codes, n)[inside], self.word[inside]
+
+
+class Table:
+    """Smoothed log frequencies per language, by sorted hash."""
 
+    def __init__(self, hashes: np.ndarray, languages: np.ndarray, counts: np.ndarray, width: int):
+        self.hashes, row = np.unique(hashes, return_inverse=True)
+        seen = np.bincount(row * width + languages, counts, len(self.hashes) * width).reshape(-1, width) + SMOOTHING
+        self.logs = np.log(seen / seen.sum(axis=0)).astype(np.float32)
 
-def grams(word: str, n: int) -> list[str]:
-    padded = f"_{word}_"
-    return [padded[i:i + n] for i in range(len(padded) - n + 1)]
+    def rows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each hash, and which of them are known."""
+        row = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[row] == hashes
+        return row, known & (row < len(self.hashes))
 
 
 class WordModel:
-    """Log frequencies per language of words and, for unseen words, of character n-grams.
+    """Log frequencies per language of words and, for unseen words, of all character n-grams of the words learned.
 
-    Of each length only the ``grams_per_language`` most frequent n-grams of every language are kept, which bounds the
-    model in every Python worker and leaves languages with few texts their own.
+    ``counts`` has the columns lang, word and n.  Tables are sorted arrays, so a model takes about 30 bytes for each n-gram.
     """
 
-    def __init__(self, counts: dict[str, Counter], grams_per_language: int = 12_500):
-        self.languages = sorted(counts)
-        self.tables = [self._table(counts)]
-        for n in range(LONGEST_GRAM, 0, -1):
-            by_gram, kept = defaultdict(Counter), set()
-            for language in self.languages:
-                for word, count in counts[language].items():
-                    for gram in grams(word, n):
-                        by_gram[language][gram] += count
-                seen = by_gram[language]
-                kept.update(sorted(seen, key=lambda gram: (-seen[gram], gram))[:grams_per_language])
-            self.tables.append(self._table({x: {g: by_gram[x][g] for g in kept} for x in self.languages}))
-
-    def _table(self, counts) -> tuple[dict[str, int], np.ndarray]:
-        """The row of each key, and its smoothed log frequency in every language."""
-        rows = {key: i for i, key in enumerate(sorted(set().union(*[counts[x] for x in self.languages])))}
-        seen = np.full((len(rows), len(self.languages)), SMOOTHING)
-        for column, language in enumerate(self.languages):
-            for key, count in counts[language].items():
-                seen[rows[key], column] += count
-        return rows, np.log(seen / seen.sum(axis=0)) if rows else seen
-
-    def score(self, word: str) -> np.ndarray:
-        """Log frequency per language; an unseen word takes the mean over its longest n-grams that are known."""
-        rows, logs = self.tables[0]
-        if word in rows:
-            return logs[rows[word]]
-        for n, (rows, logs) in zip(range(LONGEST_GRAM, 0, -1), self.tables[1:]):
-            found = [rows[g] for g in grams(word, n) if g in rows]
-            if found:
-                return logs[found].mean(axis=0)
-        return np.zeros(len(self.languages))
-
-
-def fit(docs: DataFrame, docs_per_language: int = 2000, words_per_language: int = 20_000) -> WordModel:
+    def __init__(self, counts: pa.Table):
+        lang = counts["lang"].combine_chunks().dictionary_encode()
+        names = lang.dictionary.to_pylist()
+        self.languages = sorted(names)
+        if not names:
+            return
+        language = np.array([self.languages.index(x) for x in names])[lang.indices.to_numpy()]
+        words, n = counts["word"].combine_chunks(), counts["n"].to_numpy()
+        self.words = Table(word_hashes(words)[0], language, n, len(names))
+        grams = Grams(words)
+        self.grams = [(size, Table(found, language[word], n[word], len(names)))
+                      for size in range(LONGEST_GRAM, 0, -1) for found, word in [grams.of(size)]]
+
+    def scores(self, words: pa.Array) -> np.ndarray:
+        """Log frequencies of distinct ``words`` (never empty), one column per language.
+
+        An unseen word takes the mean over its longest n-grams that are known, and 0 if it has none.
+        """
+        row, known = self.words.rows(word_hashes(words)[0])
+        out = np.zeros((len(words), len(self.languages)), np.float32)
+        out[known] = self.words.logs[row[known]]
+        left = np.flatnonzero(~known)
+        grams = Grams(words.take(pa.array(left)))
+        todo = np.ones(len(left), bool)
+        for size, table in self.grams:
+            hashes, word = grams.of(size)
+            row, known = table.rows(hashes)
+            known &= todo[word]
+            row, word = row[known], word[known]
+            found = np.bincount(word, minlength=len(left))
+            at = np.flatnonzero(found)
+            for column in range(len(self.languages)):
+                out[left[at], column] = np.bincount(word, table.logs[row, column], len(left))[at] / found[at]
+            todo[at] = False
+        return out
+
+
+def fit(docs: DataFrame, docs_per_language: int = 2000, words_per_language: int = 50_000) -> WordModel:
     """Learn from text and lang of ``docs``; rows without either are passed over.
 
     The sample holds about ``docs_per_language`` rows of each language, chosen by a hash of doc_id, and the model the
@@ -84,10 +102,8 @@ def fit(docs: DataFrame, docs_per_language: int = 2000, words_per_language: int
     words = (sample.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
              .groupBy("lang", letters.alias("word")).count().where("word != ''"))
     top = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    counts = defaultdict(Counter)
-    for lang, word, count in words.withColumn("n", F.row_number().over(top)).where(F.col("n") <= words_per_language).drop("n").toLocalIterator():
-        counts[lang][word] = count
-    return WordModel(counts)
+    return WordModel(words.withColumn("place", F.row_number().over(top)).where(F.col("place") <= words_per_language)
+                     .select("lang", "word", F.col("count").alias("n")).toArrow())
 
 
 def labels(texts: pa.Array, model: WordModel) -> pa.StructArray:
@@ -98,10 +114,11 @@ def labels(texts: pa.Array, model: WordModel) -> pa.StructArray:
     offsets -= offsets[0]
     coded = lists.flatten().dictionary_encode()
     table = np.zeros((len(coded.dictionary) + 1, width + 1))
-    for i, word in enumerate(coded.dictionary.to_pylist()):
-        word = bare(word)
-        if word:
-            table[i, :width], table[i, width] = model.score(word), 1
+    bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"\PL+", "")
+    with_letters = np.flatnonzero(pc.binary_length(bare).to_numpy())
+    table[with_letters, width] = 1
+    if width and len(with_letters):
+        table[with_letters, :width] = model.scores(bare.take(pa.array(with_letters)))
     index = np.append(coded.indices.to_numpy(), len(coded.dictionary))
     totals = np.stack([np.add.reduceat(column[index], offsets[:-1]) for column in table.T], axis=1)
     totals[np.diff(offsets) == 0] = 0

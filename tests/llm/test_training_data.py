@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,13 @@ def test_shards_are_even_and_match_the_mixture(spark, docs, no_docs):
     assert (mixed.groupby("source")["count"].agg(np.ptp) <= 2).all()  # cuts fall between sources, so one row may go either way at both ends
 
 
+def test_many_small_sources_leave_room_for_the_large_one(spark):
+    source = F.when(F.col("id") % 2 == 0, "large").otherwise(F.concat(F.lit("s"), "id"))
+    rows = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), source.alias("source"))
+    out = stratified_shards.assign_shards(rows).join(rows, "doc_id").where("source = 'large'").groupBy("shard").count().toPandas()
+    assert len(out) == 8 and out["count"].between(450, 550).all()
+
+
 def test_mixture_meets_its_budgets(docs, no_docs):
     assert source_mixing.plan_mixture(no_docs).count() == 0
     plan = source_mixing.plan_mixture(docs).toPandas()
@@ -281,10 +289,30 @@ def test_unlabelled_texts_with_letters_stay(docs):
     assert Counter(r["text"] for r in language_id.keep_identified(unlabelled).collect()) == want
 
 
-def test_small_languages_keep_their_own_grams():
-    counts = {"large": Counter({"abcdefgh": 1000, "bcdefghi": 900}), "small": Counter({"uvwxyz": 1})}
-    model = language_id.WordModel(counts, 4)
-    assert all(any(g in rows for g in language_id.grams("uvwxyz", n)) for n, (rows, _) in zip(range(5, 0, -1), model.tables[1:]))
+def test_language_model_equals_plain_counting():
+    rng = random.Random(8)
+    made_up = lambda letters, n: ["".join(rng.choice(letters) for _ in range(rng.randint(1, 8))) for _ in range(n)]
+    counts = {"a": Counter(made_up("abcdé", 300)), "b": Counter(made_up("cdefß", 40)), "c": Counter({"uvwxyz": 1})}
+    rows = [(x, w, n) for x in counts for w, n in counts[x].items()]
+    model = language_id.WordModel(pa.table([list(column) for column in zip(*rows)], ["lang", "word", "n"]))
+
+    def pieces(word, n):
+        return [word] if n == 0 else [f"_{word}_"[i:i + n] for i in range(len(word) + 3 - n)]
+
+    tables = {}
+    for n in (0, 5, 4, 3, 2, 1):
+        seen = {x: Counter() for x in "abc"}
+        for x, word, count in rows:
+            for piece in pieces(word, n):
+                seen[x][piece] += count
+        keys = set().union(*seen.values())
+        tables[n] = {k: [np.log((seen[x][k] + 0.5) / sum(seen[x][j] + 0.5 for j in keys)) for x in "abc"] for k in keys}
+    asked = sorted({*made_up("abcdefßéuvwxyz", 300), *list(counts["a"])[:20], "q", "ü" * 20})
+    got = model.scores(pa.array(asked))
+    for word, scores in zip(asked, got):
+        known = next(([tables[n][p] for p in pieces(word, n) if p in tables[n]] for n in (0, 5, 4, 3, 2, 1)
+                      if any(p in tables[n] for p in pieces(word, n))), [[0, 0, 0]])
+        assert np.allclose(scores, np.mean(known, axis=0), atol=1e-4), word
 
 
 def test_nearest_vectors(spark):
@@ -365,3 +393,16 @@ def test_patience_alignment_recurses_into_gaps():
     assert license_scan.aligned(list("xababy"), list("zabw")) in ([1, 2], [3, 4], [1, 4])
     assert license_scan.aligned(list("xabcabcdy"), list("abcabcd")) == list(range(1, 8))
     assert license_scan.longest_rising([5, 1, 4, 2, 3]) == [1, 3, 4]
+
+
+def test_the_pipeline_runs_through(spark, tmp_path):
+    import corpus_pipeline
+    tables = {"some": ROWS, "none": [], "nulls": [(None,) * 8] * 3}
+    packed = {}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / name / "documents.parquet"))
+        packed[name] = corpus_pipeline.run(spark, str(tmp_path / name)).toPandas()
+    assert packed["none"].empty and packed["nulls"].empty
+    some = packed["some"]
+    assert set(some["doc_id"]) <= {r[0] for r in ROWS} and some["doc_id"].nunique() > 50
+    assert [len(x) for x in some["ids"]] == (4 * some["length"]).tolist() and (some.groupby("sequence_id")["length"].sum() <= 2048).all()
