@@ -60,9 +60,20 @@ class WordModel:
         language = np.array([self.languages.index(x) for x in names])[lang.indices.to_numpy()]
         words, n = counts["word"].combine_chunks(), counts["n"].to_numpy()
         self.words = Table(word_hashes(words)[0], language, n, len(names))
-        grams = Grams(words)
-        self.grams = [(size, Table(found, language[word], n[word], len(names)))
-                      for size in range(LONGEST_GRAM, 0, -1) for found, word in [grams.of(size)]]
+        self.grams = []
+        for size in range(LONGEST_GRAM, 0, -1):
+            # One language at a time bounds what the driver holds besides the finished tables.
+            parts = [self._summed(words, n, np.flatnonzero(language == x), size) for x in range(len(names))]
+            hashes, sums = zip(*parts)
+            self.grams.append((size, Table(np.concatenate(hashes), np.repeat(np.arange(len(names)), [len(h) for h in hashes]),
+                                           np.concatenate(sums), len(names))))
+
+    @staticmethod
+    def _summed(words: pa.Array, n: np.ndarray, own: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams of some words, and how often each occurs."""
+        hashes, word = Grams(words.take(pa.array(own))).of(size)
+        distinct, row = np.unique(hashes, return_inverse=True)
+        return distinct, np.bincount(row, n[own][word], len(distinct))
 
     def scores(self, words: pa.Array) -> np.ndarray:
         """Log frequencies of distinct ``words`` (never empty), one column per language.
