@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from quire.plans import catalogue, lakehouse, library_search, lineage, messages, topic_lakehouse
+from quire.plans import catalogue, gold_changes, lakehouse, library_search, lineage, messages, topic_lakehouse
 from quire.sources.tables import SUBMISSION_SCHEMA
 from quire.streaming.topic import stored_messages
 
@@ -37,7 +37,8 @@ def utc(monkeypatch):
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (catalogue.outstanding_rejections, catalogue.OPEN_REJECTIONS_SQL), (catalogue.rebuild_book_history, catalogue.BOOK_VERSIONS_SQL),
-    (catalogue.audit_topic_against_intake, catalogue.TOPIC_AUDIT_SQL), (topic_lakehouse.stream_topic_to_lakehouse, catalogue.BOOKS_ON_TOPIC_SQL)])
+    (catalogue.audit_topic_against_intake, catalogue.TOPIC_AUDIT_SQL), (topic_lakehouse.stream_topic_to_lakehouse, catalogue.BOOKS_ON_TOPIC_SQL),
+    (gold_changes.track_gold_changes, gold_changes.GOLD_CHANGES_SQL)])
 def test_job_equals_its_sql(spark, data_dir, tables, job, sql):
     folder = f"{data_dir}/{tables}"
     assert Counter(plain(tuple(r)) for r in job(spark, folder).collect()) == from_sql(folder, sql)
