@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from quire.functions.dates import strict_date
-from quire.operators import merge, payloads
+from quire.operators import payloads
 from quire.operators.lakehouse import run_instant
 from quire.plans.books import CONTRACT_FIELDS
-from quire.plans.lakehouse import gold_from_silver
-from quire.plans.messages import MESSAGES, QUARANTINE_SCHEMA, classify
-from quire.session import path_exists, run_folder
+from quire.plans.messages import GOLD_SCHEMA, MESSAGES, QUARANTINE_SCHEMA, classify
+from quire.session import run_folder
 from quire.sources.tables import table_path
 from quire.streaming import sinks
 from quire.streaming.topic import kafka_messages, stored_messages
@@ -26,52 +26,114 @@ BRONZE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("delivery", T
 BATCHED_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
-def newest_records(bronze: DataFrame) -> DataFrame:
-    """One row per book: its newest record, where redeliveries count at their first delivery only."""
-    row = F.struct(*SILVER_SCHEMA.fieldNames())
-    first = bronze.groupBy("delivery").agg(F.min_by(row, F.struct("published_at", "message_id")).alias("r")).select("r.*")
-    return (first.groupBy("book_id").agg(F.max_by(row, F.struct("published_at", "message_id")).alias("r")).select("r.*"))
+# Inside the state instants are microseconds, which compare alike wherever they come from.
+STATE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields[:-1], T.StructField("published_at", T.LongType())])
+CHANGE_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("replaced", T.BooleanType()),
+                              T.StructField("old_category", T.StringType()), T.StructField("old_language", T.StringType())])
+# Keyed state lies on local disks and is checkpointed with the stream.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def silver_version(spark: SparkSession, work_dir: str, before: int) -> DataFrame:
-    """Silver as the last batch before ``before`` left it."""
-    for version in range(before - 1, -1, -1):
-        if path_exists(spark, f"{work_dir}/silver/{version}"):
-            return spark.read.schema(SILVER_SCHEMA).parquet(f"{work_dir}/silver/{version}")
-    return spark.createDataFrame([], SILVER_SCHEMA)
+class NewestRecord(StatefulProcessor):
+    """Keeps the first record of every delivery of a book, and tells when the book's newest record changes.
 
+    A redelivery counts at its first delivery, which may arrive late; so a book's newest record can also become older.
+    """
 
-def follow_topic(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Take in everything available on the topic and return Silver.
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.deliveries = handle.getMapState("deliveries", "delivery string", STATE_SCHEMA)
 
-    Each micro-batch appends its valid records to Bronze and the others to a quarantine.  The batch's books are then
-    judged anew on all their records in Bronze and upserted into the last Silver, so late and repeated records end up
-    the same in any order.  Every output of a batch has a folder named by the batch, which a repeated batch overwrites.
-    """
-    last = [0]
+    def handleInputRows(self, key, rows, timerValues):
+        names = STATE_SCHEMA.fieldNames()
+        at, number, category, language = map(names.index, ["published_at", "message_id", "category", "language"])
+
+        def age(record):
+            return record[at], record[number]
+
+        first = {delivery: tuple(record) for (delivery,), record in self.deliveries.iterator()}
+        before = max(first.values(), key=age, default=None)
+        for row in rows:
+            record, known = tuple(row[name] for name in names), first.get(row["delivery"])
+            if known is None or age(record) < age(known):
+                first[row["delivery"]] = record
+                self.deliveries.updateValue((row["delivery"],), record)
+        newest = max(first.values(), key=age)
+        if before is None or age(newest) != age(before):
+            old = (False, None, None) if before is None else (True, before[category], before[language])
+            yield Row(**dict(zip(CHANGE_SCHEMA.fieldNames(), (*newest, *old))))
+
+    def close(self) -> None:
+        pass
 
+
+def land_records(stream: DataFrame, work_dir: str) -> None:
+    """Append all available valid records to Bronze and the others to a quarantine, one folder for each micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        at, spark = run_instant(), batch.sparkSession
         checked = classify(batch.withColumn("delivery", payloads.delivery_key("msg_key", "payload")),
                            ["message_id", "published_at", "delivery", "payload"]).persist()
         valid = (checked.where("status = 'valid'").withColumn("submission_date", strict_date(F.col("submission_date")))
-                 .withColumn("ingestion_time", F.lit(at).cast("timestamp")).select(*BRONZE_SCHEMA.fieldNames()))
+                 .withColumn("ingestion_time", F.lit(run_instant()).cast("timestamp")).select(*BRONZE_SCHEMA.fieldNames()))
         sinks.write_batch(valid, f"{work_dir}/bronze", batch_id)
         refused = checked.where("status != 'valid'").select(*QUARANTINE_SCHEMA.fieldNames())
         sinks.write_batch(refused, f"{work_dir}/quarantine", batch_id)
         checked.unpersist()
-        bronze = spark.read.schema(BATCHED_SCHEMA).parquet(f"{work_dir}/bronze").where(F.col("batch_id") <= batch_id)
-        touched = bronze.where(F.col("batch_id") == batch_id).select("book_id").distinct()
-        newest = newest_records(bronze.join(touched, "book_id", "left_semi"))
-        silver = merge.upsert(silver_version(spark, work_dir, batch_id), newest, "book_id", check=False)
-        silver.write.mode("overwrite").parquet(f"{work_dir}/silver/{batch_id}")
-        stored = spark.read.schema(SILVER_SCHEMA).parquet(f"{work_dir}/silver/{batch_id}")
-        gold_from_silver(stored).write.mode("overwrite").parquet(f"{work_dir}/gold")
-        last[0] = batch_id
-
-    query = sinks.run_until_caught_up(stream, handle, f"{work_dir}/_checkpoint")
-    done = query.lastProgress["batchId"] if query.lastProgress else last[0]
-    return silver_version(spark, work_dir, max(done, last[0]) + 1)
+
+    sinks.run_until_caught_up(stream, handle, f"{work_dir}/_landing")
+
+
+def update_silver(spark: SparkSession, work_dir: str) -> None:
+    """Stream new Bronze files through keyed state into the changes of Silver and Gold.
+
+    State and changes grow with what is new: no micro-batch reads earlier Bronze or Silver.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    changes = (session.readStream.schema(BATCHED_SCHEMA).parquet(f"{work_dir}/bronze").drop("batch_id", "ingestion_time")
+               .withColumn("published_at", F.unix_micros("published_at"))
+               .groupBy("book_id").transformWithState(NewestRecord(), CHANGE_SCHEMA, "Update", "None")
+               .withColumn("published_at", F.timestamp_micros("published_at")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        sinks.write_batch(changed, f"{work_dir}/silver", batch_id)
+        moves = F.explode(F.array_compact(F.array(
+            F.struct("category", "language", F.lit(1).cast("long").alias("number_of_books")),
+            F.when(F.col("replaced"), F.struct(F.col("old_category").alias("category"), F.col("old_language").alias("language"),
+                                               F.lit(-1).cast("long").alias("number_of_books"))))))
+        sinks.write_batch(summed(changed.select(moves.alias("move")).select("move.*")), f"{work_dir}/gold", batch_id)
+        changed.unpersist()
+
+    sinks.run_until_caught_up(changes, handle, f"{work_dir}/_state", output_mode="update")
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    return (counts.groupBy("category", "language").agg(F.sum("number_of_books").alias("number_of_books"))
+            .where("number_of_books != 0"))
+
+
+def read_silver(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Each book's newest record: what the last change of the book left."""
+    changes = spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, BATCHED_SCHEMA["batch_id"]])).parquet(f"{work_dir}/silver")
+    row = F.struct(*SILVER_SCHEMA.fieldNames())
+    return changes.groupBy("book_id").agg(F.max_by(row, "batch_id").alias("row")).select("row.*")
+
+
+def read_gold(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Books per category and language: the sum of all changes."""
+    return summed(sinks.read_sink(spark, f"{work_dir}/gold", GOLD_SCHEMA))
+
+
+def follow_topic(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
+    """Take in everything available on the topic and return Silver.
+
+    Late and repeated records end up the same in any order.  Every output of a batch has a folder named by the batch, which
+    a repeated batch overwrites, so a restart under the same ``work_dir`` changes nothing.
+    """
+    land_records(stream, work_dir)
+    update_silver(spark, work_dir)
+    return read_silver(spark, work_dir)
 
 
 def stream_topic_to_lakehouse(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

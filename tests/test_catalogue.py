@@ -53,6 +53,8 @@ def test_small_batches_and_restarts_leave_the_same_silver(spark, data_dir, tmp_p
         (tmp_path / "topic" / file.name).write_bytes(file.read_bytes())
         silver = topic_lakehouse.follow_topic(spark, stored_messages(spark, f"{tmp_path}/topic"), f"{tmp_path}/work")
     assert len(files) > 2
+    assert Counter(map(tuple, topic_lakehouse.read_gold(spark, f"{tmp_path}/work").collect())) == Counter(
+        (*pair, n) for pair, n in Counter((r.category, r.language) for r in silver.collect()).items())
     assert Counter(plain(tuple(r)) for r in silver.collect()) == from_sql(f"{data_dir}/sf0.001", catalogue.BOOKS_ON_TOPIC_SQL)
 
 
