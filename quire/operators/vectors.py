@@ -9,12 +9,15 @@ row unless it is among a task's best, and task memory doesn't grow with either s
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,20 +32,13 @@ DISTANCES_PER_BATCH = 4_000_000
 
 
 def hash_texts(texts: pd.Series, dims: int) -> pd.Series:
-    """Unit-length hashed bags of lower-cased words for a batch of texts (numpy per batch)."""
-    out = np.zeros((len(texts), dims), dtype=np.float64)
-    cache: dict[str, int] = {}
-    for i, t in enumerate(texts.to_numpy()):
-        if t is None:
-            continue
-        row = out[i]
-        # str.split() splits on Unicode white space and U+001C..U+001F, as WORD_PATTERN does.
-        for tok in t.lower().split():
-            b = cache.get(tok)
-            if b is None:
-                b = int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % dims
-                cache[tok] = b
-            row[b] += 1.0
+    """Unit-length hashed bags of lower-cased words for a batch of texts; each distinct word is hashed once."""
+    # str.split() splits on Unicode white space and U+001C..U+001F, as WORD_PATTERN does.
+    words = [[] if t is None else t.lower().split() for t in texts.to_numpy()]
+    index, distinct = pd.factorize(np.array(list(itertools.chain.from_iterable(words)), dtype=object))
+    place = np.array([int(hashlib.md5(w.encode("utf-8")).hexdigest()[:8], 16) % dims for w in distinct], np.int64)
+    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    out = np.bincount(text * dims + place[index], minlength=len(words) * dims).reshape(-1, dims).astype(np.float64)
     norms = np.sqrt((out * out).sum(1))
     np.divide(out, norms[:, None], out=out, where=norms[:, None] > 0)
     return pd.Series(list(out.astype(np.float32)))
@@ -186,47 +182,90 @@ def write_vector_table(df: DataFrame, path: str, id_col: str = "chunk_id", emb_c
     table.write.mode("overwrite").parquet(path)
 
 
-# Approximate search: the number of lists is fixed, so a vector is copied equally often however many there are.
-LISTS = 16
-PROBES = 11  # keeps recall of the exact five above 0.9 on vectors that spread evenly in 64 dimensions
+# Approximate search: lists grow with the square root of the table, up to this many.
+MOST_LISTS = 4096
+VECTORS_PER_LIST_TO_FIT = 64
+QUERIES_TO_MEASURE = 500
 
 
-def approx_knn(vecs: DataFrame, id_col: str, emb_col: str, k: int, probes: int = PROBES, seed: int = 42) -> DataFrame:
-    """Approximate k nearest other vectors per vector, by an inverted file of k-means lists.
+@dataclass(frozen=True)
+class InvertedLists:
+    """k-means centres of the lists, and how many of the nearest lists a search has to visit."""
 
-    Each vector searches the ``probes`` lists with the nearest centres.  Lists and the vectors that search them are both
-    dealt into blocks of bounded size.  Distances are true squared Euclidean distances; vectors left with fewer than k
-    neighbours are searched exactly.
-    Output: id, rank, neighbor_id, distance.
+    centers: np.ndarray
+    probes: int
+
+    def nearest(self, vector: Column, lists: int) -> Column:
+        """Numbers of the ``lists`` lists nearest to ``vector``, nearest first."""
+        centers = SparkSession.active().sparkContext.broadcast(self.centers)
+
+        @F.pandas_udf("array<int>")
+        def order(batch: pd.Series) -> pd.Series:
+            x, c = np.stack(batch.to_numpy()).astype(np.float64), centers.value
+            return pd.Series(list(np.argsort((c * c).sum(1)[None, :] - 2.0 * x @ c.T, axis=1, kind="stable")[:, :lists].astype(np.int32)))
+
+        return order(vector)
+
+
+def fit_lists(vecs: DataFrame, id_col: str, emb_col: str, k: int, recall: float = 0.93, seed: int = 42) -> InvertedLists:
+    """Fit lists on a bounded sample of ``vecs`` and measure how many of them a search must visit for ``recall``.
+
+    The exact k nearest of some hundred vectors are found, and the place of each neighbour's list in its query's order of
+    lists is looked up.  Visiting p lists finds the neighbours whose place is p or less.  Vectors that lie in clusters need few
+    lists, evenly spread ones need most.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    n = vecs.count()
+    lists = min(n, MOST_LISTS, max(16, round(math.sqrt(n))))
+
+    def sample(rows: int, salt: int) -> DataFrame:
+        return vecs.where(F.pmod(F.xxhash64(F.lit(seed + salt), id_col), F.lit(n)) < rows) if rows < n else vecs
+
+    fitted = KMeans(k=lists, seed=seed, maxIter=10).fit(
+        sample(lists * VECTORS_PER_LIST_TO_FIT, 0).select(array_to_vector(emb_col).alias("features")))
+    index = InvertedLists(np.array(fitted.clusterCenters()), 1)
+    found = len(index.centers)
+    asked = cut_lineage(sample(QUERIES_TO_MEASURE, 1).select(id_col, F.col(emb_col).alias("_emb")))
+    exact = knn(vecs.select(F.col(id_col).alias("neighbor_id"), F.col(emb_col).alias("_near")), asked, id_col, "_emb",
+                ["neighbor_id"], "_near", k, exclude_self=True).select(id_col, "neighbor_id")
+    near = vecs.join(F.broadcast(exact), F.col("neighbor_id") == vecs[id_col]).select(
+        exact[id_col].alias("_query"), index.nearest(F.col(emb_col), 1)[0].alias("_list"))
+    orders = asked.select(F.col(id_col).alias("_query"), index.nearest(F.col("_emb"), found).alias("_order"))
+    places = [r[0] for r in near.join(orders, "_query").select(F.array_position("_order", F.col("_list"))).collect()]
+    return InvertedLists(index.centers, int(np.quantile(places, recall, method="higher")) if places else found)
+
+
+def approx_knn(vecs: DataFrame, id_col: str, emb_col: str, k: int, index: InvertedLists | None = None) -> DataFrame:
+    """Approximate k nearest other vectors per vector, by an inverted file of k-means lists.
+
+    Each vector searches the lists nearest to it, as many as ``index`` says (see ``fit_lists``).  A list and the vectors that
+    search it are both dealt into blocks of bounded size.  Distances are true squared Euclidean distances; vectors left with
+    fewer than k neighbours are searched exactly.
+    Output: id, rank, neighbor_id, distance.
+    """
     id_type = vecs.schema[id_col].dataType
     n = vecs.count()
     if n < 2:
         return vecs.sparkSession.createDataFrame([], T.StructType([
             T.StructField(id_col, id_type), T.StructField("rank", T.IntegerType()),
             T.StructField("neighbor_id", id_type), T.StructField("distance", T.DoubleType())]))
-    features = vecs.select(array_to_vector(emb_col).alias("features"))
-    centers = np.array(KMeans(k=min(LISTS, n), seed=seed, maxIter=20).fit(features).clusterCenters())
-
-    @F.pandas_udf("array<int>")
-    def nearest_lists(batch: pd.Series) -> pd.Series:
-        x = np.stack(batch.to_numpy()).astype(np.float64)
-        d = (centers * centers).sum(1)[None, :] - 2.0 * x @ centers.T
-        return pd.Series(list(np.argsort(d, axis=1)[:, :probes].astype(np.int32)))
-
-    placed = cut_lineage(vecs.select(id_col, emb_col, nearest_lists(emb_col).alias("_lists")))
-    sizes = placed.groupBy(F.element_at("_lists", 1).alias("_list")).count().collect()
-    parts = F.create_map(*[F.lit(x) for r in sizes for x in (r["_list"], _blocks(r["count"], CANDIDATES_PER_BLOCK))])
-    q_blocks = _blocks(n, QUERIES_PER_BLOCK)
+    index = index or fit_lists(vecs, id_col, emb_col, k)
+    placed = cut_lineage(vecs.select(id_col, emb_col, index.nearest(F.col(emb_col), index.probes).alias("_lists")))
+    searches = placed.select(F.explode("_lists").alias("_list")).groupBy("_list").agg(F.count("*").alias("_searches"))
+    members = placed.groupBy(F.element_at("_lists", 1).alias("_list")).agg(F.count("*").alias("_members"))
+    # One row for each list, so never more than MOST_LISTS.
+    blocks = F.broadcast(cut_lineage(members.join(searches, "_list").select(
+        "_list", F.ceil(F.col("_members") / CANDIDATES_PER_BLOCK).alias("_parts"),
+        F.ceil(F.col("_searches") / QUERIES_PER_BLOCK).alias("_q_blocks"))))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     cs = (placed.select(F.col(id_col).alias("neighbor_id"), F.col(emb_col).alias("_x"), F.element_at("_lists", 1).alias("_list"))
-          .withColumn("_part", F.pmod(F.xxhash64("neighbor_id"), parts[F.col("_list")]).cast("int"))
-          .withColumn("_q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
+          .join(blocks, "_list").withColumn("_part", F.pmod(F.xxhash64("neighbor_id"), "_parts"))
+          .withColumn("_q_block", numbers("_q_blocks")).drop("_parts", "_q_blocks"))
     qs = (placed.select(F.col(id_col).alias("_query"), F.col(emb_col).alias("_q"), F.explode("_lists").alias("_list"))
-          .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce(parts[F.col("_list")], F.lit(1)) - 1)))
-          .withColumn("_q_block", F.pmod(F.xxhash64("_query"), F.lit(q_blocks)).cast("int")))
+          .join(blocks, "_list").withColumn("_q_block", F.pmod(F.xxhash64("_query"), "_q_blocks"))
+          .withColumn("_part", numbers("_parts")).drop("_parts", "_q_blocks"))
     approx = cut_lineage(_nearest_in_pairs(cs, qs, ["_list", "_part", "_q_block"], ["neighbor_id"], k, True, 6)
                          .withColumnRenamed("_query", id_col))
     enough = approx.groupBy(id_col).count().where(F.col("count") >= min(k, n - 1)).select(id_col)

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,22 @@ def test_approximate_knn_finds_nine_tenths_of_the_exact_neighbours(spark, data_d
     exact = ids[np.argsort(d, axis=1)[:, :5]]
     assert len(got) == len(ids) and all(len(s) == 5 for s in got)
     assert np.mean([len(got[i] & set(e)) / 5 for i, e in zip(ids, exact)]) >= 0.9
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+def test_search_effort_follows_the_vectors(spark, clustered):
+    rng = np.random.default_rng(5)
+    spread = rng.normal(size=(20_000, 16))
+    points = rng.normal(size=(200, 16))[np.arange(20_000) % 200] + 0.1 * spread if clustered else spread
+    vecs = spark.createDataFrame(pd.DataFrame({"id": np.arange(20_000), "emb": points.tolist()})).repartition(4).cache()
+    index = vectors.fit_lists(vecs, "id", "emb", 5)
+    if clustered:
+        assert index.probes < 0.1 * len(index.centers)
+    found = vectors.approx_knn(vecs, "id", "emb", 5, index).where("id % 40 = 0").toPandas().groupby("id")["neighbor_id"].agg(set)
+    hits = 0
+    for i, near in found.items():
+        distance = ((points - points[i]) ** 2).sum(1)
+        distance[i] = np.inf
+        hits += len(near & set(np.argpartition(distance, 5)[:5].tolist()))
+    assert len(found) == 500 and hits >= 0.9 * 5 * 500
+    vecs.unpersist()
