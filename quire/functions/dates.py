@@ -23,3 +23,8 @@ def strict_date(text: Column) -> Column:
 def is_real_date(text: Column) -> Column:
     """True when ``text`` names a real date as in ``strict_date`` (never null)."""
     return strict_date(text).isNotNull()
+
+
+def utc_month(instant: Column) -> Column:
+    """First day of the UTC month of ``instant``, whatever the session's time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int")), "month")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.dates import utc_month
 from quire.operators.lakehouse import run_instant
 from quire.plans.books import SILVER_SQL
 from quire.plans.corrections import KEY, latest_corrections, read_updates
@@ -36,8 +37,7 @@ def apply_counts(gold: DataFrame, changed: DataFrame, keys: list[str], name: str
 
 def merge_by_month(spark: SparkSession, updates: DataFrame, silver_path: str, gold_path: str, log_path: str) -> None:
     """Merge ``updates`` month by month into bucketed Silver, keep Gold in line, and log each month's changes."""
-    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("changed_at") / 86_400_000_000).cast("int")), "month")
-    dated = updates.withColumn("month", month)
+    dated = updates.withColumn("month", utc_month(F.col("changed_at")))
     for first_day in sorted(r[0] for r in dated.select("month").distinct().collect()):
         batch = latest_corrections(dated.where(F.col("month") == F.lit(first_day)).drop("month"), run_instant())
         changed = cut_lineage(count_changes(buckets.merge(spark, silver_path, batch, KEY, SILVER_BUCKETS), GOLD_KEYS))

@@ -10,7 +10,7 @@ from quire.plans import catalogue, gold_changes, lakehouse, library_search, line
 from quire.sources.tables import SUBMISSION_SCHEMA
 from quire.streaming.topic import stored_messages
 
-TABLES = ["book_submissions", "submission_messages", "book_updates"]
+TABLES = ["book_submissions", "submission_messages", "book_updates", "lineage_events"]
 
 
 def plain(value):
@@ -38,7 +38,8 @@ def utc(monkeypatch):
 @pytest.mark.parametrize("job,sql", [
     (catalogue.outstanding_rejections, catalogue.OPEN_REJECTIONS_SQL), (catalogue.rebuild_book_history, catalogue.BOOK_VERSIONS_SQL),
     (catalogue.audit_topic_against_intake, catalogue.TOPIC_AUDIT_SQL), (topic_lakehouse.stream_topic_to_lakehouse, catalogue.BOOKS_ON_TOPIC_SQL),
-    (gold_changes.track_gold_changes, gold_changes.GOLD_CHANGES_SQL)])
+    (gold_changes.track_gold_changes, gold_changes.GOLD_CHANGES_SQL),
+    (lineage.archive_stage_events, lineage.STAGE_REPORT_SQL)])
 def test_job_equals_its_sql(spark, data_dir, tables, job, sql):
     folder = f"{data_dir}/{tables}"
     assert Counter(plain(tuple(r)) for r in job(spark, folder).collect()) == from_sql(folder, sql)
