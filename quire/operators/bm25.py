@@ -61,12 +61,17 @@ def index_of_tokens(rows: DataFrame, id_cols: Sequence[str], epsilon: float = EP
     n_chunks, mean_length = int(stats["n"]), float(stats["mean"] or 0.0)
     df = (rows.select(F.explode(F.array_distinct("tokens")).alias("term"))
           .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
+    terms = weigh_terms(df, n_chunks, epsilon)
+    return Bm25Index(tuple(id_cols), rows, terms, n_chunks, mean_length)
+
+
+def weigh_terms(doc_freqs: DataFrame, n_chunks: int, epsilon: float = EPSILON) -> DataFrame:
+    """``doc_freqs`` (term, doc_freq) with raw_idf and idf."""
     raw = F.log(F.lit(n_chunks) - F.col("doc_freq") + F.lit(0.5)) - F.log(F.col("doc_freq") + F.lit(0.5))
-    with_raw = cut_lineage(df.withColumn("raw_idf", raw))
+    with_raw = cut_lineage(doc_freqs.withColumn("raw_idf", raw))
     mean_raw = with_raw.agg(F.avg("raw_idf")).first()[0] or 0.0
-    terms = with_raw.withColumn(
+    return with_raw.withColumn(
         "idf", F.when(F.col("raw_idf") >= 0, F.col("raw_idf")).otherwise(F.lit(epsilon * mean_raw)))
-    return Bm25Index(tuple(id_cols), rows, terms, n_chunks, mean_length)
 
 
 def term_stats(index: Bm25Index) -> DataFrame:
