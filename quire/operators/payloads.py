@@ -49,13 +49,24 @@ def _integral(fv: Column, kind: str) -> Column:
     return as_long.try_cast("int") if kind == "int" else as_long
 
 
-def decode(df: DataFrame, payload_col: str, fields: Sequence[FieldType], keep: Sequence[str]) -> DataFrame:
-    """Add ``decodable``, one typed column per field, and ``type_errors``."""
-    text = F.col(payload_col).cast("string")
+def parse(payload: Column) -> Column:
+    """The JSON value of a payload as a VARIANT; null unless the payload is valid UTF-8 with one JSON value."""
+    text = payload.cast("string")
     # The parser ignores what follows a complete value; inside an array and inside an object such text is an error.
     inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (('{"v":', "}"), ("[", "]"))]
-    parsed = df.select(*keep, F.when(F.is_valid_utf8(text) & inside[1].isNotNull(),
-                                     F.try_variant_get(inside[0], "$.v", "variant")).alias("_v"))
+    return F.when(F.is_valid_utf8(text) & inside[1].isNotNull(), F.try_variant_get(inside[0], "$.v", "variant"))
+
+
+def kind_of(value: Column) -> Column:
+    """The JSON kind of a VARIANT: string, number, boolean, null, array or object."""
+    t = F.schema_of_variant(value)
+    return (F.when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").when(t == "STRING", "string")
+            .when(t == "BOOLEAN", "boolean").when(t.isNull() | (t == "VOID"), "null").otherwise("number"))
+
+
+def decode(df: DataFrame, payload_col: str, fields: Sequence[FieldType], keep: Sequence[str]) -> DataFrame:
+    """Add ``decodable``, one typed column per field, and ``type_errors``."""
+    parsed = df.select(*keep, parse(F.col(payload_col)).alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     values = {}
     for f in fields:
