@@ -40,7 +40,7 @@ def merge_by_month(spark: SparkSession, updates: DataFrame, silver_path: str, go
     dated = updates.withColumn("month", utc_month(F.col("changed_at")))
     for first_day in sorted(r[0] for r in dated.select("month").distinct().collect()):
         batch = latest_corrections(dated.where(F.col("month") == F.lit(first_day)).drop("month"), run_instant())
-        changed = cut_lineage(count_changes(buckets.merge(spark, silver_path, batch, KEY, SILVER_BUCKETS), GOLD_KEYS))
+        changed = cut_lineage(count_changes(buckets.merge(spark, silver_path, batch, KEY, SILVER_BUCKETS, GOLD_KEYS), GOLD_KEYS))
         gold = cut_lineage(apply_counts(layers.read_layer(spark, gold_path), changed, GOLD_KEYS, "number_of_books"))
         layers.overwrite_layer(gold, gold_path)
         now = changed.alias("c").join(gold.alias("g"), [F.col(f"c.{k}").eqNullSafe(F.col(f"g.{k}")) for k in GOLD_KEYS], "left")

@@ -45,3 +45,18 @@ def test_merging_rows_without_key_inserts_them(spark, tmp_path):
     buckets.create(spark.createDataFrame([(1, "a", "b")], BOOKS), path, "book_id", 4)
     buckets.merge(spark, path, spark.createDataFrame([(None, "x", "y")] * 3, BOOKS), "book_id", 4)
     assert buckets.read(spark, path, spark.createDataFrame([], BOOKS).schema).count() == 4
+
+
+def test_a_merge_adds_no_more_than_the_rows_it_changes(spark, tmp_path):
+    path = str(tmp_path / "books")
+    target = spark.createDataFrame([(i % 900, f"t{i}", "Arabic") for i in range(1000)], BOOKS)
+    buckets.create(target, path, "book_id", 2)
+    before, expected = files_of(path), target
+    for batch in ([(3, "first", None), (905, "inserted", "English")], [(3, "second", "English"), (905, "replaced", None), (None, "no key", None)]):
+        source = spark.createDataFrame(batch, BOOKS)
+        changes = buckets.merge(spark, path, source, "book_id", 2, ["title"])
+        expected = merge.upsert(expected, source, "book_id")
+    assert Counter(map(tuple, buckets.read(spark, path, target.schema).collect())) == Counter(map(tuple, expected.collect()))
+    assert sorted(r["old"]["title"] for r in changes.collect() if r["old"]) == ["first", "first", "inserted"]
+    assert before.items() <= files_of(path).items()
+    assert buckets.versions(spark, path, target.schema).count() == 1000 + 3 + 4
