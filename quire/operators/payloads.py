@@ -35,17 +35,14 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def _integral(fv: Column, kind: str) -> Column:
-    t = F.schema_of_variant(fv)
-    as_long = F.when(t.isin(*_INTEGER_KINDS), F.try_variant_get(fv, "$", "bigint"))
-    s = F.try_variant_get(fv, "$", "string")
-    # Plain decimals are judged on their exact digits; only numbers with an exponent are doubles.
-    as_long = as_long.when(t.startswith("DECIMAL") & s.rlike(r"^-?[0-9]+(\.0*)?\z"),
-                           F.substring_index(s, ".", 1).try_cast("bigint"))
-    d = F.try_variant_get(fv, "$", "double")
-    whole = t.isin("DOUBLE", "FLOAT") & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
-    as_long = as_long.when(whole, d.cast("bigint"))
-    as_long = as_long.when((t == "STRING") & s.rlike(r"^-?[0-9]+\z"), s.try_cast("bigint"))
+def _integral(value: Column, text: Column, t: Column, kind: str) -> Column:
+    """The integer that the VARIANT ``value`` stands for, given its ``text`` and the name ``t`` of its type."""
+    # Plain numbers are judged on their exact digits; only those with an exponent are doubles.
+    exact = t.isin(*_INTEGER_KINDS) | t.startswith("DECIMAL")
+    digits = F.when((exact & text.rlike(r"^-?[0-9]+(\.0*)?\z")) | ((t == "STRING") & text.rlike(r"^-?[0-9]+\z")),
+                    F.substring_index(text, ".", 1).try_cast("bigint"))
+    d = F.when(t.isin("DOUBLE", "FLOAT"), F.try_variant_get(value, "$", "double"))
+    as_long = F.coalesce(digits, F.transform(F.array(d), lambda x: F.when((x == F.floor(x)) & (F.abs(x) < F.lit(9.2e18)), x.cast("bigint")))[0])
     return as_long.try_cast("int") if kind == "int" else as_long
 
 
@@ -65,21 +62,24 @@ def kind_of(value: Column) -> Column:
 
 
 def decode(df: DataFrame, payload_col: str, fields: Sequence[FieldType], keep: Sequence[str]) -> DataFrame:
-    """Add ``decodable``, one typed column per field, and ``type_errors``."""
-    parsed = df.select(*keep, parse(F.col(payload_col)).alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    """Add ``decodable``, one typed column per field, and ``type_errors``.
+
+    An object is taken apart once; each value's type and text are columns of their own, as an expression used in several
+    places would be evaluated in each.
+    """
+    layout = "struct<" + ", ".join(f"`{f.name}`: variant" for f in fields) + ">"
+    opened = (df.select(*keep, parse(F.col(payload_col)).alias("_v"))
+              .select(*keep, F.try_variant_get("_v", "$", layout).alias("_o")))
+    value = {f.name: F.col("_o").getField(f.name) for f in fields}
+    typed = opened.select(*keep, "_o", *[F.schema_of_variant(v).alias(f"_type_{name}") for name, v in value.items()],
+                          *[F.try_variant_get(v, "$", "string").alias(f"_text_{name}") for name, v in value.items()])
     values = {}
     for f in fields:
-        fv = F.try_variant_get("_v", f"$.{f.name}", "variant")
-        if f.kind == "string":
-            v = F.when(F.schema_of_variant(fv) == "STRING", F.try_variant_get(fv, "$", "string"))
-        else:
-            v = _integral(fv, f.kind)
-        values[f.name] = F.when(F.col("_decodable"), v)
-    staged = parsed.withColumn("_decodable", is_object).withColumns(values)
-    errors = F.concat(*[F.when(F.col(f.name).isNull(), F.array(F.lit(f.name))).otherwise(_empty()) for f in fields])
-    return staged.select(*keep, F.col("_decodable").alias("decodable"), *[f.name for f in fields],
-                         F.when(F.col("_decodable"), errors).alias("type_errors"))
+        t, text = F.col(f"_type_{f.name}"), F.col(f"_text_{f.name}")
+        values[f.name] = F.when(t == "STRING", text) if f.kind == "string" else _integral(value[f.name], text, t, f.kind)
+    staged = typed.select(*keep, F.col("_o").isNotNull().alias("decodable"), *[v.alias(name) for name, v in values.items()])
+    errors = F.array_compact(F.array(*[F.when(F.col(f.name).isNull(), F.lit(f.name)) for f in fields]))
+    return staged.select(*keep, "decodable", *values, F.when(F.col("decodable"), errors).alias("type_errors"))
 
 
 def first_deliveries(messages: DataFrame, key_col: str, payload_col: str, keep: Sequence[str],

@@ -148,3 +148,9 @@ def test_published_messages_parse_back_to_the_valid_rows(spark, data_dir):
     raw = corrections.read_updates(spark, d).select(*[c for c in SILVER_COLUMNS if c != "ingestion_time"])
     assert conformed.drop("ingestion_time").exceptAll(raw).count() == 0
     assert conformed.select("ingestion_time").distinct().count() == 1
+
+
+def test_decoding_looks_up_each_type_once(spark, capsys):
+    rows = spark.createDataFrame([(1, bytearray(b'{"book_id": 7}'))], "message_id long, payload binary")
+    payloads.decode(rows, "payload", FIELD_TYPES, ["message_id"]).explain()
+    assert capsys.readouterr().out.count("SchemaOfVariant.schemaOfVariant(") == len(FIELD_TYPES)
