@@ -162,3 +162,17 @@ def test_search_effort_follows_the_vectors(spark, clustered):
         hits += len(near & set(np.argpartition(distance, 5)[:5].tolist()))
     assert len(found) == 500 and hits >= 0.9 * 5 * 500
     vecs.unpersist()
+
+
+def test_few_queries_go_to_the_candidates(spark, capsys):
+    rows = spark.createDataFrame([(i, [float(i), float(i % 7)]) for i in range(60)], "id long, x array<float>")
+    asked = spark.createDataFrame([(100, [10.2, 3.0]), (5, [5.0, 5.0])], "qid long, q array<float>")
+    found = vectors.knn(rows, asked, "qid", "q", ["id"], "x", 3, exclude_self=True)
+    found.explain()
+    assert "CoGroup" not in capsys.readouterr().out
+    expected = {}
+    for qid, q in ((100, (10.2, 3.0)), (5, (5.0, 5.0))):
+        near = sorted((round((i - q[0]) ** 2 + (i % 7 - q[1]) ** 2, 4), i) for i in range(60) if i != qid)
+        expected[qid] = [i for _, i in near[:3]]
+    got = {qid: [r["id"] for r in sorted(found.collect(), key=lambda r: r["rank"]) if r["qid"] == qid] for qid in expected}
+    assert got == expected
