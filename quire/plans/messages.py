@@ -129,19 +129,26 @@ def delivery_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([row], "expected bigint, consumed bigint, complete boolean")
 
 
+def count_deliveries(messages: DataFrame) -> DataFrame:
+    """Distinct deliveries for each ``kind``, a valid record's (category, language); other records have none.
+
+    Redeliveries go first: each delivery is decoded once, by the task that keeps its digest, however few files the topic has.
+    Records that aren't valid stay as one group, as a filter on the status would be moved down and decode once more.
+    """
+    once = (messages.select("payload", F.unhex(payloads.delivery_key("msg_key", "payload")).alias("_delivery"))
+            .dropDuplicates(["_delivery"]))
+    kind = F.when(F.col("status") == "valid", F.struct("category", "language"))
+    return classify(once, ["payload"]).groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("number_of_books"))
+
+
 def stream_gold_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Books per (category, language) kept current from the topic; redeliveries count once."""
     work = work_dir or run_folder(spark, "stream_gold_counts")
-    stream = stored_messages(spark, table_path(tables_dir, MESSAGES))
-    valid = (classify(stream.withColumn("_delivery", payloads.delivery_key("msg_key", "payload")),
-                      ["_delivery", "payload"])
-             .where(F.col("status") == "valid").select("_delivery", "category", "language"))
-    counts = (valid.dropDuplicates(["_delivery"]).groupBy("category", "language")
-              .agg(F.count(F.lit(1)).alias("number_of_books")))
+    counts = count_deliveries(stored_messages(spark, table_path(tables_dir, MESSAGES)))
     result = f"{work}/gold"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.where("kind IS NOT NULL").select("kind.*", "number_of_books").write.mode("overwrite").parquet(result)
 
     sinks.run_until_caught_up(counts, handle, f"{work}/_checkpoint", output_mode="complete")
     return sinks.read_sink(spark, result, GOLD_SCHEMA)

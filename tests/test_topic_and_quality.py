@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import payloads
 from quire.operators import quality as q
-from quire.plans.messages import FIELD_TYPES
+from quire.plans.messages import FIELD_TYPES, count_deliveries
 
 FULL = {"book_id": 46, "isbn": "978", "title": "T", "author": "A", "publisher_name": "P", "publisher_city": "C",
         "category": "History", "language": "Arabic", "publication_year": 2020, "submission_date": "2026-07-02"}
@@ -154,3 +154,9 @@ def test_decoding_looks_up_each_type_once(spark, capsys):
     rows = spark.createDataFrame([(1, bytearray(b'{"book_id": 7}'))], "message_id long, payload binary")
     payloads.decode(rows, "payload", FIELD_TYPES, ["message_id"]).explain()
     assert capsys.readouterr().out.count("SchemaOfVariant.schemaOfVariant(") == len(FIELD_TYPES)
+
+
+def test_counting_deliveries_decodes_each_once(spark, capsys):
+    rows = spark.createDataFrame([("a", bytearray(b'{"book_id": 7}'))], "msg_key string, payload binary")
+    count_deliveries(rows).explain()
+    assert capsys.readouterr().out.count("SchemaOfVariant.schemaOfVariant(") == len(FIELD_TYPES)
