@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from quire.functions.dates import strict_date
 from quire.operators import payloads
@@ -20,57 +19,41 @@ from quire.streaming.topic import kafka_messages, stored_messages
 _TYPES = {"book_id": T.LongType(), "publication_year": T.IntegerType(), "submission_date": T.DateType()}
 SILVER_SCHEMA = T.StructType([T.StructField(f, _TYPES.get(f, T.StringType())) for f in CONTRACT_FIELDS]
                              + [T.StructField("message_id", T.LongType()), T.StructField("published_at", T.TimestampType())])
-BRONZE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("delivery", T.StringType()),
+BRONZE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("delivery", T.StringType()), T.StructField("repeated", T.BooleanType()),
                               T.StructField("ingestion_time", T.TimestampType())])
 
 BATCHED_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-
-
-# Inside the state instants are microseconds, which compare alike wherever they come from.
-STATE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields[:-1], T.StructField("published_at", T.LongType())])
-CHANGE_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("replaced", T.BooleanType()),
-                              T.StructField("old_category", T.StringType()), T.StructField("old_language", T.StringType())])
+# A record's age comes first, so that records compare by it.
+RECORD_SCHEMA = T.StructType([SILVER_SCHEMA["published_at"], SILVER_SCHEMA["message_id"], *SILVER_SCHEMA.fields[:-2]])
 # Keyed state lies on local disks and is checkpointed with the stream.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class NewestRecord(StatefulProcessor):
-    """Keeps the first record of every delivery of a book, and tells when the book's newest record changes.
+def newest_record(entries: Column) -> Column:
+    """The newest of the first records of all deliveries in ``entries``, an array of (delivery, record, ...) in any order.
 
     A redelivery counts at its first delivery, which may arrive late; so a book's newest record can also become older.
     """
+    def add(found: Column, entry: Column) -> Column:
+        newer = F.struct(entry["delivery"].alias("delivery"), F.greatest(found["record"], entry["record"]).alias("record"))
+        return F.when(found["delivery"] == entry["delivery"], found).otherwise(newer)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.deliveries = handle.getMapState("deliveries", "delivery string", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues):
-        names = STATE_SCHEMA.fieldNames()
-        at, number, category, language = map(names.index, ["published_at", "message_id", "category", "language"])
-
-        def age(record):
-            return record[at], record[number]
+    none = F.struct(F.lit(None).cast("string").alias("delivery"), F.lit(None).cast(RECORD_SCHEMA).alias("record"))
+    return F.aggregate(F.sort_array(entries), none, add)["record"]
 
-        first = {delivery: tuple(record) for (delivery,), record in self.deliveries.iterator()}
-        before = max(first.values(), key=age, default=None)
-        for row in rows:
-            record, known = tuple(row[name] for name in names), first.get(row["delivery"])
-            if known is None or age(record) < age(known):
-                first[row["delivery"]] = record
-                self.deliveries.updateValue((row["delivery"],), record)
-        newest = max(first.values(), key=age)
-        if before is None or age(newest) != age(before):
-            old = (False, None, None) if before is None else (True, before[category], before[language])
-            yield Row(**dict(zip(CHANGE_SCHEMA.fieldNames(), (*newest, *old))))
 
-    def close(self) -> None:
-        pass
+def land_records(stream: DataFrame, work_dir: str) -> None:
+    """Append all available valid records to Bronze and the others to a quarantine, one folder for each micro-batch.
 
+    Records that repeat an earlier delivery of their micro-batch are marked ``repeated``.  Finding them also spreads the
+    records over the cluster before they are decoded, however few files they came in.
+    """
+    by_age = Window.partitionBy("delivery").orderBy("published_at", "message_id")
 
-def land_records(stream: DataFrame, work_dir: str) -> None:
-    """Append all available valid records to Bronze and the others to a quarantine, one folder for each micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = classify(batch.withColumn("delivery", payloads.delivery_key("msg_key", "payload")),
-                           ["message_id", "published_at", "delivery", "payload"]).persist()
+        marked = (batch.withColumn("delivery", payloads.delivery_key("msg_key", "payload"))
+                  .withColumn("repeated", F.row_number().over(by_age) > 1))
+        checked = classify(marked, ["message_id", "published_at", "delivery", "repeated", "payload"]).persist()
         valid = (checked.where("status = 'valid'").withColumn("submission_date", strict_date(F.col("submission_date")))
                  .withColumn("ingestion_time", F.lit(run_instant()).cast("timestamp")).select(*BRONZE_SCHEMA.fieldNames()))
         sinks.write_batch(valid, f"{work_dir}/bronze", batch_id)
@@ -90,20 +73,22 @@ def update_silver(spark: SparkSession, work_dir: str) -> None:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    changes = (session.readStream.schema(BATCHED_SCHEMA).parquet(f"{work_dir}/bronze").drop("batch_id", "ingestion_time")
-               .withColumn("published_at", F.unix_micros("published_at"))
-               .groupBy("book_id").transformWithState(NewestRecord(), CHANGE_SCHEMA, "Update", "None")
-               .withColumn("published_at", F.timestamp_micros("published_at")))
+    # The current time is one instant for a whole micro-batch, which tells its records from those before.
+    entry = F.struct("delivery", F.struct(*RECORD_SCHEMA.fieldNames()).alias("record"), "taken_in")
+    changes = (session.readStream.schema(BATCHED_SCHEMA).parquet(f"{work_dir}/bronze").where("NOT repeated")
+               .withColumn("taken_in", F.current_timestamp())
+               .groupBy("book_id").agg(F.collect_list(entry).alias("entries"))
+               .select(newest_record(F.col("entries")).alias("new"),
+                       newest_record(F.filter("entries", lambda e: e["taken_in"] != F.current_timestamp())).alias("old")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        sinks.write_batch(changed, f"{work_dir}/silver", batch_id)
-        moves = F.explode(F.array_compact(F.array(
-            F.struct("category", "language", F.lit(1).cast("long").alias("number_of_books")),
-            F.when(F.col("replaced"), F.struct(F.col("old_category").alias("category"), F.col("old_language").alias("language"),
-                                               F.lit(-1).cast("long").alias("number_of_books"))))))
+        changed = batch.persist().where("NOT new <=> old")
+        sinks.write_batch(changed.select("new.*"), f"{work_dir}/silver", batch_id)
+        moves = F.explode(F.array_compact(F.array(*[
+            F.when(F.col(side).isNotNull(), F.struct(f"{side}.category", f"{side}.language", F.lit(sign).cast("long").alias("number_of_books")))
+            for side, sign in (("new", 1), ("old", -1))])))
         sinks.write_batch(summed(changed.select(moves.alias("move")).select("move.*")), f"{work_dir}/gold", batch_id)
-        changed.unpersist()
+        batch.unpersist()
 
     sinks.run_until_caught_up(changes, handle, f"{work_dir}/_state", output_mode="update")
 

@@ -5,6 +5,8 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.plans import catalogue, gold_changes, lakehouse, library_search, lineage, messages, topic_lakehouse
 from quire.sources.tables import SUBMISSION_SCHEMA
@@ -144,3 +146,15 @@ def test_stage_durations_and_run_status(spark, tmp_path):
         got = job(spark, str(tmp_path)).collect()
         assert Counter(plain(tuple(r)) for r in got) == Counter(plain(r) for r in db.sql(sql).fetchall())
         assert len({r.run_id for r in got}) == 3
+
+
+def test_a_book_in_state_counts_the_first_deliveries_only(spark):
+    # Made-up entries: b was delivered again after c, the newest first delivery.
+    def entry(delivery, minute, title):
+        return delivery, (dt.datetime(2026, 1, 1, 0, minute), minute, 1, "i", title, "a", "p", "c", "Art", "English", 2000, dt.date(2026, 1, 1))
+
+    rows = [([entry("b", 9, "b again"), entry("c", 5, "c"), entry("a", 1, "a"), entry("b", 3, "b")],), ([],)]
+    schema = T.StructType([T.StructField("delivery", T.StringType()), T.StructField("record", topic_lakehouse.RECORD_SCHEMA)])
+    found = spark.createDataFrame(rows, T.StructType([T.StructField("entries", T.ArrayType(schema))])).select(
+        topic_lakehouse.newest_record(F.col("entries")).alias("new"))
+    assert [r.new and r.new.title for r in found.collect()] == ["c", None]
