@@ -55,8 +55,14 @@ def read(spark: SparkSession, folder: str, table: str, segments: list[str]) -> D
     return spark.read.option("basePath", f"{folder}/{table}").parquet(*[f"{folder}/{table}/segment={s}" for s in segments])
 
 
-def standing(rows: DataFrame, replaced: DataFrame) -> DataFrame:
-    """``rows`` without those of texts that a later segment replaced or removed."""
+def standing(spark: SparkSession, folder: str, rows: DataFrame, segments: list[str]) -> DataFrame:
+    """``rows`` without those of texts that a later one of ``segments`` replaced or removed.
+
+    The first segment replaced nothing that is stored, so its ids, by far the most, are left out.
+    """
+    if len(segments) < 2:
+        return rows
+    replaced = read(spark, folder, "replaced", segments[1:])
     last = replaced.groupBy("id").agg(F.max("segment").alias("_replaced"))
     return rows.join(last, "id", "left").where("_replaced IS NULL OR segment >= _replaced").drop("_replaced")
 
@@ -90,8 +96,7 @@ def update(spark: SparkSession, folder: str, texts: DataFrame, removed: DataFram
     sizes = added.select(F.lit(1).alias("sign"), "length")
     counts = postings.select("term", F.lit(1).alias("sign"))
     if before.segments:
-        earlier = read(spark, folder, "replaced", before.segments)
-        gone = [standing(read(spark, folder, table, before.segments).join(replaced.select("id"), "id", "left_semi"), earlier)
+        gone = [standing(spark, folder, read(spark, folder, table, before.segments).join(replaced.select("id"), "id", "left_semi"), before.segments)
                 for table in ("texts", "postings")]
         sizes = sizes.unionByName(gone[0].select(F.lit(-1).alias("sign"), "length"))
         counts = counts.unionByName(gone[1].select("term", F.lit(-1).alias("sign")))
@@ -124,7 +129,7 @@ def search(spark: SparkSession, folder: str, queries: DataFrame, qid: str, text_
     asked = cut_lineage(queries.select(F.col(qid).alias("query"), F.explode(lower_words(F.col(text_col))).alias("term"))
                         .groupBy("query", "term").agg(F.count(F.lit(1)).alias("n"))
                         .join(term_weights(spark, folder, version), "term").select("query", "term", (F.col("n") * F.col("idf")).alias("weight")))
-    postings, bounds, replaced = (read(spark, folder, t, version.segments) for t in ("postings", "bounds", "replaced"))
+    postings, bounds = (read(spark, folder, t, version.segments) for t in ("postings", "bounds"))
     by_bound = Window.partitionBy("query").orderBy(F.desc("bound"), "segment", "block")
     blocks = cut_lineage(asked.where("weight > 0").join(bounds, "term").groupBy("query", "segment", "block")
                          .agg(F.sum(F.col("weight") * impact).alias("bound")))
@@ -136,7 +141,7 @@ def search(spark: SparkSession, folder: str, queries: DataFrame, qid: str, text_
 
     def scores(chosen: DataFrame) -> DataFrame:
         matches = chosen.select("query", "segment", "block").join(asked, "query").join(postings, ["segment", "block", "term"])
-        return (standing(matches, replaced).groupBy("query", "id")
+        return (standing(spark, folder, matches, version.segments).groupBy("query", "id")
                 .agg(F.round(F.sum(F.col("weight") * impact), DIGITS).alias("score")).where("score > 0"))
 
     leading = cut_lineage(best(scores(first)))

@@ -67,3 +67,13 @@ def test_unclear_ids_are_refused(spark, tmp_path):
     for ids in ([1, 1], [None]):
         with pytest.raises(ValueError):
             postings.update(spark, str(tmp_path), spark.createDataFrame([(i, "x") for i in ids], "id long, text string"))
+
+
+def test_ids_of_the_first_segment_are_not_looked_up(spark, tmp_path):
+    folder = str(tmp_path)
+    for ids in ([1, 2], [2]):
+        now = postings.update(spark, folder, spark.createDataFrame([(i, "one text") for i in ids], "id long, text string"))
+    rows = postings.standing(spark, folder, postings.read(spark, folder, "texts", now.segments), now.segments)
+    assert sorted((r.id, r.segment) for r in rows.collect()) == [(1, now.segments[0]), (2, now.segments[1])]
+    read = [f for f in rows.inputFiles() if "/replaced/" in f]
+    assert read and all(now.segments[1] in f for f in read)
