@@ -15,7 +15,9 @@ from quire.llm import (
     exact_dedup, language_id, license_scan, multi_index, near_duplicates, repeated_passages, sequence_packing,
     source_mixing, stratified_shards, warc_archive,
 )
+from quire.operators import components as components_module
 from quire.operators.components import components
+from quire.session import cut_lineage
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size string, rank string, key string"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -249,6 +251,15 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in [*range(100, 120), 200]}
 
 
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components_module, "cut_lineage", lambda df: stored.append(df) or cut_lineage(df))
+    edges = [(1, 2), (3, 1), (1, 4), (2, 1), (8, 9), (9, 9)]
+    found = sorted(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
+    assert found == [(1, 1), (2, 1), (3, 1), (4, 1), (8, 8), (9, 8)]
+    assert len(stored) == 1
+
+
 def test_archives_give_back_every_page(spark):
     # Page bodies made up for the test.
     html = ["<p>a</p>", "<p>é</p>", None, "", "<p>a</p>", "x" * 200_000, "<p>a</p>\r\n\r\nWARC/1.1\r\n"]
